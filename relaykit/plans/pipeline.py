@@ -1,0 +1,115 @@
+"""The shared chain of intermediate results that the named jobs draw from.
+
+``Pipeline(spark, base)`` reads the raw tables of folder ``base`` and builds each intermediate
+result lazily, once, as a DataFrame plan: validated configs, tag snapshots, message and error
+events, routed and tagged records, spans and their trees, sampling decisions, completions,
+transactions and envelopes. A named job takes what it needs; Catalyst prunes the rest.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from relaykit.operators import configs as cfg
+from relaykit.operators import events as ev
+from relaykit.operators import spans as sp
+from relaykit.operators import tags as tg
+from relaykit.operators import transactions as tx
+from relaykit.operators import envelopes as en
+from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS
+from relaykit.session import ensure_utc
+from relaykit.sources.tables import Tables
+
+
+class Pipeline:
+    def __init__(self, spark: SparkSession, base: str, seed: int = 42, samplers=None,
+                 bucket_rows: int = DEFAULT_BUCKET_ROWS, tables: Tables | None = None):
+        ensure_utc(spark)
+        self.spark = spark
+        self.base = base
+        self.seed = seed
+        self.samplers = samplers or {}
+        self.bucket_rows = bucket_rows
+        self.t = tables or Tables(spark, base)
+
+    # settings and tags
+    @cached_property
+    def configs(self) -> DataFrame:
+        return cfg.validate_configs(self.t.config_log)
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return tg.tag_snapshots(self.t.tag_updates, bucket_rows=self.bucket_rows)
+
+    # messages
+    @cached_property
+    def messages(self) -> DataFrame:
+        return ev.capture_messages(self.t.logs)
+
+    @cached_property
+    def routed_messages(self) -> DataFrame:
+        return cfg.route_records(self.messages, self.configs, bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def tagged_messages(self) -> DataFrame:
+        return tg.apply_tags(self.routed_messages, self.snapshots, own="tags",
+                             bucket_rows=self.bucket_rows)
+
+    # errors
+    @cached_property
+    def errors(self) -> DataFrame:
+        return ev.capture_exceptions(self.t.exceptions, self.t.frames)
+
+    @cached_property
+    def routed_errors(self) -> DataFrame:
+        routed = cfg.route_records(self.errors, self.configs, bucket_rows=self.bucket_rows)
+        return tg.apply_tags(routed, self.snapshots, own=None, bucket_rows=self.bucket_rows)
+
+    # spans and transactions
+    @cached_property
+    def spans(self) -> DataFrame:
+        return sp.pair_spans(self.t.span_marks)
+
+    @cached_property
+    def parents(self) -> DataFrame:
+        return sp.infer_parents(self.t.span_marks, self.spans, bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def roots(self) -> DataFrame:
+        return sp.assign_transactions(self.parents)
+
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return tx.sample_transactions(self.roots, self.configs, seed=self.seed,
+                                      samplers=self.samplers, bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def completions(self) -> DataFrame:
+        return tx.find_completions(self.roots, bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return tx.assemble_transactions(self.roots, self.completions, self.decisions)
+
+    # envelopes
+    @cached_property
+    def event_envelopes(self) -> DataFrame:
+        msgs = ev.attach_payloads(self.tagged_messages, self.t.attachments)
+        return en.encode_events(msgs, self.routed_errors)
+
+    @cached_property
+    def transaction_envelopes(self) -> DataFrame:
+        return en.encode_transactions(self.transactions, self.configs, self.snapshots,
+                                      bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def feed(self) -> DataFrame:
+        return en.merge_envelopes(self.event_envelopes, self.transaction_envelopes,
+                                  bucket_rows=self.bucket_rows)
+
+
+def count_distinct_rows(df: DataFrame) -> DataFrame:
+    return df.agg(F.count("*").alias("rows"))
