@@ -10,9 +10,10 @@ with a small per-bucket table:
 - ``asof_join``: for each left row, the right row with the greatest order below (or at) its own.
 - ``running_sum``: a prefix sum per key in order, e.g. an open-span count or a row number.
 
-Bucket widths come from each key's min, max and count, computed by one partial aggregate. The
-bucket table joined back is one row per key; adaptive execution broadcasts it when its measured
-size is small and otherwise uses a sort-merge join with skew splitting.
+Bucket widths come from each key's min, max and count, computed by one partial aggregate. When
+no key exceeds one bucket, a plain window per key is used instead (a single shuffle). The bucket
+table joined back is one row per key; adaptive execution broadcasts it when its measured size is
+small and otherwise uses a sort-merge join with skew splitting.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ def with_bucket(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
             .drop("__mn", "__mx", "__nb"))
 
 
+def needs_buckets(stats: DataFrame) -> bool:
+    """True when some key holds more than one bucket of rows (one small aggregate job)."""
+    row = stats.agg(F.max("__nb").alias("m")).collect()[0]
+    return row["m"] is not None and row["m"] > 1
+
+
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | Column,
               right_on: str | Column, values: list[str], how: str = "left", strict: bool = True,
               bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
@@ -60,6 +67,10 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
     With ``strict`` the right order must be below the left one, otherwise at or below it. With
     ``how='inner'`` left rows without such a right row are dropped; with ``'left'`` they get nulls.
     Key columns must be non-null; right orders should be unique per key.
+
+    When no key holds more than ``bucket_rows`` rows, one window per key does the work (one
+    shuffle). Otherwise keys are cut into buckets seeded from earlier buckets, as described in
+    the module docstring.
     """
     left_cols = left.columns
     lx = left.withColumn("__o", _as_col(left_on).cast("long"))
@@ -67,8 +78,26 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
                       F.struct(*values).alias("__v"))
     vtype = rx.schema["__v"].dataType
     ltype = lx.select(F.struct(*left_cols).alias("__l")).schema["__l"].dataType
+    left_side, right_side = (0, 1) if strict else (1, 0)
 
     stats = bucket_stats([lx, rx], by, bucket_rows)
+    if not needs_buckets(stats):
+        lrows = lx.select(*by, "__o", F.lit(left_side).alias("__s"),
+                          F.struct(*left_cols).alias("__l"), F.lit(None).cast(vtype).alias("__v"))
+        rrows = rx.select(*by, "__o", F.lit(right_side).alias("__s"),
+                          F.lit(None).cast(ltype).alias("__l"), "__v")
+        w = (Window.partitionBy(*by).orderBy("__o", "__s")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = (lrows.unionByName(rrows)
+               .withColumn("__m", F.last("__v", ignorenulls=True).over(w))
+               .where(F.col("__s") == left_side))
+        if how == "inner":
+            out = out.where(F.col("__m").isNotNull())
+        elif how != "left":
+            raise ValueError(f"unsupported join type {how!r}")
+        return out.select(*[F.col("__l")[c].alias(c) for c in left_cols],
+                          *[F.col("__m")[v].alias(v) for v in values])
+
     lb = with_bucket(lx, stats, by)
     rb = with_bucket(rx, stats, by)
 
@@ -85,7 +114,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
              .select(*by, "__b", F.lit(_LONG_MIN).alias("__o"), F.lit(-1).alias("__s"),
                      F.lit(None).cast(ltype).alias("__l"), "__v"))
 
-    left_side, right_side = (0, 1) if strict else (1, 0)
     lrows = lb.select(*by, "__b", "__o", F.lit(left_side).alias("__s"),
                       F.struct(*left_cols).alias("__l"), F.lit(None).cast(vtype).alias("__v"))
     rrows = rb.select(*by, "__b", "__o", F.lit(right_side).alias("__s"),
@@ -113,6 +141,10 @@ def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, o
     cols = df.columns
     x = df.withColumn("__o", F.col(order).cast("long")).withColumn("__val", _as_col(value))
     stats = bucket_stats([x], by, bucket_rows)
+    if not needs_buckets(stats):
+        w_all = (Window.partitionBy(*by).orderBy("__o", *tiebreak)
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return x.withColumn(out, F.sum("__val").over(w_all)).select(*cols, out)
     xb = with_bucket(x, stats, by)
     w_prev = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (xb.groupBy(*by, "__b").agg(F.sum("__val").alias("__tot"))

@@ -81,9 +81,8 @@ def effective_marks(span_marks: DataFrame, spans: DataFrame,
 
 def infer_parents(span_marks: DataFrame, spans: DataFrame,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Spans with ``enclosing_span_id``, ``depth`` (across tasks), ``top_span_id`` (the outermost
-    enclosing span, the span itself when none) and ``adopted`` (enclosing span started on another
-    task)."""
+    """Spans with ``enclosing_span_id`` (the current span of their task when they started, null
+    when none) and ``adopted`` (that span started on another task)."""
     marks = effective_marks(span_marks, spans, bucket_rows=bucket_rows)
     starts = marks.where(F.col("mark") == "S")
     via_finish = F.col("prev_mark") == "F"
@@ -96,20 +95,38 @@ def infer_parents(span_marks: DataFrame, spans: DataFrame,
     enclosed = (spans.join(resolved.select("source_id", "span_id",
                                            F.col("top_value").alias("enclosing_span_id")),
                            ["source_id", "span_id"], "left"))
-    depth = climb(enclosed.select("source_id", "span_id", "enclosing_span_id",
-                                  F.lit(False).alias("stop")),
-                  ["source_id"], "span_id", "enclosing_span_id", "stop")
     enc_task = spans.select("source_id", F.col("span_id").alias("enclosing_span_id"),
                             F.col("task_id").alias("__enc_task"))
     return (enclosed
-            .join(depth.select("source_id", "span_id", F.col("dist").alias("depth"),
-                               F.col("top").alias("top_span_id")),
-                  ["source_id", "span_id"], "left")
             .join(enc_task, ["source_id", "enclosing_span_id"], "left")
             .withColumn("adopted", F.coalesce(F.col("__enc_task") != F.col("task_id"), F.lit(False)))
             .drop("__enc_task"))
 
 
+def root_nesting(roots: DataFrame) -> DataFrame:
+    """Per root: ``top_span_id``, the outermost span around it (itself when nothing encloses it),
+    and ``depth_offset``, its depth across transactions (0 when nothing encloses it).
+
+    Climbs only the roots, from each to the root of its enclosing span, so it is small.
+    """
+    level_of = roots.select("source_id", F.col("span_id").alias("enclosing_span_id"),
+                            F.col("root_span_id").alias("outer_root"),
+                            (F.col("level") + F.lit(1)).alias("step"))
+    nodes = (roots.where(F.col("is_root"))
+             .join(level_of, ["source_id", "enclosing_span_id"], "left")
+             .select("source_id", "span_id", "outer_root", "step",
+                     F.col("outer_root").isNull().alias("stop")))
+    up = climb(nodes, ["source_id"], "span_id", "outer_root", "stop", weight="step")
+    return up.select("source_id", F.col("span_id").alias("root_span_id"),
+                     F.col("top").alias("top_span_id"), F.col("dist").alias("depth_offset"))
+
+
+def span_depths_across(roots: DataFrame, nesting: DataFrame) -> DataFrame:
+    """Spans of ``assign_transactions`` with ``depth`` across transactions and ``top_span_id``."""
+    return (roots.join(nesting, ["source_id", "root_span_id"], "left")
+            .withColumn("depth", (F.col("level") + F.col("depth_offset")).cast("int")))
+
+
 def root_flag(enclosing: str = "enclosing_span_id"):
     named = F.col("name").isNotNull() & (F.col("name") != "")
     return (F.col(enclosing).isNull() | F.coalesce(F.col("force_new"), F.lit(False))

@@ -20,7 +20,7 @@ CHILD_TYPE = ("struct<span_id:string,parent_span_id:string,op:string,description
               "start_timestamp:timestamp,timestamp:timestamp>")
 
 
-def sample_transactions(roots: DataFrame, configs: DataFrame, seed: int = 42,
+def sample_transactions(roots: DataFrame, configs: DataFrame, nesting: DataFrame, seed: int = 42,
                         samplers: Mapping[str, Column] | None = None,
                         bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """One keep-or-drop decision per root, with the reason.
@@ -31,7 +31,9 @@ def sample_transactions(roots: DataFrame, configs: DataFrame, seed: int = 42,
     ``rate`` (a repeatable draw strictly below the rate).
     """
     samplers = dict(samplers or {})
-    root_rows = roots.where(F.col("is_root"))
+    root_rows = (roots.where(F.col("is_root"))
+                 .join(nesting.select("source_id", F.col("root_span_id").alias("span_id"),
+                                      "top_span_id"), ["source_id", "span_id"], "left"))
     routed = route_records(
         root_rows.select("source_id", "span_id", "start_seq", "top_span_id"),
         configs, at="start_seq", how="left", bucket_rows=bucket_rows)

@@ -2,51 +2,64 @@
 
 Span trees have no depth limit, and a recursive query would need one round per level. Instead every
 node keeps a pointer to an ancestor and, each round, jumps to its ancestor's pointer, so a chain of
-length d is resolved in about log2(d) rounds of one equi-join each. Every round is checkpointed to
-the shared checkpoint folder, which cuts the lineage and survives lost executors.
+length d is resolved in about log2(d) rounds of one equi-join each. The state is written as a
+table to the shared checkpoint folder at the start and every few rounds, which cuts the lineage and bounds
+what a lost executor costs; the rounds between are persisted.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.session import shared_root
+from relaykit.session import materialise, remove_own_folder
 
 #: More rounds than this means a pointer cycle (2^64 levels cannot occur).
 MAX_ROUNDS = 64
 
+#: Rounds between checkpoints of the climbing state; the rounds between are persisted.
+CHECKPOINT_EVERY = 4
+
 
 class PointerCycleError(RuntimeError):
     """A chain of parent pointers does not end: the input links form a cycle."""
 
 
 def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
-          value: str | None = None, carry: str | None = None,
-          max_rounds: int = MAX_ROUNDS) -> DataFrame:
+          value: str | None = None, carry: str | None = None, weight: str | None = None,
+          max_rounds: int = MAX_ROUNDS, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
     """Follows ``parent`` links from every node up to its nearest stop node.
 
     ``stop`` marks nodes where the climb ends (a node without parent always ends it). Returns
     ``key``, ``node`` and: ``top`` (the stop node reached, the node itself if it is one), ``dist``
-    (links followed), ``top_value`` (the top's ``value`` column, when given) and ``path`` (the
-    ``carry`` values from the top down to the node, when given). A link to a node that is not in
-    the table ends the climb with a null top.
+    (links followed, or the sum of the ``weight`` of the nodes left behind when given),
+    ``top_value`` (the top's ``value`` column, when given) and ``path`` (the ``carry`` values
+    from the top down to the node, when given). A link to a node that is not in the table ends
+    the climb with a null top.
+
+    Each round is one equi-join and one job over the persisted state; every ``checkpoint_every``
+    rounds the state is written as a table to the shared folder, which bounds the lineage a lost
+    executor has to recompute. The final state stays in the shared folder.
     """
-    shared_root(nodes.sparkSession)
+    spark = nodes.sparkSession
     is_stop = F.col(stop) | F.col(parent).isNull()
+    step_len = F.col(weight).cast("long") if weight is not None else F.lit(1).cast("long")
     cols = [*[F.col(k) for k in key], F.col(node).alias("__id"),
             F.when(~is_stop, F.col(parent)).alias("__ptr"),
             is_stop.alias("__done"),
             F.when(is_stop, F.col(node)).alias("__top"),
-            F.when(is_stop, F.lit(0)).otherwise(F.lit(1)).alias("__dist")]
+            F.when(is_stop, F.lit(0).cast("long")).otherwise(step_len).alias("__dist")]
     if value is not None:
         cols.append(F.when(is_stop, F.col(value)).alias("__tval"))
     if carry is not None:
         cols.append(F.array(F.col(carry)).alias("__path"))
-    state = nodes.select(*cols).checkpoint(eager=True)
+    state = materialise(nodes.select(*cols), "climb")
+    written = state
 
     rounds = 0
-    while state.where(~F.col("__done")).limit(1).count() > 0:
+    pending_rows = state.where(~F.col("__done")).count()
+    while pending_rows > 0:
         rounds += 1
         if rounds > max_rounds:
             raise PointerCycleError(f"parent links did not converge in {max_rounds} rounds")
@@ -69,8 +82,17 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
         if carry is not None:
             step.append(F.when(missing, pending["__path"])
                         .otherwise(F.concat(look["__ppath"], pending["__path"])).alias("__path"))
-        state = (state.where(F.col("__done")).unionByName(joined.select(*step))
-                 .checkpoint(eager=True))
+        nxt = state.where(F.col("__done")).unionByName(joined.select(*step))
+        if rounds % checkpoint_every == 0:
+            nxt = materialise(nxt, "climb")
+            state.unpersist()
+            remove_own_folder(spark, written)
+            written = nxt
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            state.unpersist()
+        pending_rows = nxt.where(~F.col("__done")).count()
+        state = nxt
 
     out = [*key, F.col("__id").alias(node), F.col("__top").alias("top"), F.col("__dist").alias("dist")]
     if value is not None:

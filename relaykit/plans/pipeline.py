@@ -4,6 +4,11 @@
 result lazily, once, as a DataFrame plan: validated configs, tag snapshots, message and error
 events, routed and tagged records, spans and their trees, sampling decisions, completions,
 transactions and envelopes. A named job takes what it needs; Catalyst prunes the rest.
+
+Results that several later steps read, and that take several shuffles or iterative rounds to
+build (tag snapshots, spans, their enclosing spans and roots), are materialised once as Parquet
+tables in the shared checkpoint folder. Later steps then read them instead of recomputing
+them for every job, and the lineage a lost executor must replay stays short.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from relaykit.operators import tags as tg
 from relaykit.operators import transactions as tx
 from relaykit.operators import envelopes as en
 from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS
-from relaykit.session import ensure_utc
+from relaykit.session import ensure_utc, materialise
 from relaykit.sources.tables import Tables
 
 
@@ -40,9 +45,14 @@ class Pipeline:
     def configs(self) -> DataFrame:
         return cfg.validate_configs(self.t.config_log)
 
+    def materialise(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes ``df`` to the shared checkpoint folder and returns a plan reading it back."""
+        return materialise(df, name)
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        return tg.tag_snapshots(self.t.tag_updates, bucket_rows=self.bucket_rows)
+        return self.materialise(tg.tag_snapshots(self.t.tag_updates, bucket_rows=self.bucket_rows),
+                                "tag-snapshots")
 
     # messages
     @cached_property
@@ -71,19 +81,28 @@ class Pipeline:
     # spans and transactions
     @cached_property
     def spans(self) -> DataFrame:
-        return sp.pair_spans(self.t.span_marks)
+        return self.materialise(sp.pair_spans(self.t.span_marks), "spans")
 
     @cached_property
     def parents(self) -> DataFrame:
-        return sp.infer_parents(self.t.span_marks, self.spans, bucket_rows=self.bucket_rows)
+        return self.materialise(sp.infer_parents(self.t.span_marks, self.spans,
+                                                 bucket_rows=self.bucket_rows), "span-parents")
 
     @cached_property
     def roots(self) -> DataFrame:
-        return sp.assign_transactions(self.parents)
+        return self.materialise(sp.assign_transactions(self.parents), "span-roots")
+
+    @cached_property
+    def nesting(self) -> DataFrame:
+        return sp.root_nesting(self.roots)
+
+    @cached_property
+    def depths(self) -> DataFrame:
+        return sp.span_depths_across(self.roots, self.nesting)
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return tx.sample_transactions(self.roots, self.configs, seed=self.seed,
+        return tx.sample_transactions(self.roots, self.configs, self.nesting, seed=self.seed,
                                       samplers=self.samplers, bucket_rows=self.bucket_rows)
 
     @cached_property

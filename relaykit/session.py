@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs rely on, and sensible defaults for large inputs.
 RECOMMENDED_CONF = {
@@ -46,6 +46,28 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/relaykit/{name}-{uuid.uuid4().hex}"
 
 
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table in a new folder under the shared root and returns a plan
+    that reads it back: one job, a short lineage, and file statistics for adaptive planning."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, df: DataFrame) -> None:
+    """Deletes the folder a ``materialise`` call of this run wrote for ``df``."""
+    files = df.inputFiles()
+    if not files:
+        return
+    folder = files[0].rsplit("/", 1)[0]
+    if "/relaykit/" not in folder:
+        return
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "relaykit",
                   checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (for development and tests)."""
