@@ -61,7 +61,7 @@ def needs_buckets(stats: DataFrame) -> bool:
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | Column,
               right_on: str | Column, values: list[str], how: str = "left", strict: bool = True,
-              bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+              bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Left rows with ``values`` from the right row of the same ``by`` key with the greatest order.
 
     With ``strict`` the right order must be below the left one, otherwise at or below it. With
@@ -69,7 +69,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
     Key columns must be non-null; right orders should be unique per key.
 
     When no key holds more than ``bucket_rows`` rows, one window per key does the work (one
-    shuffle). Otherwise keys are cut into buckets seeded from earlier buckets, as described in
+    shuffle). ``bucket_rows=None`` asserts that no key is that large (the caller has checked, for
+    example from the raw tables) and skips the check. Otherwise keys are cut into buckets seeded from earlier buckets, as described in
     the module docstring.
     """
     left_cols = left.columns
@@ -80,8 +81,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
     ltype = lx.select(F.struct(*left_cols).alias("__l")).schema["__l"].dataType
     left_side, right_side = (0, 1) if strict else (1, 0)
 
-    stats = bucket_stats([lx, rx], by, bucket_rows)
-    if not needs_buckets(stats):
+    stats = bucket_stats([lx, rx], by, bucket_rows) if bucket_rows is not None else None
+    if stats is None or not needs_buckets(stats):
         lrows = lx.select(*by, "__o", F.lit(left_side).alias("__s"),
                           F.struct(*left_cols).alias("__l"), F.lit(None).cast(vtype).alias("__v"))
         rrows = rx.select(*by, "__o", F.lit(right_side).alias("__s"),
@@ -133,15 +134,16 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | C
 
 def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, out: str,
                 tiebreak: list[str] | None = None,
-                bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the rows of the same key up to and including this one,
     in ``order`` (then ``tiebreak``) order. With a value of 1 and a unique order it is a row number.
+    ``bucket_rows`` works as for ``asof_join``.
     """
     tiebreak = tiebreak or []
     cols = df.columns
     x = df.withColumn("__o", F.col(order).cast("long")).withColumn("__val", _as_col(value))
-    stats = bucket_stats([x], by, bucket_rows)
-    if not needs_buckets(stats):
+    stats = bucket_stats([x], by, bucket_rows) if bucket_rows is not None else None
+    if stats is None or not needs_buckets(stats):
         w_all = (Window.partitionBy(*by).orderBy("__o", *tiebreak)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return x.withColumn(out, F.sum("__val").over(w_all)).select(*cols, out)

@@ -2,24 +2,36 @@
 
 Span trees have no depth limit, and a recursive query would need one round per level. Instead every
 node keeps a pointer to an ancestor and, each round, jumps to its ancestor's pointer, so a chain of
-length d is resolved in about log2(d) rounds of one equi-join each. The state is written as a
-table to the shared checkpoint folder at the start and every few rounds, which cuts the lineage and bounds
-what a lost executor costs; the rounds between are persisted.
+length d is resolved in about log2(d) rounds of one equi-join each. Each round's state is
+written as a table to the shared checkpoint folder, which cuts the lineage and bounds what a lost
+executor costs.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.session import materialise, remove_own_folder
+from relaykit.session import fresh_dir, remove_own_folder
 
 #: More rounds than this means a pointer cycle (2^64 levels cannot occur).
 MAX_ROUNDS = 64
 
-#: Rounds between checkpoints of the climbing state; the rounds between are persisted.
-CHECKPOINT_EVERY = 4
+
+def _write_state(df: DataFrame) -> tuple[DataFrame, bool, str]:
+    """Writes the climbing state to a new table under the shared folder, partitioned by
+    ``__done``, and returns it read back with whether any node is still climbing. The answer
+    comes from the folder listing, so it needs no extra job."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, "climb")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The union of finished and climbing nodes adds partitions every round; keep the count flat.
+    df.coalesce(parts).write.mode("overwrite").partitionBy("__done").parquet(path)
+    jvm = spark.sparkContext._jvm
+    pending = jvm.org.apache.hadoop.fs.Path(f"{path}/__done=false")
+    fs = pending.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    back = spark.read.schema(df.schema).parquet(path)
+    return back, fs.exists(pending), path
 
 
 class PointerCycleError(RuntimeError):
@@ -28,7 +40,7 @@ class PointerCycleError(RuntimeError):
 
 def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
           value: str | None = None, carry: str | None = None, weight: str | None = None,
-          max_rounds: int = MAX_ROUNDS, checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
+          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Follows ``parent`` links from every node up to its nearest stop node.
 
     ``stop`` marks nodes where the climb ends (a node without parent always ends it). Returns
@@ -38,9 +50,11 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
     from the top down to the node, when given). A link to a node that is not in the table ends
     the climb with a null top.
 
-    Each round is one equi-join and one job over the persisted state; every ``checkpoint_every``
-    rounds the state is written as a table to the shared folder, which bounds the lineage a lost
-    executor has to recompute. The final state stays in the shared folder.
+    Each round is one equi-join whose result is written as a table to the shared folder (one
+    job per round, a lineage of one round, nothing to recompute after a lost executor). The
+    table is partitioned by whether a node is done, so convergence is read from the folder
+    listing. A round's input table is removed once the next one is written; the final state
+    stays in the shared folder.
     """
     spark = nodes.sparkSession
     is_stop = F.col(stop) | F.col(parent).isNull()
@@ -54,12 +68,10 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
         cols.append(F.when(is_stop, F.col(value)).alias("__tval"))
     if carry is not None:
         cols.append(F.array(F.col(carry)).alias("__path"))
-    state = materialise(nodes.select(*cols), "climb")
-    written = state
+    state, climbing, path = _write_state(nodes.select(*cols))
 
     rounds = 0
-    pending_rows = state.where(~F.col("__done")).count()
-    while pending_rows > 0:
+    while climbing:
         rounds += 1
         if rounds > max_rounds:
             raise PointerCycleError(f"parent links did not converge in {max_rounds} rounds")
@@ -82,17 +94,10 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
         if carry is not None:
             step.append(F.when(missing, pending["__path"])
                         .otherwise(F.concat(look["__ppath"], pending["__path"])).alias("__path"))
-        nxt = state.where(F.col("__done")).unionByName(joined.select(*step))
-        if rounds % checkpoint_every == 0:
-            nxt = materialise(nxt, "climb")
-            state.unpersist()
-            remove_own_folder(spark, written)
-            written = nxt
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            state.unpersist()
-        pending_rows = nxt.where(~F.col("__done")).count()
-        state = nxt
+        nxt, climbing, nxt_path = _write_state(
+            state.where(F.col("__done")).unionByName(joined.select(*step)))
+        remove_own_folder(spark, path)
+        state, path = nxt, nxt_path
 
     out = [*key, F.col("__id").alias(node), F.col("__top").alias("top"), F.col("__dist").alias("dist")]
     if value is not None:

@@ -37,9 +37,21 @@ class Pipeline:
         self.base = base
         self.seed = seed
         self.samplers = samplers or {}
-        self.bucket_rows = bucket_rows
+        self.max_bucket_rows = bucket_rows
         self.t = tables or Tables(spark, base)
 
+    @cached_property
+    def bucket_rows(self) -> int | None:
+        """Bucket size for the ordered operators, or None when no source is big enough to need
+        buckets. Every ordered step works inside one source, so the raw rows of the largest
+        source bound them all; one scan of the source columns decides for the whole pipeline."""
+        keyed = ("config_log", "tag_updates", "logs", "exceptions", "span_marks")
+        sources = self.t.raw(keyed[0]).select("source_id")
+        for name in keyed[1:]:
+            sources = sources.unionByName(self.t.raw(name).select("source_id"))
+        largest = sources.groupBy("source_id").count().agg(F.max("count")).first()[0] or 0
+        return self.max_bucket_rows if 2 * largest > self.max_bucket_rows else None
+
     # settings and tags
     @cached_property
     def configs(self) -> DataFrame:

@@ -55,14 +55,10 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def remove_own_folder(spark: SparkSession, df: DataFrame) -> None:
-    """Deletes the folder a ``materialise`` call of this run wrote for ``df``."""
-    files = df.inputFiles()
-    if not files:
-        return
-    folder = files[0].rsplit("/", 1)[0]
-    if "/relaykit/" not in folder:
-        return
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder that a job of this run created under the shared root (and nothing else)."""
+    if not folder.startswith(shared_root(spark) + "/relaykit/"):
+        raise ValueError(f"refusing to remove {folder}: not made by relaykit in the shared folder")
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
