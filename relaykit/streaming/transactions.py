@@ -172,11 +172,11 @@ def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "
     """
     cfg = history.select("source_id", "valid_from", "valid_to",
                          F.col("traces_sample_rate").alias("rate"), "sampler")
-    cond = ((marks["source_id"] == cfg["source_id"]) & (cfg["valid_from"] < marks["seq"])
-            & (cfg["valid_to"].isNull() | (marks["seq"] < cfg["valid_to"])))
-    joined = (marks.withWatermark("ts", watermark)
-              .join(cfg, cond, "left")
-              .select(marks["*"], cfg["valid_from"].isNotNull().alias("configured"),
+    wm = marks.withWatermark("ts", watermark)
+    cond = ((wm["source_id"] == cfg["source_id"]) & (cfg["valid_from"] < wm["seq"])
+            & (cfg["valid_to"].isNull() | (wm["seq"] < cfg["valid_to"])))
+    joined = (wm.join(cfg, cond, "left")
+              .select(wm["*"], cfg["valid_from"].isNotNull().alias("configured"),
                       cfg["rate"], cfg["sampler"]))
     cols = ["source_id", "root_span_id", "seq", "ts", "kind", "span_id", "name", "trace_mode",
             "trace_id", "parent_span_id", "op", "description", "tags", "configured", "rate",
