@@ -75,7 +75,7 @@ def test_asof_join_bucketed_equals_plain(spark):
     bucketed = asof_join(left, right, ["k"], "o", "r", ["v"], bucket_rows=64)
     assert sorted(plain.collect()) == sorted(bucketed.collect())
     row = {r.o: r.v for r in bucketed.collect()}
-    assert row[0] is None and row[3] == 0 and row[18] == 10
+    assert row[0] is None and row[3] == 0 and row[18] == 0 and row[21] == 10
 
 
 def test_running_sum_bucketed(spark):
