@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.functions import utf8_bytes
+from relaykit.functions.json_text import is_json
 from relaykit.operators import configs as cfg
 from relaykit.operators.ordered import asof_join
 from relaykit.plans.pipeline import Pipeline
@@ -194,7 +195,7 @@ def daily_active_sources_approx(spark: SparkSession, base: str) -> DataFrame:
 def json_problem(text: Column) -> Column:
     """'invalid_json' when the text is not one JSON value, 'line_break' when it holds a raw CR or
     LF, else null."""
-    return (F.when(F.try_parse_json(text).isNull(), F.lit("invalid_json"))
+    return (F.when(~is_json(text), F.lit("invalid_json"))
             .when(text.rlike("[\r\n]"), F.lit("line_break")))
 
 

@@ -1,7 +1,9 @@
 """Stateful transaction stream: hold each open transaction and emit it when its last span closes.
 
-Input is a stream of span marks that already carry ``root_span_id`` (from the batch span-root
-job over the marks' history), read with a watermark on ``ts``. Each mark is joined (stream to
+Input is a stream of span marks that already carry ``root_span_id``, ``trace_id`` and
+``parent_span_id`` as the batch span-root job resolves them over the marks' history (a
+transaction's spans keep their root's trace id and report their enclosing span as parent), read
+with a watermark on ``ts``. Each mark is joined (stream to
 static) to the routing dimension to learn the configuration in force at its seq. Marks are then
 grouped by ``(source_id, root_span_id)`` and ``applyInPandasWithState`` keeps, per transaction,
 the start and first finish of every span seen and the last revision emitted.
@@ -101,7 +103,7 @@ def _emission(doc: dict, source_id: str, root_span_id: str, expired: bool) -> di
                              if root_fin.get("description") is not None else root["description"]),
         "root_tags": json.dumps(root_fin.get("tags") if root_fin.get("tags") is not None
                                 else root["tags"]),
-        "root_parent_span_id": root["parent_span_id"] if root.get("given") else None,
+        "root_parent_span_id": root["parent_span_id"],
         "spans": json.dumps(children),
     }
 
