@@ -2,7 +2,7 @@
 
 Span trees have no depth limit, and a recursive query would need one round per level. Instead every
 node keeps a pointer to an ancestor and, each round, jumps to its ancestor's pointer, so a chain of
-length d is resolved in about log2(d) rounds of one equi-join each. Each round's state is
+length d is resolved in about log3(d) rounds of two equi-joins each. Each round's state is
 written as a table to the shared checkpoint folder, which cuts the lineage and bounds what a lost
 executor costs.
 """
@@ -34,6 +34,27 @@ def _write_state(df: DataFrame) -> tuple[DataFrame, bool, str]:
     return back, fs.exists(pending), path
 
 
+def _jump(pending: DataFrame, look: DataFrame, key: list[str], value: str | None,
+          carry: str | None) -> DataFrame:
+    """Moves every pending node to its pointer's pointer (or finishes it at its pointer's top)."""
+    p, lk = pending.alias("p"), look.alias("l")
+    joined = p.join(lk, [F.col(f"p.{k}") == F.col(f"l.{k}") for k in key]
+                    + [F.col("p.__ptr") == F.col("l.__pid")], "left")
+    missing = F.col("l.__pid").isNull()
+    ends = missing | F.col("l.__pdone")
+    step = [*[F.col(f"p.{k}").alias(k) for k in key], F.col("p.__id").alias("__id"),
+            F.when(ends, F.lit(None)).otherwise(F.col("l.__pptr")).alias("__ptr"),
+            ends.alias("__done"),
+            F.col("l.__ptop").alias("__top"),
+            (F.col("p.__dist") + F.coalesce(F.col("l.__pdist"), F.lit(0))).alias("__dist")]
+    if value is not None:
+        step.append(F.col("l.__ptval").alias("__tval"))
+    if carry is not None:
+        step.append(F.when(missing, F.col("p.__path"))
+                    .otherwise(F.concat(F.col("l.__ppath"), F.col("p.__path"))).alias("__path"))
+    return joined.select(*step)
+
+
 class PointerCycleError(RuntimeError):
     """A chain of parent pointers does not end: the input links form a cycle."""
 
@@ -50,7 +71,7 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
     from the top down to the node, when given). A link to a node that is not in the table ends
     the climb with a null top.
 
-    Each round is one equi-join whose result is written as a table to the shared folder (one
+    Each round is two equi-joins whose result is written as a table to the shared folder (one
     job per round, a lineage of one round, nothing to recompute after a lost executor). The
     table is partitioned by whether a node is done, so convergence is read from the folder
     listing. A round's input table is removed once the next one is written; the final state
@@ -75,27 +96,17 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
         rounds += 1
         if rounds > max_rounds:
             raise PointerCycleError(f"parent links did not converge in {max_rounds} rounds")
-        pending = state.where(~F.col("__done"))
         look = state.select(*key, F.col("__id").alias("__pid"), F.col("__ptr").alias("__pptr"),
                             F.col("__done").alias("__pdone"), F.col("__top").alias("__ptop"),
                             F.col("__dist").alias("__pdist"),
                             *([F.col("__tval").alias("__ptval")] if value is not None else []),
                             *([F.col("__path").alias("__ppath")] if carry is not None else []))
-        joined = pending.join(look, [pending[k] == look[k] for k in key]
-                              + [pending["__ptr"] == look["__pid"]], "left")
-        missing = look["__pid"].isNull()
-        step = [*[pending[k] for k in key], pending["__id"],
-                F.when(missing | look["__pdone"], F.lit(None)).otherwise(look["__pptr"]).alias("__ptr"),
-                (missing | look["__pdone"]).alias("__done"),
-                look["__ptop"].alias("__top"),
-                (pending["__dist"] + F.coalesce(look["__pdist"], F.lit(0))).alias("__dist")]
-        if value is not None:
-            step.append(look["__ptval"].alias("__tval"))
-        if carry is not None:
-            step.append(F.when(missing, pending["__path"])
-                        .otherwise(F.concat(look["__ppath"], pending["__path"])).alias("__path"))
-        nxt, climbing, nxt_path = _write_state(
-            state.where(F.col("__done")).unionByName(joined.select(*step)))
+        # Two jumps against the same table per round: a pointer of length d becomes 3d.
+        first = _jump(state.where(~F.col("__done")), look, key, value, carry)
+        second = _jump(first.where(~F.col("__done")), look, key, value, carry)
+        nxt_rows = (state.where(F.col("__done")).unionByName(first.where(F.col("__done")))
+                    .unionByName(second))
+        nxt, climbing, nxt_path = _write_state(nxt_rows)
         remove_own_folder(spark, path)
         state, path = nxt, nxt_path
 

@@ -6,7 +6,7 @@ events, routed and tagged records, spans and their trees, sampling decisions, co
 transactions and envelopes. A named job takes what it needs; Catalyst prunes the rest.
 
 Results that several later steps read, and that take several shuffles or iterative rounds to
-build (tag snapshots, spans, their enclosing spans and roots), are materialised once as Parquet
+build (tag snapshots, spans, span roots, the envelope feed), are materialised once as Parquet
 tables in the shared checkpoint folder. Later steps then read them instead of recomputing
 them for every job, and the lineage a lost executor must replay stays short.
 """
@@ -97,8 +97,8 @@ class Pipeline:
 
     @cached_property
     def parents(self) -> DataFrame:
-        return self.materialise(sp.infer_parents(self.t.span_marks, self.spans,
-                                                 bucket_rows=self.bucket_rows), "span-parents")
+        # Built from two materialised tables (spans, resolved links) by joins; not stored itself.
+        return sp.infer_parents(self.t.span_marks, self.spans, bucket_rows=self.bucket_rows)
 
     @cached_property
     def roots(self) -> DataFrame:
