@@ -88,3 +88,16 @@ def slowest_transactions(spark: SparkSession, base: str, top: int = 100) -> Data
     best = lt.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                        "source_id", "root_span_id", "name", "duration_s", "child_count")
+
+
+def transaction_op_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Where the time of emitted transactions goes: per transaction name and child span operation,
+    the child spans in the last revision of each transaction and their total and longest
+    duration in seconds. The spans of one transaction are exploded from its row, so the work
+    spreads with the transactions."""
+    rows = tx.latest_revisions(tx.transaction_rows(Pipeline(spark, base).transactions))
+    child = F.explode("spans").alias("c")
+    d = _seconds(F.col("c.timestamp"), F.col("c.start_timestamp"))
+    return (rows.select("name", child)
+            .groupBy("name", F.col("c.op").alias("op"))
+            .agg(F.count("*").alias("spans"), F.sum(d).alias("total_s"), F.max(d).alias("max_s")))
