@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.functions import PLATFORM, envelope_time, utf8_bytes
-from relaykit.operators.configs import route_records
 from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, running_sum
-from relaykit.operators.tags import global_tags_at, merge_tags
+from relaykit.operators.tags import route_and_tag
 
 CONTENT_TYPE = "application/json"
 
@@ -96,9 +95,9 @@ def encode_transactions(transactions: DataFrame, configs: DataFrame, snapshots:
     The body has the trace context of the root and the child spans in list order; it carries no
     release or level, and its declared length counts one byte more than the body.
     """
-    routed = route_records(transactions, configs, at="seq", how="inner", bucket_rows=bucket_rows)
-    tagged = global_tags_at(routed, snapshots, at="seq", out="__global", bucket_rows=bucket_rows)
-    tags = merge_tags(F.col("__global"), F.col("root_tags"))
+    tagged = route_and_tag(transactions, configs, snapshots, own="root_tags", at="seq",
+                           out="__tags", bucket_rows=bucket_rows)
+    tags = F.col("__tags")
     trace = F.struct(F.col("trace_id").alias("trace_id"), F.col("root_op").alias("op"),
                      F.col("root_description").alias("description"),
                      _present_tags(F.col("root_tags")).alias("tags"),

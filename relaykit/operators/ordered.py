@@ -157,3 +157,44 @@ def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, o
     return (xb.join(offsets, by + ["__b"], "inner")
             .withColumn(out, F.sum("__val").over(w) + F.col("__off"))
             .select(*cols, out))
+
+
+def asof_join_many(left: DataFrame, dims: list[tuple[DataFrame, str | Column, list[str], bool]],
+                   by: list[str], left_on: str | Column,
+                   bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """Left rows with the values of several as-of dimensions at once, all left-joined.
+
+    ``dims`` holds ``(right, right_on, values, strict)`` per dimension, as for ``asof_join``. When
+    no key needs buckets, every dimension is resolved in one window over the union of left and
+    right rows (one shuffle of the left side, however many dimensions); otherwise the dimensions
+    are joined one after the other with the bucketed ``asof_join``.
+    """
+    left_cols = left.columns
+    lx = left.withColumn("__o", _as_col(left_on).cast("long"))
+    rights = [r.select(*by, _as_col(on).cast("long").alias("__o"), F.struct(*vals).alias("__v"))
+              for r, on, vals, _ in dims]
+    if bucket_rows is not None and needs_buckets(bucket_stats([lx, *rights], by, bucket_rows)):
+        out = left
+        for right, on, vals, strict in dims:
+            out = asof_join(out, right, by, left_on, on, vals, how="left", strict=strict,
+                            bucket_rows=bucket_rows)
+        return out
+    ltype = lx.select(F.struct(*left_cols).alias("__l")).schema["__l"].dataType
+    vtypes = [r.schema["__v"].dataType for r in rights]
+    nulls = [F.lit(None).cast(t) for t in vtypes]
+    parts = [lx.select(*by, "__o", F.lit(1).alias("__s"), F.struct(*left_cols).alias("__l"),
+                       *[n.alias(f"__v{i}") for i, n in enumerate(nulls)])]
+    for i, (r, (_, _, _, strict)) in enumerate(zip(rights, dims)):
+        vals = [F.col("__v").alias(f"__v{j}") if j == i else n.alias(f"__v{j}")
+                for j, n in enumerate(nulls)]
+        parts.append(r.select(*by, "__o", F.lit(2 if strict else 0).alias("__s"),
+                              F.lit(None).cast(ltype).alias("__l"), *vals))
+    rows = reduce(lambda a, b: a.unionByName(b), parts)
+    w = (Window.partitionBy(*by).orderBy("__o", "__s")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for i in range(len(dims)):
+        rows = rows.withColumn(f"__m{i}", F.last(f"__v{i}", ignorenulls=True).over(w))
+    out = rows.where(F.col("__s") == 1)
+    return out.select(*[F.col("__l")[c].alias(c) for c in left_cols],
+                      *[F.col(f"__m{i}")[v].alias(v) for i, (_, _, vals, _) in enumerate(dims)
+                        for v in vals])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, asof_join
+from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, asof_join, asof_join_many
 
 
 def latest_tags(tag_updates: DataFrame) -> DataFrame:
@@ -67,3 +67,22 @@ def apply_tags(records: DataFrame, snapshots: DataFrame, own: str | None = "tags
     tagged = global_tags_at(records, snapshots, at=at, out="__global", bucket_rows=bucket_rows)
     own_col = F.col(own) if own else F.lit(None).cast("map<string,string>")
     return tagged.withColumn(out, merge_tags(F.col("__global"), own_col)).drop("__global")
+
+
+def route_and_tag(records: DataFrame, configs: DataFrame, snapshots: DataFrame,
+                  own: str | None = "tags", at: str = "seq", out: str = "tags",
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+    """``configs.route_records`` (inner) and ``apply_tags`` in one as-of pass over the records."""
+    from relaykit.operators.configs import ROUTE_COLUMNS, ok_configs
+
+    cfg = ok_configs(configs).select(
+        "source_id", F.col("seq").alias("config_seq"), "dsn_used", "upstream", "project_id",
+        "public_key", "release", "server_name", "traces_sample_rate", "sampler")
+    snaps = snapshots.select("source_id", F.col("seq").alias("__tseq"),
+                             F.col("tags").alias("__global"))
+    joined = asof_join_many(records, [(cfg, F.col("config_seq"), list(ROUTE_COLUMNS), True),
+                                      (snaps, F.col("__tseq"), ["__global"], True)],
+                            ["source_id"], F.col(at), bucket_rows=bucket_rows)
+    own_col = F.col(own) if own else F.lit(None).cast("map<string,string>")
+    return (joined.where(F.col("config_seq").isNotNull())
+            .withColumn(out, merge_tags(F.col("__global"), own_col)).drop("__global"))

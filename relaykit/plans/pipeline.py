@@ -77,8 +77,8 @@ class Pipeline:
 
     @cached_property
     def tagged_messages(self) -> DataFrame:
-        return tg.apply_tags(self.routed_messages, self.snapshots, own="tags",
-                             bucket_rows=self.bucket_rows)
+        return tg.route_and_tag(self.messages, self.configs, self.snapshots, own="tags",
+                                bucket_rows=self.bucket_rows)
 
     # errors
     @cached_property
@@ -87,8 +87,8 @@ class Pipeline:
 
     @cached_property
     def routed_errors(self) -> DataFrame:
-        routed = cfg.route_records(self.errors, self.configs, bucket_rows=self.bucket_rows)
-        return tg.apply_tags(routed, self.snapshots, own=None, bucket_rows=self.bucket_rows)
+        return tg.route_and_tag(self.errors, self.configs, self.snapshots, own=None,
+                                bucket_rows=self.bucket_rows)
 
     # spans and transactions
     @cached_property

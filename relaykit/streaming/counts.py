@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.operators import configs as cfg
 from relaykit.operators import events as ev
 from relaykit.operators import tags as tg
 from relaykit.plans.messages import level_environment_counts
@@ -40,8 +39,7 @@ def start_message_counts_stream(spark: SparkSession, configs: DataFrame, snapsho
         fresh = materialise(fresh, "stream-batch")
         fresh.select("source_id", "seq").write.mode("overwrite").parquet(
             f"{out}/seen/batch_id={batch_id}")
-        routed = cfg.route_records(ev.capture_messages(fresh), configs)
-        tagged = tg.apply_tags(routed, snapshots, own="tags")
+        tagged = tg.route_and_tag(ev.capture_messages(fresh), configs, snapshots, own="tags")
         level_environment_counts(tagged).write.mode("overwrite").parquet(
             f"{out}/counts/batch_id={batch_id}")
 
