@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaykit import __version__
-from relaykit.functions import FAKE_DSN, envelope_time, utf8_bytes
+from relaykit.functions import FAKE_DSN, envelope_time
 
 #: Envelope protocol version sent in the authentication header.
 PROTOCOL_VERSION = 7
@@ -57,7 +57,3 @@ def reconcile_deliveries(requests: DataFrame, responses: DataFrame) -> DataFrame
                     ledger_status(F.col("http_status"), F.coalesce("__has", F.lit(False)))
                     .alias("status"),
                     "http_status", "error"))
-
-
-def payload_bytes(payload):
-    return utf8_bytes(payload)

@@ -141,7 +141,3 @@ class Pipeline:
         """The merged envelope feed, materialised: archive, outbox and delivery reports read it."""
         return self.materialise(en.merge_envelopes(self.event_envelopes, self.transaction_envelopes,
                                                    bucket_rows=self.bucket_rows), "feed")
-
-
-def count_distinct_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").alias("rows"))

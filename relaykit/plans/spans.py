@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import spans as sp
-from relaykit.operators.trees import climb
 from relaykit.plans.pipeline import Pipeline
 
 SPAN_COLUMNS = ("source_id", "span_id", "task_id", "name", "force_new", "trace_mode", "op",
