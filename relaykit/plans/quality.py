@@ -255,8 +255,24 @@ def input_rule_violations(t) -> DataFrame:
     return _union(parts).where(F.col("rule").isNotNull())
 
 
+_REF_KEYS = {"span_marks": ("source_id", "seq"), "logs": ("source_id", "seq"),
+             "frames": ("source_id", "seq", "exc_idx", "frame_idx"), "responses": ("event_id",)}
+
+
+def passing_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The rows of table ``name`` that break no domain rule, unchanged (one per record)."""
+    t = Pipeline(spark, base).t
+    bad = (input_rule_violations(t).where(F.col("table") == name)
+           .select(F.col("ref").alias("__ref")))
+    rows = getattr(t, name)
+    return (rows.withColumn("__ref", _ref(*_REF_KEYS[name]))
+            .join(bad, "__ref", "left_anti").drop("__ref"))
+
+
 def input_quarantine(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Raw rows outside their declared domains, written to a quarantine table with their rule."""
+    """Raw rows outside their declared domains, written to a quarantine table with their rule.
+
+    ``passing_rows`` gives the rows of a table that pass, unchanged."""
     bad = input_rule_violations(Pipeline(spark, base).t)
     path = path or fresh_dir(spark, "input-quarantine")
     bad.write.mode("overwrite").parquet(path)

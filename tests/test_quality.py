@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from relaykit.functions.json_text import json_kind
 from relaykit.plans import archive, quality
+from relaykit.plans.pipeline import Pipeline
 
 
 def test_json_kind_is_strict(spark):
@@ -44,3 +45,11 @@ def test_input_quarantine_rules(spark, odd):
              "bad_event_id", "bad_status", "no_outcome", "bad_level"}
     assert {r.rule for r in rows} <= rules
     assert len({(r.table, r.ref) for r in rows}) == len(rows)
+
+
+def test_passing_rows_complement_the_quarantine(spark, odd):
+    bad = quality.input_quarantine(spark, odd)
+    for name in ("span_marks", "frames", "responses", "logs"):
+        passing = quality.passing_rows(spark, odd, name).count()
+        total = getattr(Pipeline(spark, odd).t, name).count()
+        assert passing + bad.where(F.col("table") == name).count() == total
