@@ -1,6 +1,6 @@
 """The shared chain of intermediate results that the named jobs draw from.
 
-``Pipeline(spark, base)`` reads the raw tables of folder ``base`` and builds each intermediate
+``Chain(spark, base)`` reads the raw tables of folder ``base`` and builds each intermediate
 result lazily, once, as a DataFrame plan: validated configs, tag snapshots, message and error
 events, routed and tagged records, spans and their trees, sampling decisions, completions,
 transactions and envelopes. A named job takes what it needs; Catalyst prunes the rest.
@@ -29,7 +29,7 @@ from relaykit.session import ensure_utc, materialise
 from relaykit.sources.tables import Tables
 
 
-class Pipeline:
+class Chain:
     def __init__(self, spark: SparkSession, base: str, seed: int = 42, samplers=None,
                  bucket_rows: int = DEFAULT_BUCKET_ROWS, tables: Tables | None = None):
         ensure_utc(spark)
@@ -44,7 +44,7 @@ class Pipeline:
     def bucket_rows(self) -> int | None:
         """Bucket size for the ordered operators, or None when no source is big enough to need
         buckets. Every ordered step works inside one source, so the raw rows of the largest
-        source bound them all; one scan of the source columns decides for the whole pipeline."""
+        source bound them all; one scan of the source columns decides for the whole chain."""
         keyed = ("config_log", "tag_updates", "logs", "exceptions", "span_marks")
         sources = self.t.raw(keyed[0]).select("source_id")
         for name in keyed[1:]:

@@ -14,17 +14,17 @@ from relaykit.functions import dsn_parts as parse_dsn
 from relaykit.functions import dsn_valid
 from relaykit.operators import configs as cfg
 from relaykit.operators.ordered import asof_join
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def config_status(spark: SparkSession, base: str) -> DataFrame:
     """Every settings row validated: the destination used, its parts and a status."""
-    return Pipeline(spark, base).configs
+    return Chain(spark, base).configs
 
 
 def dsn_parts(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct destination text of the fleet, parsed, with the number of sources using it."""
-    raw = Pipeline(spark, base).t.raw("config_log")
+    raw = Chain(spark, base).t.raw("config_log")
     values = (raw.select("source_id", F.col("dsn").alias("value"))
               .unionByName(raw.select("source_id", F.col("env_dsn").alias("value")))
               .where(F.col("value").isNotNull())
@@ -38,12 +38,12 @@ def dsn_parts(spark: SparkSession, base: str) -> DataFrame:
 
 def config_history(spark: SparkSession, base: str) -> DataFrame:
     """The routing dimension: each valid configuration with the seq range it is in force."""
-    return cfg.config_history(Pipeline(spark, base).configs).drop("dsn_used")
+    return cfg.config_history(Chain(spark, base).configs).drop("dsn_used")
 
 
 def current_configs(spark: SparkSession, base: str) -> DataFrame:
     """The latest valid configuration of each source, with counts of accepted and rejected rows."""
-    c = Pipeline(spark, base).configs
+    c = Chain(spark, base).configs
     ok = F.col("status") == "ok"
     row = F.struct("seq", "upstream", "project_id", "public_key", "release", "server_name",
                    "traces_sample_rate", "sampler")
@@ -56,20 +56,20 @@ def current_configs(spark: SparkSession, base: str) -> DataFrame:
 
 def config_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Settings rows and sources per validation status, fleet-wide."""
-    return (Pipeline(spark, base).configs.groupBy("status")
+    return (Chain(spark, base).configs.groupBy("status")
             .agg(F.count("*").alias("rows"), F.count_distinct("source_id").alias("sources")))
 
 
 def release_adoption(spark: SparkSession, base: str) -> DataFrame:
     """Per release named by a valid configuration: sources, rows, first and last seq."""
-    return (cfg.ok_configs(Pipeline(spark, base).configs).groupBy("release")
+    return (cfg.ok_configs(Chain(spark, base).configs).groupBy("release")
             .agg(F.count_distinct("source_id").alias("sources"), F.count("*").alias("rows"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
 
 
 def reinitialisations(spark: SparkSession, base: str) -> DataFrame:
     """Settings rows that follow an earlier valid one, with that row's seq and a release change flag."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     c = p.configs
     prev = cfg.ok_configs(c).select("source_id", F.col("seq").alias("prev_seq"),
                                     F.col("release").alias("prev_release"))

@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from relaykit.functions import utf8_bytes
 from relaykit.operators.delivery import DEFAULT_CLIENT, build_outbox, reconcile_deliveries
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
-def _ledger(p: Pipeline, client: str = DEFAULT_CLIENT) -> DataFrame:
+def _ledger(p: Chain, client: str = DEFAULT_CLIENT) -> DataFrame:
     return reconcile_deliveries(build_outbox(p.feed, client), p.t.responses)
 
 
 def delivery_status(spark: SparkSession, base: str) -> DataFrame:
     """The ledger of delivered, failed and pending requests."""
-    return _ledger(Pipeline(spark, base))
+    return _ledger(Chain(spark, base))
 
 
-def _with_feed(p: Pipeline) -> DataFrame:
+def _with_feed(p: Chain) -> DataFrame:
     feed = p.feed.select("event_id", "revision", "source_id", "project_id", "sent_at", "body_bytes")
     return _ledger(p).join(feed, ["event_id", "revision"], "inner")
 
 
 def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily delivered, failed and pending requests and payload bytes per destination project."""
-    j = _with_feed(Pipeline(spark, base))
+    j = _with_feed(Chain(spark, base))
     st = F.col("status")
     return (j.groupBy("project_id", F.to_date("sent_at").alias("day"))
             .agg(F.count_if(st == "delivered").alias("delivered"),
@@ -40,7 +40,7 @@ def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
     """Responses that match no request the fleet produced."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     requests = build_outbox(p.feed).select("event_id", "revision")
     return (p.t.responses.join(requests, ["event_id", "revision"], "left_anti")
             .select("event_id", "revision", "status", "error"))
@@ -48,7 +48,7 @@ def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
 
 def undelivered_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The resend list: failed and pending requests with their target, reason and size."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     outbox = build_outbox(p.feed)
     ledger = reconcile_deliveries(outbox, p.t.responses).where(F.col("status") != "delivered")
     reason = (F.when(F.col("status") == "pending", F.lit("no_response"))
@@ -62,7 +62,7 @@ def undelivered_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 def throttled_sources(spark: SparkSession, base: str) -> DataFrame:
     """Per source and day, requests the server throttled (429) or rejected as too large (413)."""
-    j = _with_feed(Pipeline(spark, base))
+    j = _with_feed(Chain(spark, base))
     return (j.groupBy("source_id", F.to_date("sent_at").alias("day"))
             .agg(F.count_if(F.col("http_status") == 429).alias("throttled"),
                  F.count_if(F.col("http_status") == 413).alias("too_large"),

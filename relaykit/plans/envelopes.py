@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators.delivery import DEFAULT_CLIENT, build_outbox
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 ENVELOPE_OUT = ("source_id", "seq", "event_id", "revision", "kind", "sent_at", "upstream",
                 "project_id", "public_key", "body")
@@ -14,29 +14,29 @@ ENVELOPE_OUT = ("source_id", "seq", "event_id", "revision", "kind", "sent_at", "
 
 def event_envelopes(spark: SparkSession, base: str) -> DataFrame:
     """Every routed message and error event framed as an envelope."""
-    return Pipeline(spark, base).event_envelopes.select(*ENVELOPE_OUT)
+    return Chain(spark, base).event_envelopes.select(*ENVELOPE_OUT)
 
 
 def transaction_envelopes(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Every emitted transaction revision framed as an envelope with trace context and child spans."""
-    return Pipeline(spark, base, seed=seed).transaction_envelopes.select(*ENVELOPE_OUT)
+    return Chain(spark, base, seed=seed).transaction_envelopes.select(*ENVELOPE_OUT)
 
 
 def merged_feed(spark: SparkSession, base: str) -> DataFrame:
     """Event and transaction envelopes in one feed, numbered in capture order per source."""
-    return Pipeline(spark, base).feed.select("source_id", "position", "seq", "kind", "event_id",
+    return Chain(spark, base).feed.select("source_id", "position", "seq", "kind", "event_id",
                                              "revision", "project_id", "body_bytes")
 
 
 def outbox_requests(spark: SparkSession, base: str, client: str = DEFAULT_CLIENT) -> DataFrame:
     """The delivery requests: address, header parts and payload of every envelope to send."""
-    return build_outbox(Pipeline(spark, base).feed, client)
+    return build_outbox(Chain(spark, base).feed, client)
 
 
 def payload_size_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Envelope body sizes per kind: count, largest and approximate 50th, 90th, 99th percentiles."""
     q = F.percentile_approx("body_bytes", [0.5, 0.9, 0.99], 10000)
-    return (Pipeline(spark, base).feed.groupBy("kind")
+    return (Chain(spark, base).feed.groupBy("kind")
             .agg(F.count("*").alias("envelopes"), F.max("body_bytes").alias("max_bytes"),
                  q.alias("q"))
             .select("kind", "envelopes", "max_bytes", F.col("q")[0].cast("double").alias("p50"),
@@ -46,7 +46,7 @@ def payload_size_percentiles(spark: SparkSession, base: str) -> DataFrame:
 
 def project_volume(spark: SparkSession, base: str) -> DataFrame:
     """Daily envelopes, sources and bytes routed to each destination project, per kind."""
-    return (Pipeline(spark, base).feed
+    return (Chain(spark, base).feed
             .groupBy("project_id", F.to_date("sent_at").alias("day"), "kind")
             .agg(F.count("*").alias("envelopes"), F.count_distinct("source_id").alias("sources"),
                  F.sum("body_bytes").cast("long").alias("bytes")))

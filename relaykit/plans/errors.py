@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.operators.events import innermost_kept_frames
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def error_events(spark: SparkSession, base: str) -> DataFrame:
     """One error event per capture: the exception chain with scrubbed frames, outermost first."""
-    return Pipeline(spark, base).errors.select("source_id", "seq", "event_id", "timestamp", "level",
+    return Chain(spark, base).errors.select("source_id", "seq", "event_id", "timestamp", "level",
                                                "exceptions")
 
 
 def routed_errors(spark: SparkSession, base: str) -> DataFrame:
     """Error events gated by the valid configuration at capture, with the global tags then."""
-    return Pipeline(spark, base).routed_errors.select(
+    return Chain(spark, base).routed_errors.select(
         "source_id", "seq", "event_id", "upstream", "project_id", "release", "server_name", "tags")
 
 
 def error_counts_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Daily routed error events by the type and module of the first exception of the chain."""
-    e = Pipeline(spark, base).routed_errors
+    e = Chain(spark, base).routed_errors
     first = F.col("exceptions")[0]
     return (e.groupBy(F.to_date("timestamp").alias("day"), first["type"].alias("type"),
                       first["module"].alias("module"))
@@ -36,7 +36,7 @@ def top_error_types_per_source(spark: SparkSession, base: str, top: int = 5) ->
     A capture counts once per type it holds. The ranking window runs over the aggregated
     (source, type) rows, a handful per source.
     """
-    e = Pipeline(spark, base).routed_errors
+    e = Chain(spark, base).routed_errors
     per_type = (e.select("source_id", "seq",
                          F.explode(F.array_distinct(F.transform("exceptions", lambda x: x["type"])))
                          .alias("type"))
@@ -53,7 +53,7 @@ def top_crash_frames(spark: SparkSession, base: str, top: int = 100) -> DataFram
     Counting is a partial aggregate; the top rows are found with a bounded per-partition sort
     (take-ordered), so no task ever holds more than ``top`` rows per partition.
     """
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     exc_keys = t.exceptions.select("source_id", "seq", "exc_idx")
     frames = innermost_kept_frames(t.frames).join(exc_keys, ["source_id", "seq", "exc_idx"],
                                                   "left_semi")
@@ -70,7 +70,7 @@ def top_crash_frames(spark: SparkSession, base: str, top: int = 100) -> DataFram
 def issue_groups(spark: SparkSession, base: str) -> DataFrame:
     """Error events grouped into issues by the chain of types and the innermost kept frame of the
     first exception."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     first_exc = p.t.exceptions.where(F.col("exc_idx") == 0).select("source_id", "seq", "exc_idx")
     first_frame = (innermost_kept_frames(p.t.frames).where(F.col("exc_idx") == 0)
                    .join(first_exc, ["source_id", "seq", "exc_idx"], "left_semi")
@@ -85,7 +85,7 @@ def issue_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def error_rate_by_release(spark: SparkSession, base: str) -> DataFrame:
     """Routed error events per thousand routed messages, per release in force."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     rows = (p.routed_messages.select("release", F.lit(1).alias("m"), F.lit(0).alias("e"))
             .unionByName(p.routed_errors.select("release", F.lit(0).alias("m"), F.lit(1).alias("e"))))
     return (rows.groupBy("release")

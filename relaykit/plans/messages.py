@@ -9,30 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.functions import STANDARD_LEVELS, normalised_level
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def message_events(spark: SparkSession, base: str) -> DataFrame:
     """Every log call as a message event: stable id, capture time, platform, normalised level."""
-    return Pipeline(spark, base).messages
+    return Chain(spark, base).messages
 
 
 def routed_messages(spark: SparkSession, base: str) -> DataFrame:
     """Message events with the valid configuration in force when they were logged; the rest dropped."""
-    return Pipeline(spark, base).routed_messages.select(
+    return Chain(spark, base).routed_messages.select(
         "source_id", "seq", "event_id", "level", "config_seq", "upstream", "project_id",
         "public_key", "release", "server_name")
 
 
 def tagged_messages(spark: SparkSession, base: str) -> DataFrame:
     """Routed messages with the global tags in force merged with their own tags."""
-    return Pipeline(spark, base).tagged_messages.select("source_id", "seq", "event_id", "tags")
+    return Chain(spark, base).tagged_messages.select("source_id", "seq", "event_id", "tags")
 
 
 def message_attachments(spark: SparkSession, base: str) -> DataFrame:
     """Each log call with its attachments' JSON texts in order (empty list when none)."""
     from relaykit.operators.events import attach_payloads
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     records = p.t.logs.select("source_id", "seq")
     return (attach_payloads(records, p.t.attachments)
             .withColumn("count", F.size("attachments").cast("int")))
@@ -46,12 +46,12 @@ def level_environment_counts(tagged: DataFrame) -> DataFrame:
 
 def message_level_environment_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per level and environment tag, with the tags in force when each was logged."""
-    return level_environment_counts(Pipeline(spark, base).tagged_messages)
+    return level_environment_counts(Chain(spark, base).tagged_messages)
 
 
 def level_text_variants(spark: SparkSession, base: str) -> DataFrame:
     """Raw level spellings and the level they are sent with; ``standard`` marks known names."""
-    logs = Pipeline(spark, base).t.logs
+    logs = Chain(spark, base).t.logs
     level = normalised_level(F.col("log_level"), F.col("level_text"))
     return (logs.groupBy("log_level", "level_text", level.alias("level"))
             .agg(F.count("*").alias("messages"))
@@ -60,6 +60,6 @@ def level_text_variants(spark: SparkSession, base: str) -> DataFrame:
 
 def log_volume_per_minute(spark: SparkSession, base: str) -> DataFrame:
     """Tumbling one-minute counts of log calls per source and level, by capture time."""
-    ev = Pipeline(spark, base).messages
+    ev = Chain(spark, base).messages
     return (ev.groupBy("source_id", F.date_trunc("minute", "timestamp").alias("minute"), "level")
             .agg(F.count("*").alias("messages")))

@@ -12,7 +12,7 @@ from relaykit.functions import utf8_bytes
 from relaykit.functions.json_text import is_json
 from relaykit.operators import configs as cfg
 from relaykit.operators.ordered import asof_join
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 from relaykit.session import fresh_dir
 from relaykit.sources.schemas import TABLES
 from relaykit.sources.tables import read_raw
@@ -27,7 +27,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def audit_findings(spark: SparkSession, base: str) -> DataFrame:
     """Findings per source and rule over settings, tag updates and spans, with the first seq."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     c = p.configs
     prev_ok = cfg.ok_configs(c).select("source_id", F.col("seq").alias("__ok_seq"))
     reinit = asof_join(c.select("source_id", "seq"), prev_ok, ["source_id"], F.col("seq"),
@@ -55,14 +55,14 @@ def audit_findings(spark: SparkSession, base: str) -> DataFrame:
 
 def orphan_attachments(spark: SparkSession, base: str) -> DataFrame:
     """Attachments whose owning log call is missing."""
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     return (t.attachments.join(t.logs.select("source_id", "seq"), ["source_id", "seq"], "left_anti")
             .select("source_id", "seq", "idx", utf8_bytes(F.col("json")).alias("json_bytes")))
 
 
 def orphan_frames(spark: SparkSession, base: str) -> DataFrame:
     """Stack frames of exceptions that were never recorded, per capture and exception index."""
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     key = ["source_id", "seq", "exc_idx"]
     return (t.frames.join(t.exceptions.select(*key), key, "left_anti")
             .groupBy(*key).agg(F.count("*").alias("frames")))
@@ -99,7 +99,7 @@ def repeated_input_rows(spark: SparkSession, base: str) -> DataFrame:
     return _union(parts)
 
 
-def _timed_records(p: Pipeline) -> DataFrame:
+def _timed_records(p: Chain) -> DataFrame:
     t = p.t
     captures = t.exceptions.groupBy("source_id", "seq").agg(F.min("ts").alias("ts"))
     return _union([t.logs.select("source_id", "seq", "ts"), captures,
@@ -110,7 +110,7 @@ def clock_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Per source: records, how often the clock runs backwards in seq order, and the largest step
     back in seconds. The previous record comes from a bucketed as-of self join, so a source with
     a huge history is still spread over many tasks."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     rec = _timed_records(p)
     prev = rec.select("source_id", F.col("seq").alias("__pseq"), F.col("ts").alias("__pts"))
     paired = asof_join(rec, prev, ["source_id"], F.col("seq"), F.col("__pseq"), ["__pts"],
@@ -125,7 +125,7 @@ def clock_skew_report(spark: SparkSession, base: str) -> DataFrame:
 
 def dropped_before_init(spark: SparkSession, base: str) -> DataFrame:
     """Records lost because no valid configuration was in force at capture, per source and kind."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     msgs = cfg.route_records(p.t.logs.select("source_id", "seq"), p.configs, how="left",
                              bucket_rows=p.bucket_rows)
     errs = cfg.route_records(p.t.exceptions.select("source_id", "seq").distinct(), p.configs,
@@ -149,7 +149,7 @@ def dropped_before_init(spark: SparkSession, base: str) -> DataFrame:
 def source_activity(spark: SparkSession, base: str) -> DataFrame:
     """Fleet inventory: per source, logs, errors and spans sent, first and last seen, whether it
     was ever validly configured, and how many records were dropped for lack of one."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     t = p.t
     z = F.lit(0).cast("long")
     nts = F.lit(None).cast("timestamp")
@@ -179,7 +179,7 @@ def source_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_active_sources_approx(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: an estimate of the distinct sources active, and the exact records that day."""
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     rows = _union([
         t.raw("logs").select(F.lit("logs").alias("tbl"), "source_id", "seq", "ts"),
         t.raw("exceptions").select(F.lit("exceptions").alias("tbl"), "source_id", "seq", "ts"),
@@ -209,7 +209,7 @@ def split_attachments(attachments: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def attachment_quarantine(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Attachments that are not valid JSON or carry raw line breaks, written to a quarantine table."""
-    _, bad = split_attachments(Pipeline(spark, base).t.attachments)
+    _, bad = split_attachments(Chain(spark, base).t.attachments)
     path = path or fresh_dir(spark, "attachment-quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("source_id", "seq", "idx", "problem")
@@ -261,7 +261,7 @@ _REF_KEYS = {"span_marks": ("source_id", "seq"), "logs": ("source_id", "seq"),
 
 def passing_rows(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The rows of table ``name`` that break no domain rule, unchanged (one per record)."""
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     bad = (input_rule_violations(t).where(F.col("table") == name)
            .select(F.col("ref").alias("__ref")))
     rows = getattr(t, name)
@@ -273,7 +273,7 @@ def input_quarantine(spark: SparkSession, base: str, path: str | None = None) ->
     """Raw rows outside their declared domains, written to a quarantine table with their rule.
 
     ``passing_rows`` gives the rows of a table that pass, unchanged."""
-    bad = input_rule_violations(Pipeline(spark, base).t)
+    bad = input_rule_violations(Chain(spark, base).t)
     path = path or fresh_dir(spark, "input-quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

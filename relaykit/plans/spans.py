@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import spans as sp
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 SPAN_COLUMNS = ("source_id", "span_id", "task_id", "name", "force_new", "trace_mode", "op",
                 "description", "tags", "start_seq", "start_timestamp", "finish_seq", "timestamp",
@@ -23,18 +23,18 @@ def _seconds(end, start):
 
 def spans(spark: SparkSession, base: str) -> DataFrame:
     """Start and finish marks paired into spans; the first finish sets the end."""
-    return Pipeline(spark, base).spans.select(*SPAN_COLUMNS)
+    return Chain(spark, base).spans.select(*SPAN_COLUMNS)
 
 
 def span_parents(spark: SparkSession, base: str) -> DataFrame:
     """The span that enclosed each span when it started, its depth and whether it was handed over."""
-    return Pipeline(spark, base).depths.select(
+    return Chain(spark, base).depths.select(
         "source_id", "span_id", "task_id", "enclosing_span_id", "depth", "adopted")
 
 
 def task_handovers(spark: SparkSession, base: str) -> DataFrame:
     """Every hand-over of a span to another task, with the spans opened directly under it there."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     adopts = (p.t.span_marks.where(F.col("kind") == "adopt")
               .select("source_id", "seq", "span_id", F.col("task_id").alias("to_task")))
     started = p.spans.select("source_id", "span_id", F.col("task_id").alias("from_task"),
@@ -52,25 +52,25 @@ def task_handovers(spark: SparkSession, base: str) -> DataFrame:
 
 def span_roots(spark: SparkSession, base: str) -> DataFrame:
     """Transaction roots, and every span's root, trace id and reported parent."""
-    return Pipeline(spark, base).roots.select("source_id", "span_id", "is_root", "root_span_id",
+    return Chain(spark, base).roots.select("source_id", "span_id", "is_root", "root_span_id",
                                               "trace_id", "parent_span_id", "suppressed")
 
 
 def span_depths(spark: SparkSession, base: str) -> DataFrame:
     """Per transaction tree: its number of spans, its height and the tasks it spans."""
-    return (Pipeline(spark, base).roots.groupBy("source_id", "root_span_id")
+    return (Chain(spark, base).roots.groupBy("source_id", "root_span_id")
             .agg(F.count("*").alias("spans"), F.max("level").cast("int").alias("height"),
                  F.count_distinct("task_id").alias("tasks")))
 
 
 def span_paths(spark: SparkSession, base: str) -> DataFrame:
     """The ancestry of every span inside its transaction, root first, with the ops along it."""
-    return sp.span_paths(Pipeline(spark, base).roots)
+    return sp.span_paths(Chain(spark, base).roots)
 
 
 def nested_roots(spark: SparkSession, base: str) -> DataFrame:
     """Roots opened inside another span, which split a trace into separate transactions."""
-    r = Pipeline(spark, base).roots
+    r = Chain(spark, base).roots
     outer = r.select("source_id", F.col("span_id").alias("enclosing_span_id"),
                      F.col("root_span_id").alias("outer_root_span_id"))
     outer_trace = r.where(F.col("is_root")).select(
@@ -88,7 +88,7 @@ def nested_roots(spark: SparkSession, base: str) -> DataFrame:
 
 def out_of_order_finishes(spark: SparkSession, base: str) -> DataFrame:
     """First finishes of a span that was not the current span of its task at that moment."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     cur = sp.current_before_finishes(p.t.span_marks, p.parents, bucket_rows=p.bucket_rows)
     return (cur.where(~F.col("current_span_id").eqNullSafe(F.col("span_id")))
             .select("source_id", "task_id", "seq", "span_id", "current_span_id"))
@@ -96,7 +96,7 @@ def out_of_order_finishes(spark: SparkSession, base: str) -> DataFrame:
 
 def trace_summaries(spark: SparkSession, base: str) -> DataFrame:
     """One row per trace: transactions, sources and spans taking part, first start and last end."""
-    r = Pipeline(spark, base).roots
+    r = Chain(spark, base).roots
     roots = (r.where(F.col("is_root"))
              .groupBy("trace_id")
              .agg(F.count("*").alias("transactions"),
@@ -113,7 +113,7 @@ def trace_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_service_traces(spark: SparkSession, base: str) -> DataFrame:
     """Roots of traces that span more than one source, with each hop's remote parent."""
-    r = Pipeline(spark, base).roots
+    r = Chain(spark, base).roots
     roots = r.where(F.col("is_root"))
     multi = (roots.groupBy("trace_id").agg(F.count_distinct("source_id").alias("n"))
              .where(F.col("n") >= 2).select("trace_id"))
@@ -134,7 +134,7 @@ def cross_service_traces(spark: SparkSession, base: str) -> DataFrame:
 
 def span_op_durations(spark: SparkSession, base: str) -> DataFrame:
     """Time spent per span operation over finished spans: count, total, mean and longest."""
-    s = Pipeline(spark, base).spans.where(F.col("timestamp").isNotNull())
+    s = Chain(spark, base).spans.where(F.col("timestamp").isNotNull())
     d = _seconds(F.col("timestamp"), F.col("start_timestamp"))
     return (s.groupBy("op")
             .agg(F.count("*").alias("spans"), F.sum(d).alias("total_s"), F.max(d).alias("max_s"))
@@ -144,12 +144,12 @@ def span_op_durations(spark: SparkSession, base: str) -> DataFrame:
 
 def transaction_completions(spark: SparkSession, base: str) -> DataFrame:
     """Each moment a transaction's open-span count returns to zero, numbered as revisions."""
-    return Pipeline(spark, base).completions.select("source_id", "root_span_id", "revision", "seq")
+    return Chain(spark, base).completions.select("source_id", "root_span_id", "revision", "seq")
 
 
 def withheld_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Unfinished spans that keep their transaction from completing."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     r = p.roots
     last_done = p.completions.groupBy("source_id", "root_span_id").agg(F.max("seq").alias("__last"))
     root_fin = r.where(F.col("is_root")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import tags as tg
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 #: Leading or trailing white space, Unicode-aware, for folding tag keys.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -14,17 +14,17 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 def tag_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """The full global tag map of a source after each of its tag updates."""
-    return Pipeline(spark, base).snapshots
+    return Chain(spark, base).snapshots
 
 
 def latest_tags(spark: SparkSession, base: str) -> DataFrame:
     """The current value of every (source, key): the last one written."""
-    return tg.latest_tags(Pipeline(spark, base).t.tag_updates)
+    return tg.latest_tags(Chain(spark, base).t.tag_updates)
 
 
 def tag_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per tag key: sources setting it, updates, and an estimate of its distinct values."""
-    u = Pipeline(spark, base).t.tag_updates
+    u = Chain(spark, base).t.tag_updates
     return (u.groupBy("key")
             .agg(F.count_distinct("source_id").alias("sources"), F.count("*").alias("updates"),
                  F.approx_count_distinct("value", 0.01).cast("double").alias("approx_values")))
@@ -42,7 +42,7 @@ def tag_key_collisions(spark: SparkSession, base: str) -> DataFrame:
     of them (a record counts once). Keys are grouped after a partial aggregate per raw key, so
     the work is spread even when one key dominates.
     """
-    t = Pipeline(spark, base).t
+    t = Chain(spark, base).t
     update_uses = t.tag_updates.groupBy("key").agg(F.count("*").alias("n"))
     log_keys = (t.logs.where(F.col("tags").isNotNull())
                 .select("source_id", "seq", F.explode(F.map_keys("tags")).alias("key")))

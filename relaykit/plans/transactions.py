@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.operators import transactions as tx
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def _seconds(end, start):
@@ -15,16 +15,16 @@ def _seconds(end, start):
 
 def sampling_decisions(spark: SparkSession, base: str, seed: int = 42, samplers=None) -> DataFrame:
     """One repeatable keep-or-drop decision per transaction root, with its reason."""
-    return (Pipeline(spark, base, seed=seed, samplers=samplers).decisions
+    return (Chain(spark, base, seed=seed, samplers=samplers).decisions
             .select("source_id", "root_span_id", "start_seq", "reason", "kept"))
 
 
 def transactions(spark: SparkSession, base: str, seed: int = 42, samplers=None) -> DataFrame:
     """One nested row per completion of a kept root: the root and its finished descendants."""
-    return tx.transaction_rows(Pipeline(spark, base, seed=seed, samplers=samplers).transactions)
+    return tx.transaction_rows(Chain(spark, base, seed=seed, samplers=samplers).transactions)
 
 
-def _latest(p: Pipeline) -> DataFrame:
+def _latest(p: Chain) -> DataFrame:
     rows = tx.transaction_rows(p.transactions)
     return (tx.latest_revisions(rows)
             .select("source_id", "root_span_id", "event_id",
@@ -34,12 +34,12 @@ def _latest(p: Pipeline) -> DataFrame:
 
 def latest_transactions(spark: SparkSession, base: str) -> DataFrame:
     """The last revision of every emitted transaction."""
-    return _latest(Pipeline(spark, base))
+    return _latest(Chain(spark, base))
 
 
 def reopened_transactions(spark: SparkSession, base: str) -> DataFrame:
     """Transactions emitted more than once because a task reopened them after completion."""
-    t = Pipeline(spark, base).transactions
+    t = Chain(spark, base).transactions
     first_last = (t.groupBy("source_id", "root_span_id", "event_id")
                   .agg(F.count("*").cast("int").alias("revisions"),
                        F.min_by(F.struct("seq", F.size("spans").alias("n")), "revision").alias("f"),
@@ -52,7 +52,7 @@ def reopened_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 def split_trace_sampling(spark: SparkSession, base: str) -> DataFrame:
     """Traces whose transactions were sampled differently, leaving partial traces behind."""
-    p = Pipeline(spark, base)
+    p = Chain(spark, base)
     roots = p.roots.where(F.col("is_root")).select(
         "source_id", F.col("span_id").alias("root_span_id"), "trace_id")
     d = p.decisions.join(roots, ["source_id", "root_span_id"], "inner")
@@ -64,7 +64,7 @@ def split_trace_sampling(spark: SparkSession, base: str) -> DataFrame:
 
 def sampling_rate_check(spark: SparkSession, base: str) -> DataFrame:
     """Achieved keep ratio per source and configured rate, over rate-based decisions."""
-    d = Pipeline(spark, base).decisions.where(F.col("reason") == "rate")
+    d = Chain(spark, base).decisions.where(F.col("reason") == "rate")
     return (d.groupBy("source_id", "rate")
             .agg(F.count("*").alias("roots"), F.count_if(F.col("kept")).alias("kept"))
             .withColumn("achieved", F.col("kept").cast("double") / F.col("roots")))
@@ -72,7 +72,7 @@ def sampling_rate_check(spark: SparkSession, base: str) -> DataFrame:
 
 def transaction_duration_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Per transaction name: count and approximate 50th, 95th and 99th percentile durations."""
-    lt = _latest(Pipeline(spark, base))
+    lt = _latest(Chain(spark, base))
     d = _seconds(F.col("timestamp"), F.col("start_timestamp"))
     q = F.percentile_approx(d, [0.5, 0.95, 0.99], 10000)
     return (lt.groupBy("name").agg(F.count("*").alias("transactions"), q.alias("q"))
@@ -82,7 +82,7 @@ def transaction_duration_percentiles(spark: SparkSession, base: str) -> DataFram
 
 def slowest_transactions(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
     """The slowest emitted transactions fleet-wide, ranked, for latency triage."""
-    lt = _latest(Pipeline(spark, base)).withColumn(
+    lt = _latest(Chain(spark, base)).withColumn(
         "duration_s", _seconds(F.col("timestamp"), F.col("start_timestamp")))
     order = [F.col("duration_s").desc(), F.col("source_id").asc(), F.col("root_span_id").asc()]
     best = lt.orderBy(*order).limit(top)
@@ -95,7 +95,7 @@ def transaction_op_breakdown(spark: SparkSession, base: str) -> DataFrame:
     the child spans in the last revision of each transaction and their total and longest
     duration in seconds. The spans of one transaction are exploded from its row, so the work
     spreads with the transactions."""
-    rows = tx.latest_revisions(tx.transaction_rows(Pipeline(spark, base).transactions))
+    rows = tx.latest_revisions(tx.transaction_rows(Chain(spark, base).transactions))
     child = F.explode("spans").alias("c")
     d = _seconds(F.col("c.timestamp"), F.col("c.start_timestamp"))
     return (rows.select("name", child)

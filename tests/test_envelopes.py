@@ -7,12 +7,12 @@ import json
 from pyspark.sql import functions as F
 
 from relaykit.operators.ordered import asof_join, running_sum
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 from relaykit.sources.archive import decode_envelopes, read_archive_files, write_envelopes
 
 
 def test_event_bodies_are_valid_json_lines_with_right_lengths(spark, small):
-    env = Pipeline(spark, small).event_envelopes.collect()
+    env = Chain(spark, small).event_envelopes.collect()
     assert env
     for r in env:
         lines = r.body.split("\n")
@@ -29,7 +29,7 @@ def test_event_bodies_are_valid_json_lines_with_right_lengths(spark, small):
 
 
 def test_transaction_length_counts_one_more_byte(spark, small):
-    for r in Pipeline(spark, small).transaction_envelopes.collect():
+    for r in Chain(spark, small).transaction_envelopes.collect():
         _, h, b = r.body.split("\n")
         assert json.loads(h)["length"] == len(b.encode()) + 1
         body = json.loads(b)
@@ -38,7 +38,7 @@ def test_transaction_length_counts_one_more_byte(spark, small):
 
 
 def test_archive_round_trip(spark, small, tmp_path):
-    feed = Pipeline(spark, small).feed
+    feed = Chain(spark, small).feed
     write_envelopes(feed, str(tmp_path / "archive"), max_per_file=50)
     items = decode_envelopes(read_archive_files(spark, str(tmp_path / "archive")))
     assert items.where(F.col("error").isNotNull()).count() == 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from relaykit.functions.json_text import json_kind
 from relaykit.plans import archive, quality
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def test_json_kind_is_strict(spark):
@@ -51,5 +51,5 @@ def test_passing_rows_complement_the_quarantine(spark, odd):
     bad = quality.input_quarantine(spark, odd)
     for name in ("span_marks", "frames", "responses", "logs"):
         passing = quality.passing_rows(spark, odd, name).count()
-        total = getattr(Pipeline(spark, odd).t, name).count()
+        total = getattr(Chain(spark, odd).t, name).count()
         assert passing + bad.where(F.col("table") == name).count() == total

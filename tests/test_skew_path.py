@@ -1,6 +1,6 @@
 """The bucketed (skew-safe) path of the ordered operators gives the same results end to end.
 
-At sample scale no source is big enough to need buckets, so the pipeline normally takes the
+At sample scale no source is big enough to need buckets, so the job chain normally takes the
 one-window path. Here a tiny bucket size forces every source with more than a few dozen rows,
 the hot source above all, through the bucketed as-of joins and running sums.
 """
@@ -8,7 +8,7 @@ the hot source above all, through the bucketed as-of joins and running sums.
 from __future__ import annotations
 
 from relaykit.operators import transactions as tx
-from relaykit.plans.pipeline import Pipeline
+from relaykit.plans.chain import Chain
 
 
 def _rows(df, cols):
@@ -19,9 +19,9 @@ def _map_items(rows):
     return [(s, q, sorted(t.items()) if t else None) for s, q, t in rows]
 
 
-def test_bucketed_pipeline_matches_plain(spark, small):
-    plain = Pipeline(spark, small)
-    bucketed = Pipeline(spark, small, bucket_rows=40)
+def test_bucketed_chain_matches_plain(spark, small):
+    plain = Chain(spark, small)
+    bucketed = Chain(spark, small, bucket_rows=40)
     assert plain.bucket_rows is None
     assert bucketed.bucket_rows == 40
     cols = ["source_id", "seq", "event_id", "config_seq", "release"]
