@@ -98,7 +98,13 @@ class Chain:
     @cached_property
     def parents(self) -> DataFrame:
         # Built from two materialised tables (spans, resolved links) by joins; not stored itself.
-        return sp.infer_parents(self.t.span_marks, self.spans, bucket_rows=self.bucket_rows)
+        return sp.infer_parents(self.adopt_marks, self.spans, bucket_rows=self.bucket_rows)
+
+    @cached_property
+    def adopt_marks(self) -> DataFrame:
+        """Hand-over marks only: the one kind of mark parent inference reads raw (starts and
+        finishes come from the paired spans), filtered at the scan."""
+        return self.t.where("span_marks", F.col("kind") == "adopt")
 
     @cached_property
     def roots(self) -> DataFrame:

@@ -71,7 +71,7 @@ def issue_groups(spark: SparkSession, base: str) -> DataFrame:
     """Error events grouped into issues by the chain of types and the innermost kept frame of the
     first exception."""
     p = Chain(spark, base)
-    first_exc = p.t.exceptions.where(F.col("exc_idx") == 0).select("source_id", "seq", "exc_idx")
+    first_exc = p.t.where("exceptions", F.col("exc_idx") == 0).select("source_id", "seq", "exc_idx")
     first_frame = (innermost_kept_frames(p.t.frames).where(F.col("exc_idx") == 0)
                    .join(first_exc, ["source_id", "seq", "exc_idx"], "left_semi")
                    .select("source_id", "seq", "function", "filename"))

@@ -40,7 +40,7 @@ def audit_findings(spark: SparkSession, base: str) -> DataFrame:
         reinit.select("source_id", F.lit("reinitialised").alias("rule"), "seq"),
         c.where(F.col("status").isin(*BAD_STATUSES)).select("source_id", F.col("status").alias("rule"),
                                                             "seq"),
-        p.t.tag_updates.where(F.col("key") == "release")
+        p.t.where("tag_updates", F.col("key") == "release")
         .select("source_id", F.lit("release_tag").alias("rule"), "seq"),
         r.where(F.col("finish_seq").isNull())
         .select("source_id", F.lit("unfinished_span").alias("rule"), F.col("start_seq").alias("seq")),

@@ -35,7 +35,7 @@ def span_parents(spark: SparkSession, base: str) -> DataFrame:
 def task_handovers(spark: SparkSession, base: str) -> DataFrame:
     """Every hand-over of a span to another task, with the spans opened directly under it there."""
     p = Chain(spark, base)
-    adopts = (p.t.span_marks.where(F.col("kind") == "adopt")
+    adopts = (p.t.where("span_marks", F.col("kind") == "adopt")
               .select("source_id", "seq", "span_id", F.col("task_id").alias("to_task")))
     started = p.spans.select("source_id", "span_id", F.col("task_id").alias("from_task"),
                              F.col("finish_seq").alias("__fin"))
@@ -89,7 +89,7 @@ def nested_roots(spark: SparkSession, base: str) -> DataFrame:
 def out_of_order_finishes(spark: SparkSession, base: str) -> DataFrame:
     """First finishes of a span that was not the current span of its task at that moment."""
     p = Chain(spark, base)
-    cur = sp.current_before_finishes(p.t.span_marks, p.parents, bucket_rows=p.bucket_rows)
+    cur = sp.current_before_finishes(p.adopt_marks, p.parents, bucket_rows=p.bucket_rows)
     return (cur.where(~F.col("current_span_id").eqNullSafe(F.col("span_id")))
             .select("source_id", "task_id", "seq", "span_id", "current_span_id"))
 

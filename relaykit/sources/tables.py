@@ -50,3 +50,10 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.base, name)
+
+    def where(self, name: str, condition) -> DataFrame:
+        """Records of ``name`` that satisfy ``condition``, filtered before copies are collapsed.
+
+        Copies of a record are equal in every column, so filtering first gives the same rows,
+        and the filter reaches the Parquet scan instead of waiting behind the de-duplication."""
+        return dedupe(self.raw(name).where(condition), name)
