@@ -169,8 +169,10 @@ def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "
                         timeout_ms: int = 3_600_000, seed: int = 42) -> DataFrame:
     """The stateful stream of transaction emissions.
 
-    ``marks`` is a streaming DataFrame of span marks with ``root_span_id``; ``history`` the batch
-    routing dimension (``configs.config_history``) to look up the configuration at each mark.
+    ``marks`` is a streaming DataFrame of span marks with ``root_span_id`` (and optionally
+    ``top_start_seq``, the start seq of the outermost span around the mark's span); ``history``
+    the batch routing dimension (``configs.config_history``) to look up the configuration at
+    each mark.
     """
     cfg = history.select("source_id", "valid_from", "valid_to",
                          F.col("traces_sample_rate").alias("rate"), "sampler")
@@ -180,6 +182,16 @@ def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "
     joined = (wm.join(cfg, cond, "left")
               .select(wm["*"], cfg["valid_from"].isNotNull().alias("configured"),
                       cfg["rate"], cfg["sampler"]))
+    if "top_start_seq" in marks.columns:
+        # A root inside a transaction that started before any valid configuration is dropped
+        # with it: the outermost span's start must have a configuration too.
+        top = history.select(F.col("source_id").alias("__src"), F.col("valid_from").alias("__from"),
+                             F.col("valid_to").alias("__to"))
+        tcond = ((joined["source_id"] == top["__src"]) & (top["__from"] < joined["top_start_seq"])
+                 & (top["__to"].isNull() | (joined["top_start_seq"] < top["__to"])))
+        joined = (joined.join(top, tcond, "left")
+                  .withColumn("configured", F.col("configured") & F.col("__from").isNotNull())
+                  .drop("__src", "__from", "__to"))
     cols = ["source_id", "root_span_id", "seq", "ts", "kind", "span_id", "name", "trace_mode",
             "trace_id", "parent_span_id", "op", "description", "tags", "configured", "rate",
             "sampler"]
@@ -221,7 +233,8 @@ def start_transaction_stream(spark, marks_dir: str, history: DataFrame, out: str
     ensure_utc(spark)
     from pyspark.sql import types as T
 
-    schema = T.StructType(SPAN_MARKS.fields + [T.StructField("root_span_id", T.StringType())])
+    schema = T.StructType(SPAN_MARKS.fields + [T.StructField("root_span_id", T.StringType()),
+                                               T.StructField("top_start_seq", T.LongType())])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
