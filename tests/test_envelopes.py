@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from relaykit.operators.ordered import asof_join, running_sum
 from relaykit.plans.chain import Chain
-from relaykit.sources.archive import decode_envelopes, read_archive_files, write_envelopes
+from relaykit.sources.archive import (FAKE_PROJECT_DIR, decode_envelopes, read_archive_files,
+                                      read_envelopes, write_envelopes)
 
 
 def test_event_bodies_are_valid_json_lines_with_right_lengths(spark, small):
@@ -82,3 +83,19 @@ def test_running_sum_bucketed(spark):
     df = spark.range(0, 1000).select(F.lit("a").alias("k"), (F.col("id") * 7).alias("o"))
     out = running_sum(df, ["k"], "o", F.lit(1), "n", bucket_rows=50)
     assert {r.o: r.n for r in out.collect()} == {i * 7: i + 1 for i in range(1000)}
+
+
+def test_fake_destination_gets_its_own_folder(spark, tmp_path):
+    # Made-up envelopes: one for the fake destination (empty project), one for project 7.
+    head = '{"event_id":"e%d","sent_at":"2026-02-02T00:00:00Z","dsn":"%s"}'
+    item = '{"type":"event","content_type":"application/json","length":2}\n{}'
+    rows = [("", "e1", 1, head % (1, "fake") + "\n" + item),
+            ("7", "e2", 1, head % (2, "https://k@h.io/7") + "\n" + item)]
+    feed = spark.createDataFrame(rows, "project_id string, event_id string, revision int, "
+                                       "body string")
+    out = str(tmp_path / "archive")
+    write_envelopes(feed, out)
+    items = read_envelopes(spark, out).collect()
+    assert {(r.event_id, r.error) for r in items} == {("e1", None), ("e2", None)}
+    folders = {r.file.split("/")[-2] for r in items}
+    assert folders == {f"project_id={FAKE_PROJECT_DIR}", "project_id=7"}
