@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import quality
+from relaykit.llm import licenses, quality
 from relaykit.session import materialise
 
 
@@ -21,3 +21,11 @@ def quality_rules(spark: SparkSession, base: str) -> DataFrame:
     return quality.apply_rules(measured, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_rules")
+
+
+def license_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licenses.scan(_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word",
+        F.concat_ws(",", "base_labels").alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"), "score")
