@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import licenses, quality
+from relaykit.llm import decontamination, licenses, quality
 from relaykit.session import materialise
 
 
@@ -29,3 +29,10 @@ def license_scan(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.concat_ws(",", "base_labels").alias("base_labels"),
         F.concat_ws(",", "labels").alias("labels"), "score")
+
+
+def benchmark_decontamination(spark: SparkSession, base: str) -> DataFrame:
+    """How much of every document occurs in the benchmark, and in which items."""
+    found = decontamination.decontaminate(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")

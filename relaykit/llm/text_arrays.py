@@ -72,6 +72,11 @@ def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return (prefix[ends] - prefix[starts]) * powers(BASE_INVERSE, len(prefix))[starts]
 
 
+def run_hashes(hashes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` entries that begin at ``at``."""
+    return mix(range_hashes(prefix_hashes(hashes), at, at + length))
+
+
 def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows whose texts have ``most`` bytes at most (or one row)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -138,4 +143,4 @@ class Words:
         if count <= 0:
             return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
         at = np.flatnonzero(self.rows[:count] == self.rows[length - 1:])
-        return at, mix(range_hashes(prefix_hashes(hashes), at, at + length))
+        return at, run_hashes(hashes, at, length)
