@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import decontamination, licenses, quality
-from relaykit.session import materialise
+from relaykit.llm import decontamination, licenses, packing, quality, secret_scan, token_files
+from relaykit.session import fresh_dir, materialise
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -36,3 +36,29 @@ def benchmark_decontamination(spark: SparkSession, base: str) -> DataFrame:
     found = decontamination.decontaminate(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_files_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the token ids of all documents to Arrow files and lists the documents read from them."""
+    docs, folder = _table(spark, base, "documents"), fresh_dir(spark, "sequences")
+    return token_files.read_documents(token_files.write_sequences(docs, folder), folder,
+                                      docs.schema["doc_id"].dataType.simpleString())
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(_table(spark, base, "documents"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms and the places of all spans."""
+    def listed(spans: Column) -> Column:
+        name = lambda s: F.element_at(F.array(*map(F.lit, secret_scan.KINDS)), s["kind"] + 1)
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])))
+
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return secret_scan.scan(_table(spark, base, "documents")).select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
