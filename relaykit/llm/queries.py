@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import decontamination, licenses, packing, quality, secret_scan, token_files
+from relaykit.llm import decontamination, language, licenses, packing, quality, secret_scan, simhash, token_files, toxicity
 from relaykit.session import fresh_dir, materialise
 
 
@@ -62,3 +62,29 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return simhash.near_duplicates(_table(spark, base, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _fold(parts: int) -> Column:
+    """Splits documents by their id into folds, so that some can be held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def language_identification(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones outside the held-out fold."""
+    docs, held_out = _table(spark, base, "documents"), F.coalesce(_fold(4) == 2, F.lit(False))
+    return language.identify(docs, language.sample_languages(docs.where(~held_out)), held_out.alias("held_out"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The toxicity of every document, learnt from labels outside the held-out fold."""
+    docs, labels, held_out = _table(spark, base, "documents"), _table(spark, base, "labels"), F.coalesce(
+        _fold(5) == 0, F.lit(False))
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, model, held_out.alias("held_out")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
