@@ -110,7 +110,7 @@ def close_pairs(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
                    "id", "fingerprint"))
 
     def links(rows: pa.Table) -> pa.RecordBatch:
-        first = close_rows(rows["meeting"].to_numpy(), rows["fingerprint"].to_numpy(), radius)
+        first = close_rows(rows["meeting"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64), radius)
         moved = np.flatnonzero(first != np.arange(len(first)))
         ids = rows["id"].combine_chunks()
         return pa.RecordBatch.from_arrays([ids.take(pa.array(moved)), ids.take(pa.array(first[moved]))],
