@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from relaykit.llm.grouped import whole_groups
 from relaykit.llm.text_arrays import Texts, blocks
 from relaykit.session import materialise
 
@@ -117,19 +118,7 @@ def close_pairs(nodes: DataFrame, radius: int = RADIUS) -> DataFrame:
                                           names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            meetings = table["meeting"].to_numpy()
-            last = int(np.argmax(meetings == meetings[-1]))
-            if last:
-                yield links(table.slice(0, last))
-            rest = table.slice(last)
-        if rest is not None:
-            yield links(rest)
+        yield from map(links, whole_groups(batches, "meeting"))
 
     kind = nodes.schema["id"].dataType.simpleString()
     return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, f"a {kind}, b {kind}")
