@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import decontamination, language, licenses, packing, quality, secret_scan, simhash, token_files, toxicity
+from relaykit.llm import decontamination, language, licenses, packing, quality, secret_scan, simhash, substrings, token_files, toxicity
 from relaykit.session import fresh_dir, materialise
 
 
@@ -88,3 +88,11 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score(docs, model, held_out.alias("held_out")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_substrings(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur elsewhere too."""
+    size = lambda s: s[1] - s[0]
+    return substrings.deduplicate(_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + size(s)).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

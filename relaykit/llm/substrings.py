@@ -4,7 +4,7 @@ A passage is repeated if its ``LENGTH`` bytes also start somewhere else. Sorting
 whole corpus to find out is too much for a cluster, but equal passages have equal parts: the
 smallest hash of the ``GRAM``-byte strings in a passage is its key. Neighbouring passages mostly
 share a key and form one stretch of text. Stretches that occur twice are repeated throughout, and
-those whose key is unique hold nothing repeated. What is left are stretches that share a key but
+those whose key occurs nowhere else hold nothing repeated. What is left are stretches that share a key but
 not all of their text. Their suffixes are sorted within the key by a mergesort that compares two
 suffixes in logarithmic time: prefix hashes and a binary search find how far they agree, and the
 next byte decides. Neighbours that agree over a whole passage are checked byte by byte.
@@ -32,11 +32,11 @@ MOST = 1000
 
 
 def _stretches(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Per stretch of passages with one key: its row, first byte, number of passages, key and the
-    hash of its text."""
+    """Per stretch of passages with one key: its row, first byte, number of passages, key, the hash of
+    its text, and whether the key's string occurs in it more than once."""
     data, bounds, width = texts.data, texts.bounds, length - gram + 1
     if len(data) < length:
-        return tuple(np.zeros(0, dtype=np.uint64) for _ in range(5))
+        return tuple(np.zeros(0, dtype=np.uint64) for _ in range(6))
     prefix = prefix_hashes(data.astype(np.uint64) + np.uint64(1))
     at = np.arange(len(data) - gram + 1)
     grams = mix(range_hashes(prefix, at, at + gram))
@@ -46,7 +46,7 @@ def _stretches(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     late = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(data) - length + 1
     keys = np.minimum(late[:count], early[width - 1:width - 1 + count])
-    rows = np.searchsorted(bounds, np.arange(count), side="right") - 1
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
     inside = np.arange(count) + length <= bounds[rows + 1]
     new = np.ones(count, dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]) | (inside[1:] != inside[:-1])
@@ -54,7 +54,11 @@ def _stretches(texts: Texts, length: int, gram: int) -> tuple[np.ndarray, ...]:
     sizes = np.diff(np.append(begin, count))
     begin, sizes = begin[inside[begin]], sizes[inside[begin]]
     texts_of = mix(range_hashes(prefix, begin, begin + sizes - 1 + length))
-    return rows[begin], begin - bounds[rows[begin]], sizes, keys[begin], texts_of
+    step = np.arange(width)
+    first = begin + np.argmax(grams[begin[:, None] + step] == keys[begin, None], axis=1)
+    last = begin + sizes - 1
+    last = last + width - 1 - np.argmax(grams[last[:, None] + step[::-1]] == keys[begin, None], axis=1)
+    return rows[begin], begin - bounds[rows[begin]], sizes, keys[begin], texts_of, first != last
 
 
 class Suffixes:
@@ -172,32 +176,35 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                rows, begin, sizes, keys, texts = _stretches(Texts(block.column("text")), length, gram)
+                rows, begin, sizes, keys, texts, inner = _stretches(Texts(block.column("text")), length, gram)
                 rows = pa.array(rows.astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id").take(rows), block.column("row").take(rows),
                      pa.array(begin.astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                     pa.array(keys.view(np.int64)), pa.array(texts.view(np.int64))],
-                    names=["doc_id", "row", "begin", "passages", "key", "text_hash"])
+                     pa.array(keys.view(np.int64)), pa.array(texts.view(np.int64)), pa.array(inner.astype(bool))],
+                    names=["doc_id", "row", "begin", "passages", "key", "text_hash", "inner"])
 
     stretches = materialise(_keyed(docs).mapInArrow(
-        cut, f"doc_id {kind}, row long, begin int, passages int, key long, text_hash long"), "stretches")
+        cut, f"doc_id {kind}, row long, begin int, passages int, key long, text_hash long, inner boolean"), "stretches")
     same = ["key", "text_hash", "passages"]
-    distinct = materialise(
-        stretches.groupBy(*same).agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "row", "begin")).alias("at"))
-        .join(stretches.groupBy("key").count().where("count > 1").select("key"), "key"), "distinct-stretches")
-    whole = stretches.join(distinct.where("times > 1").select(*same), same).select(
+    common = materialise(stretches.join(
+        stretches.groupBy("key").agg(F.count("*").alias("n"), F.max("inner").alias("within"))
+        .where("n > 1 or within").select("key"), "key"), "common-stretches")
+    distinct = common.groupBy(*same).agg(F.count("*").alias("times"), F.max("inner").alias("inner"),
+                                         F.min(F.struct("doc_id", "row", "begin")).alias("at"))
+    whole = common.join(distinct.where("times > 1").select(*same), same).select(
         "doc_id", "row", "begin", (F.col("begin") + F.col("passages") - 1 + length).alias("end"))
 
-    shared = distinct.groupBy("key").agg(F.count("*").alias("different")).where("different > 1")
+    shared = distinct.groupBy("key").agg(
+        F.count("*").alias("different"), F.max("inner").alias("within")).where("different > 1 or within")
     mixed = distinct.join(shared, "key").select(
         *same, "times", "at.*", F.ceil(F.col("different") / MOST).alias("parts"))
     wanted = mixed.groupBy("doc_id", "row").agg(F.collect_list(F.struct(*same, "times", "begin", "parts")).alias("s"))
-    keyed = _keyed(docs).dropDuplicates(["doc_id", "row"]) if False else _keyed(docs)
-    texts = (keyed.join(wanted, _same_row(keyed, wanted), "inner")
-             .select(wanted["doc_id"], wanted["row"], F.encode("text", "UTF-8").alias("bytes"), F.explode("s").alias("s"))
-             .select("doc_id", "row", "s.*", F.expr(
-                 f"substring(bytes, s.begin + 1, s.passages - 1 + {length})").alias("bytes"))
+    keyed = _keyed(docs).withColumn("bytes", F.encode("text", "UTF-8"))
+    texts = (keyed.join(wanted, _same_row(keyed, wanted))
+             .select(wanted["doc_id"], wanted["row"], F.explode(F.transform("s", lambda s: F.struct(
+                 s.alias("of"), F.substring("bytes", s["begin"] + 1, s["passages"] - 1 + length).alias("bytes")))).alias("s"))
+             .select("doc_id", "row", "s.of.*", "s.bytes")
              .withColumn("sorted_with", F.xxhash64("key", F.pmod(F.xxhash64("text_hash"), "parts"))))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
