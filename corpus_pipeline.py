@@ -1,15 +1,63 @@
-"""Turns a table of raw documents into packed training sequences, one stage after the other."""
+"""Turns a table of raw documents into packed training sequences.
+
+Each stage takes ``(spark, docs, base)``, where ``base`` is the folder of the tables that it learns
+from or compares with, and works on all that the stage before it kept. All stages but the last
+return the columns of the documents. ``run`` writes what each stage returns to the shared folder and
+reads it back for the next one, so a lost executor never costs more than one stage.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from relaykit.llm import decontamination, packing, secret_scan, simhash, toxicity
+from relaykit.session import materialise
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drops documents that the toxicity model rejects."""
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    return toxicity.remove_toxic(docs, toxicity.train(docs, labels))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Keeps the document with the smallest id of each group of near duplicates."""
+    groups = simhash.near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = docs.join(groups.select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drops documents that share a passage with the benchmark."""
+    found = decontamination.contaminated_spans(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Replaces the secrets in each text by a mark, and updates the length of the text."""
+    return secret_scan.redact(docs).withColumn(
+        "n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars")))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Places the tokens of every document in training sequences."""
+    return packing.pack(packing.token_pieces(docs)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
 
-STAGES: list = []
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_contaminated),
+    ("secrets", redact_secrets),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """Applies the stages to the documents in ``base``."""
+    """Applies all stages to the documents in ``base``."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, base)
+    for name, stage in STAGES:
+        docs = materialise(stage(spark, docs, base), name.replace(" ", "-"))
     return docs
