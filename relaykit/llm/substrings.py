@@ -130,32 +130,54 @@ class Suffixes:
 
 
 def repeated_passages(stretches: list[bytes], keys: np.ndarray, length: int, gram: int):
-    """Sorts the passages of all stretches within their keys. Returns for every passage its stretch,
-    its place there, whether it is repeated, whether it is the first of its equals, and its hash."""
+    """Finds the repeated passages of all stretches within their keys. Returns for every passage its
+    stretch, its place there, whether it is repeated, whether it is the first of its equals, and
+    its hash.
+
+    Equal passages hold their key's string at the same distance from their start. So only the
+    suffixes that begin with the key's string are sorted by comparison. The order of the suffixes
+    one byte further left follows from theirs by a stable sort on that byte, and so on.
+    """
     sizes = np.array([len(s) for s in stretches])
     begin = np.cumsum(sizes) - sizes
-    suffixes = Suffixes(np.frombuffer(b"".join(stretches), dtype=np.uint8), length)
+    suffixes = Suffixes(np.frombuffer(b"".join([*stretches, bytes(length)]), dtype=np.uint8), length)
+    data, prefix = suffixes.data, suffixes.prefix
+    _, group = np.unique(keys, return_inverse=True)
+    at = np.arange(sizes.sum() - gram + 1)
+    holder = np.searchsorted(begin, at, side="right") - 1
+    anchors = np.flatnonzero(mix(range_hashes(prefix, at, at + gram)) == keys[holder])
+    holder = holder[anchors]
+    # Passages left of an anchor belong to it as far as the anchor or the stretch before.
+    reach = anchors - np.maximum(np.append(-1, anchors[:-1]) + 1, begin[holder])
+    last = begin[holder] + sizes[holder] - length
+
+    by_group = np.argsort(group[holder], kind="stable")
+    order = by_group[suffixes.sort(anchors[by_group], group[holder[by_group]])]
+    pairs = []
+    for distance in range(length - gram + 1):
+        if distance:
+            order = order[reach[order] >= distance]
+            left = group[holder[order]] * 256 + data[anchors[order] - distance]
+            order = order[np.argsort(left, kind="stable")]
+        start = anchors[order] - distance
+        full = start <= last[order]
+        start, of = start[full], group[holder[order[full]]]
+        a, b = start[:-1], start[1:]
+        near = of[1:] == of[:-1]
+        a, b = a[near], b[near]
+        same = range_hashes(prefix, a, a + length) == range_hashes(prefix, b, b + length)
+        pairs.append(np.stack([a[same], b[same]]))
+    a, b = np.concatenate(pairs, axis=1)
+    good = suffixes.verified(a, b)
+    repeated, first = np.zeros(len(data), dtype=bool), np.ones(len(data), dtype=bool)
+    repeated[a[good]] = repeated[b[good]] = True
+    first[b[good]] = False
+
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(sizes)), counts)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = begin[owner] + place
-    # Equal passages hold their key's string at the same distance from their start.
-    at = np.arange(len(suffixes.data) - gram + 1)
-    holder = np.searchsorted(begin, at, side="right") - 1
-    anchors = np.flatnonzero(mix(range_hashes(suffixes.prefix, at, at + gram)) == keys[holder])
-    distance = anchors[np.searchsorted(anchors, starts)] - starts
-    _, group = np.unique(keys, return_inverse=True)
-    groups = group[owner] * length + distance
-    by_group = np.argsort(groups, kind="stable")
-    order = by_group[suffixes.sort(starts[by_group], groups[by_group])]
-    a, b = order[:-1], order[1:]
-    near = np.flatnonzero(groups[a] == groups[b])
-    near = near[suffixes.agree(starts[a[near]], starts[b[near]]) == length]
-    near = near[suffixes.verified(starts[a[near]], starts[b[near]])]
-    repeated, first = np.zeros(len(starts), dtype=bool), np.ones(len(starts), dtype=bool)
-    repeated[a[near]] = repeated[b[near]] = True
-    first[b[near]] = False
-    return owner, place, repeated, first, mix(range_hashes(suffixes.prefix, starts, starts + length))
+    return owner, place, repeated[starts], first[starts], mix(range_hashes(prefix, starts, starts + length))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
