@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int = 10_000) -> Iterator[pa.Table]:
     """Regroups the batches of a partition sorted by the number in ``column`` so that no group is
-    cut. A table holds little more than a batch and the longest group."""
+    cut. A table holds about ``rows`` rows, or one longer group."""
     rest = None
     for batch in batches:
         if not batch.num_rows:
@@ -19,8 +19,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         table = table if rest is None else pa.concat_tables([rest, table])
         numbers = table[column].to_numpy()
         last = int(np.argmax(numbers == numbers[-1]))
-        if last:
-            yield table.slice(0, last)
+        borders = np.append(np.flatnonzero(numbers[1:last] != numbers[:max(last - 1, 0)]) + 1, last)
+        begin = 0
+        while begin < last:
+            end = int(borders[min(np.searchsorted(borders, begin + rows), len(borders) - 1)])
+            yield table.slice(begin, end - begin)
+            begin = end
         rest = table.slice(last)
     if rest is not None:
         yield rest

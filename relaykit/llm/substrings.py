@@ -230,7 +230,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
              .withColumn("sorted_with", F.xxhash64("key", F.pmod(F.xxhash64("text_hash"), "parts"))))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "sorted_with"):
+        for table in whole_groups(batches, "sorted_with", rows=MOST):
             keys = table["key"].to_numpy().view(np.uint64)
             owner, place, repeated, first, hashes = repeated_passages(
                 table["bytes"].to_pylist(), keys, length, gram)

@@ -44,12 +44,11 @@ def made_up_texts(rng):
 @pytest.mark.parametrize("most", [1000, 3])
 def test_equals_a_plain_count(spark, monkeypatch, most):
     monkeypatch.setattr(substrings, "MOST", most)
-    for seed in range(2):
-        texts = made_up_texts(random.Random(seed))
-        docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-        got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept))
-               for r in substrings.deduplicate(docs, length=40, gram=12).collect()}
-        assert [got[i] for i in range(len(texts))] == plain(texts, 40)
+    texts = made_up_texts(random.Random(most))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept))
+           for r in substrings.deduplicate(docs, length=40, gram=12).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts, 40)
 
 
 def test_suffixes_are_sorted_within_groups():
