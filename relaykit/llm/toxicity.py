@@ -21,9 +21,11 @@ from relaykit.llm.text_arrays import ALPHANUMERIC, Texts, blocks
 
 #: Documents the model is fitted on at most, picked by a hash of their id.
 POSITIVE, UNLABELLED = 2500, 6000
-#: Share of the positive examples that must hold a word for the model to use it.
-LEAST_SHARE = 0.01
-ROUNDS, RATE, DECAY = 150, 0.15, 2e-4
+#: Share and number of the positive examples that must hold a word for the model to use it.
+LEAST_SHARE, LEAST_TIMES = 0.01, 7
+#: Words used have at most this part of that share among harmless texts.
+MOST_COMMON = 0.25
+ROUNDS, RATE, DECAY = 200, 0.15, 5e-5
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,12 @@ def fit(toxic: np.ndarray, rows: np.ndarray, hashes: np.ndarray, prior: float) -
     if not positive or not other:
         return Model(np.zeros(0, np.uint64), np.zeros(0), base)
     words, counts = np.unique(hashes[toxic[rows]], return_counts=True)
-    words = words[counts >= max(2, LEAST_SHARE * positive)]
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    unlabelled = ~toxic[rows] & (words[at] == hashes) if len(words) else np.zeros(0, dtype=bool)
+    share = counts / positive
+    # The share of harmless texts with a word: that of unlabelled texts without the toxic ones' part.
+    harmless = np.bincount(at[unlabelled], minlength=len(words)) / other - prior * share
+    words = words[(counts >= max(LEAST_TIMES, LEAST_SHARE * positive)) & (harmless < MOST_COMMON * (1 - prior) * share)]
     if not len(words):
         return Model(words, np.zeros(0), base)
     at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
@@ -90,8 +97,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     examples = known.where((F.col("toxic") == 1) & pick(1, POSITIVE, positive)).select("doc_id", F.lit(True).alias("toxic"))
     others = docs.select("doc_id").where(pick(2, UNLABELLED, total)).select("doc_id", F.lit(False).alias("toxic"))
     # The chosen ids are a few thousand by construction.
-    sample = docs.join(F.broadcast(examples.union(others)), "doc_id").select(
-        "toxic", F.col("text").cast("string").alias("text"))
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
+        F.broadcast(examples.union(others)), "doc_id").select("toxic", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

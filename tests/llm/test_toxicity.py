@@ -28,7 +28,7 @@ def test_learns_from_few_examples_and_unlabelled_text(spark):
         if i % 6 == 0:
             text[10:10] = rng.sample(["nasty", "vile", "awful"], 2)
         rows.append((i, " ".join(text), None))
-        if i % 2 == 0:
+        if i < 300:
             labels.append((i, int(i % 6 == 0), None))
     rows += [(1000, None, None), (1001, "", None), (1002, "NASTY! vile", None), (1003, "plain1 " * 20000, None)]
     docs = spark.createDataFrame(rows, DOCS)
