@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, base)``, where ``base`` is the folder of the tables that it learns
 from or compares with, and works on all that the stage before it kept. All stages but the last
 return the columns of the documents. ``run`` writes what each stage returns to the shared folder and
-reads it back for the next one, so a lost executor never costs more than one stage.
+reads it back for the next one, so a lost executor never costs more than one stage. Only the last
+stage's table stays.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm import decontamination, packing, secret_scan, simhash, toxicity
-from relaykit.session import materialise
+from relaykit.session import fresh_dir, intermediates, remove_own_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -57,7 +58,13 @@ STAGES = [
 
 def run(spark: SparkSession, base: str) -> DataFrame:
     """Applies all stages to the documents in ``base``."""
-    docs = spark.read.parquet(f"{base}/documents.parquet")
+    docs, before = spark.read.parquet(f"{base}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, base), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        with intermediates(spark):
+            stage(spark, docs, base).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if before:
+            remove_own_folder(spark, before)
+        before = path
     return docs

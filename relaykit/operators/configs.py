@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relaykit.functions import dsn_parts, dsn_valid
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, asof_join
+from relaykit.operators.ordered import asof_join
 
 #: Statuses in the order their rules are checked; the first that applies wins.
 STATUSES = ("no_dsn", "bad_dsn", "sampler_conflict", "bad_rate", "ok")
@@ -63,8 +63,7 @@ def config_history(configs: DataFrame) -> DataFrame:
                     "traces_sample_rate", "sampler", "dsn_used"))
 
 
-def route_records(records: DataFrame, configs: DataFrame, at: str = "seq", how: str = "inner",
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def route_records(records: DataFrame, configs: DataFrame, at: str = "seq", how: str = "inner") -> DataFrame:
     """As-of join of records to the ok configuration of their source in force at column ``at``.
 
     Adds ``ROUTE_COLUMNS``. With ``how='inner'`` records without a configuration are dropped (the
@@ -74,4 +73,4 @@ def route_records(records: DataFrame, configs: DataFrame, at: str = "seq", how:
         "source_id", F.col("seq").alias("config_seq"), "dsn_used", "upstream", "project_id",
         "public_key", "release", "server_name", "traces_sample_rate", "sampler")
     return asof_join(records, right, ["source_id"], F.col(at), F.col("config_seq"),
-                     list(ROUTE_COLUMNS), how=how, strict=True, bucket_rows=bucket_rows)
+                     list(ROUTE_COLUMNS), how=how, strict=True)

@@ -8,7 +8,7 @@ delivered; anything else, or a transport error, is failed; no response yet is pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaykit import __version__
@@ -23,12 +23,20 @@ DEFAULT_CLIENT = f"relaykit/{__version__}"
 LEDGER_STATUSES = ("delivered", "failed", "pending")
 
 
+def request_url() -> Column:
+    return F.format_string("%s/api/%s/envelope/", F.col("upstream"), F.col("project_id"))
+
+
+def has_request() -> Column:
+    """False for envelopes of the 'fake' destination, which are never sent."""
+    return F.col("dsn_used") != F.lit(FAKE_DSN)
+
+
 def build_outbox(feed: DataFrame, client: str = DEFAULT_CLIENT) -> DataFrame:
     """One request per envelope with a real destination: address, header parts and payload."""
-    return (feed.where(F.col("dsn_used") != F.lit(FAKE_DSN))
+    return (feed.where(has_request())
             .select("event_id", F.col("revision").cast("int").alias("revision"),
-                    F.format_string("%s/api/%s/envelope/", F.col("upstream"), F.col("project_id"))
-                    .alias("url"),
+                    request_url().alias("url"),
                     F.lit("gzip").alias("content_encoding"),
                     F.lit(client).alias("user_agent"),
                     F.lit(PROTOCOL_VERSION).alias("protocol_version"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.functions import PLATFORM, envelope_time, utf8_bytes
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, running_sum
+from relaykit.operators.ordered import running_sum
 from relaykit.operators.tags import route_and_tag
 
 CONTENT_TYPE = "application/json"
@@ -88,15 +88,14 @@ def encode_events(messages: DataFrame | None, errors: DataFrame | None) -> DataF
     return out
 
 
-def encode_transactions(transactions: DataFrame, configs: DataFrame, snapshots: DataFrame,
-                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def encode_transactions(transactions: DataFrame, configs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Envelopes of transaction revisions, routed and tagged as of their completion seq.
 
     The body has the trace context of the root and the child spans in list order; it carries no
     release or level, and its declared length counts one byte more than the body.
     """
     tagged = route_and_tag(transactions, configs, snapshots, own="root_tags", at="seq",
-                           out="__tags", bucket_rows=bucket_rows)
+                           out="__tags")
     tags = F.col("__tags")
     trace = F.struct(F.col("trace_id").alias("trace_id"), F.col("root_op").alias("op"),
                      F.col("root_description").alias("description"),
@@ -126,15 +125,18 @@ def encode_transactions(transactions: DataFrame, configs: DataFrame, snapshots:
                     "public_key", body.alias("body"), "root_span_id"))
 
 
-def merge_envelopes(events: DataFrame, transactions: DataFrame,
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """One feed of all envelopes, duplicates kept, with ``position`` numbered from 1 per source in
-    seq order (then kind, then revision) and ``body_bytes``.
-
-    The numbering is a bucketed running count, so one huge source is numbered by many tasks.
-    """
-    feed = (events.select(*ENVELOPE_COLUMNS)
+def merge_envelopes(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One feed of all envelopes, duplicates kept, with ``body_bytes``."""
+    return (events.select(*ENVELOPE_COLUMNS)
             .unionByName(transactions.select(*ENVELOPE_COLUMNS))
             .withColumn("body_bytes", utf8_bytes(F.col("body"))))
+
+
+def number_envelopes(feed: DataFrame) -> DataFrame:
+    """Adds ``position``, numbered from 1 per source in seq order (then kind, then revision).
+
+    The numbering is a bucketed running count, so one huge source is numbered by many tasks. Leave
+    ``body`` out of ``feed``: what is numbered is sorted.
+    """
     return running_sum(feed, ["source_id"], "seq", F.lit(1).cast("long"), "position",
-                       tiebreak=["kind", "revision"], bucket_rows=bucket_rows)
+                       tiebreak=["kind", "revision"])

@@ -3,17 +3,14 @@
 Program order (``seq``) inside a source, a task or a transaction drives most of the jobs: the
 configuration in force, the tags in force, the previous mark of a task, an open-span count. Spark's
 windows would sort each key in one task, so a hot key (one source with a third of all rows) would
-serialise the job. These operators cut every key's order range into buckets of about
-``bucket_rows`` rows, do the work per ``(key, bucket)``, and carry the state across bucket borders
-with a small per-bucket table:
+serialise the job. These operators cut the order of every key into buckets of fixed width, work per
+``(key, bucket)``, and start each bucket with a row that carries the state of the buckets before it:
 
 - ``asof_join``: for each left row, the right row with the greatest order below (or at) its own.
 - ``running_sum``: a prefix sum per key in order, e.g. an open-span count or a row number.
 
-Bucket widths come from each key's min, max and count, computed by one partial aggregate. When
-no key exceeds one bucket, a plain window per key is used instead (a single shuffle). The bucket
-table joined back is one row per key; adaptive execution broadcasts it when its measured size is
-small and otherwise uses a sort-merge join with skew splitting.
+An order value belongs to one record of its key, so the width of a bucket bounds its rows, however
+the values are spread: an outlying value just gets a bucket of its own.
 """
 
 from __future__ import annotations
@@ -23,178 +20,79 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per bucket. A bucket is sorted by one task, so this bounds the memory of that sort.
-DEFAULT_BUCKET_ROWS = 1 << 20
+#: A bucket spans two to this power order values. One task sorts it, so this bounds its memory.
+BUCKET_BITS = 20
 
-_LONG_MIN = -(1 << 63)
+_BEFORE_ALL = "cast(-9223372036854775808 as long)"
 
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bucket_stats(parts: list[DataFrame], by: list[str], bucket_rows: int) -> DataFrame:
-    """Per key: order range and bucket count, over the ``__o`` column of all ``parts``."""
-    union = reduce(lambda a, b: a.unionByName(b), [p.select(*by, "__o") for p in parts])
-    return (union.groupBy(*by)
-            .agg(F.min("__o").alias("__mn"), F.max("__o").alias("__mx"), F.count("*").alias("__n"))
-            .select(*by, "__mn", "__mx",
-                    F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(bucket_rows))).cast("long")
-                    .alias("__nb")))
+def _bucket() -> Column:
+    return F.shiftright(F.col("__o"), BUCKET_BITS)
 
 
-def with_bucket(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
-    """Adds ``__b``: the bucket of ``__o`` within its key's range (0 when the key fits one bucket)."""
-    span = (F.col("__mx") - F.col("__mn") + F.lit(1)).cast("double")
-    raw = F.floor((F.col("__o") - F.col("__mn")).cast("double") / span * F.col("__nb"))
-    bucket = F.when(F.col("__nb") == 1, F.lit(0)).otherwise(F.least(F.col("__nb") - 1, raw))
-    return (df.join(stats, by, "inner")
-            .withColumn("__b", bucket.cast("long"))
-            .drop("__mn", "__mx", "__nb"))
-
+def asof_join_many(left: DataFrame, dims: list[tuple[DataFrame, str | Column, list[str], bool]],
+                   by: list[str], left_on: str | Column) -> DataFrame:
+    """Left rows with the values of several as-of dimensions at once, all left-joined.
 
-def needs_buckets(stats: DataFrame) -> bool:
-    """True when some key holds more than one bucket of rows (one small aggregate job)."""
-    row = stats.agg(F.max("__nb").alias("m")).collect()[0]
-    return row["m"] is not None and row["m"] > 1
+    ``dims`` holds ``(right, right_on, values, strict)`` per dimension: each left row gets
+    ``values`` from the right row of the same ``by`` key with the greatest order, which must be below
+    the left one if ``strict``, else at or below it. Key columns must be non-null; right orders should
+    be unique per key. However many dimensions there are, the left rows are shuffled once.
+    """
+    numbers = range(len(dims))
+    sides = [left.select(*by, _as_col(left_on).cast("long").alias("__o"), F.lit(1).alias("__s"),
+                         F.struct(*left.columns).alias("__l"))]
+    for i, (right, on, values, strict) in enumerate(dims):
+        sides.append(right.select(*by, _as_col(on).cast("long").alias("__o"),
+                                  F.lit(2 if strict else 0).alias("__s"),
+                                  F.struct(*values).alias(f"__v{i}")))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides).withColumn("__b", _bucket())
+
+    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (rows.groupBy(*by, "__b")
+             .agg(*[F.max_by(f"__v{i}", F.when(F.col(f"__v{i}").isNotNull(), F.col("__o"))).alias(f"__v{i}")
+                    for i in numbers])
+             .select(*by, "__b", *[F.last(f"__v{i}", ignorenulls=True).over(earlier).alias(f"__v{i}")
+                                   for i in numbers])
+             .where(reduce(lambda a, b: a | b, [F.col(f"__v{i}").isNotNull() for i in numbers]))
+             .withColumns({"__o": F.expr(_BEFORE_ALL), "__s": F.lit(0)}))
+
+    order = (Window.partitionBy(*by, "__b").orderBy("__o", "__s")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.unionByName(seeds, allowMissingColumns=True)
+            .withColumns({f"__m{i}": F.last(f"__v{i}", ignorenulls=True).over(order) for i in numbers})
+            .where(F.col("__s") == 1)
+            .select(*[F.col("__l")[c].alias(c) for c in left.columns],
+                    *[F.col(f"__m{i}")[v].alias(v) for i, (_, _, values, _) in enumerate(dims)
+                      for v in values]))
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str | Column,
-              right_on: str | Column, values: list[str], how: str = "left", strict: bool = True,
-              bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Left rows with ``values`` from the right row of the same ``by`` key with the greatest order.
-
-    With ``strict`` the right order must be below the left one, otherwise at or below it. With
-    ``how='inner'`` left rows without such a right row are dropped; with ``'left'`` they get nulls.
-    Key columns must be non-null; right orders should be unique per key.
-
-    When no key holds more than ``bucket_rows`` rows, one window per key does the work (one
-    shuffle). ``bucket_rows=None`` asserts that no key is that large (the caller has checked, for
-    example from the raw tables) and skips the check. Otherwise keys are cut into buckets seeded from earlier buckets, as described in
-    the module docstring.
-    """
-    left_cols = left.columns
-    lx = left.withColumn("__o", _as_col(left_on).cast("long"))
-    rx = right.select(*by, _as_col(right_on).cast("long").alias("__o"),
-                      F.struct(*values).alias("__v"))
-    vtype = rx.schema["__v"].dataType
-    ltype = lx.select(F.struct(*left_cols).alias("__l")).schema["__l"].dataType
-    left_side, right_side = (0, 1) if strict else (1, 0)
-
-    stats = bucket_stats([lx, rx], by, bucket_rows) if bucket_rows is not None else None
-    if stats is None or not needs_buckets(stats):
-        lrows = lx.select(*by, "__o", F.lit(left_side).alias("__s"),
-                          F.struct(*left_cols).alias("__l"), F.lit(None).cast(vtype).alias("__v"))
-        rrows = rx.select(*by, "__o", F.lit(right_side).alias("__s"),
-                          F.lit(None).cast(ltype).alias("__l"), "__v")
-        w = (Window.partitionBy(*by).orderBy("__o", "__s")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = (lrows.unionByName(rrows)
-               .withColumn("__m", F.last("__v", ignorenulls=True).over(w))
-               .where(F.col("__s") == left_side))
-        if how == "inner":
-            out = out.where(F.col("__m").isNotNull())
-        elif how != "left":
-            raise ValueError(f"unsupported join type {how!r}")
-        return out.select(*[F.col("__l")[c].alias(c) for c in left_cols],
-                          *[F.col("__m")[v].alias(v) for v in values])
-
-    lb = with_bucket(lx, stats, by)
-    rb = with_bucket(rx, stats, by)
-
-    # Seed of each bucket holding left rows: the last right row of any earlier bucket of the key.
-    last_in_bucket = rb.groupBy(*by, "__b").agg(F.max_by("__v", "__o").alias("__last"))
-    left_buckets = lb.select(*by, "__b").distinct().withColumn("__has_left", F.lit(True))
-    w_buckets = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (left_buckets.unionByName(last_in_bucket, allowMissingColumns=True)
-             .groupBy(*by, "__b")
-             .agg(F.max("__has_left").alias("__has_left"),
-                  F.first("__last", ignorenulls=True).alias("__last"))
-             .withColumn("__v", F.last("__last", ignorenulls=True).over(w_buckets))
-             .where(F.col("__has_left") & F.col("__v").isNotNull())
-             .select(*by, "__b", F.lit(_LONG_MIN).alias("__o"), F.lit(-1).alias("__s"),
-                     F.lit(None).cast(ltype).alias("__l"), "__v"))
-
-    lrows = lb.select(*by, "__b", "__o", F.lit(left_side).alias("__s"),
-                      F.struct(*left_cols).alias("__l"), F.lit(None).cast(vtype).alias("__v"))
-    rrows = rb.select(*by, "__b", "__o", F.lit(right_side).alias("__s"),
-                      F.lit(None).cast(ltype).alias("__l"), "__v")
-    w = (Window.partitionBy(*by, "__b").orderBy("__o", "__s")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (lrows.unionByName(rrows).unionByName(seeds)
-           .withColumn("__m", F.last("__v", ignorenulls=True).over(w))
-           .where(F.col("__s") == left_side))
-    if how == "inner":
-        out = out.where(F.col("__m").isNotNull())
-    elif how != "left":
+              right_on: str | Column, values: list[str], how: str = "left", strict: bool = True) -> DataFrame:
+    """``asof_join_many`` with one dimension. With ``how='inner'`` left rows without a right row are
+    dropped; with ``'left'`` they get nulls."""
+    if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
-    return out.select(*[F.col("__l")[c].alias(c) for c in left_cols],
-                      *[F.col("__m")[v].alias(v) for v in values])
+    out = asof_join_many(left, [(right.withColumn("__found", F.lit(True)), right_on, [*values, "__found"], strict)], by, left_on)
+    return (out.where("__found") if how == "inner" else out).drop("__found")
 
 
 def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, out: str,
-                tiebreak: list[str] | None = None,
-                bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                tiebreak: list[str] | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the rows of the same key up to and including this one,
-    in ``order`` (then ``tiebreak``) order. With a value of 1 and a unique order it is a row number.
-    ``bucket_rows`` works as for ``asof_join``.
-    """
-    tiebreak = tiebreak or []
-    cols = df.columns
-    x = df.withColumn("__o", F.col(order).cast("long")).withColumn("__val", _as_col(value))
-    stats = bucket_stats([x], by, bucket_rows) if bucket_rows is not None else None
-    if stats is None or not needs_buckets(stats):
-        w_all = (Window.partitionBy(*by).orderBy("__o", *tiebreak)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return x.withColumn(out, F.sum("__val").over(w_all)).select(*cols, out)
-    xb = with_bucket(x, stats, by)
-    w_prev = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (xb.groupBy(*by, "__b").agg(F.sum("__val").alias("__tot"))
-               .withColumn("__off", F.coalesce(F.sum("__tot").over(w_prev), F.lit(0)))
-               .drop("__tot"))
-    w = (Window.partitionBy(*by, "__b").orderBy("__o", *tiebreak)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (xb.join(offsets, by + ["__b"], "inner")
-            .withColumn(out, F.sum("__val").over(w) + F.col("__off"))
-            .select(*cols, out))
-
-
-def asof_join_many(left: DataFrame, dims: list[tuple[DataFrame, str | Column, list[str], bool]],
-                   by: list[str], left_on: str | Column,
-                   bucket_rows: int | None = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Left rows with the values of several as-of dimensions at once, all left-joined.
-
-    ``dims`` holds ``(right, right_on, values, strict)`` per dimension, as for ``asof_join``. When
-    no key needs buckets, every dimension is resolved in one window over the union of left and
-    right rows (one shuffle of the left side, however many dimensions); otherwise the dimensions
-    are joined one after the other with the bucketed ``asof_join``.
-    """
-    left_cols = left.columns
-    lx = left.withColumn("__o", _as_col(left_on).cast("long"))
-    rights = [r.select(*by, _as_col(on).cast("long").alias("__o"), F.struct(*vals).alias("__v"))
-              for r, on, vals, _ in dims]
-    if bucket_rows is not None and needs_buckets(bucket_stats([lx, *rights], by, bucket_rows)):
-        out = left
-        for right, on, vals, strict in dims:
-            out = asof_join(out, right, by, left_on, on, vals, how="left", strict=strict,
-                            bucket_rows=bucket_rows)
-        return out
-    ltype = lx.select(F.struct(*left_cols).alias("__l")).schema["__l"].dataType
-    vtypes = [r.schema["__v"].dataType for r in rights]
-    nulls = [F.lit(None).cast(t) for t in vtypes]
-    parts = [lx.select(*by, "__o", F.lit(1).alias("__s"), F.struct(*left_cols).alias("__l"),
-                       *[n.alias(f"__v{i}") for i, n in enumerate(nulls)])]
-    for i, (r, (_, _, _, strict)) in enumerate(zip(rights, dims)):
-        vals = [F.col("__v").alias(f"__v{j}") if j == i else n.alias(f"__v{j}")
-                for j, n in enumerate(nulls)]
-        parts.append(r.select(*by, "__o", F.lit(2 if strict else 0).alias("__s"),
-                              F.lit(None).cast(ltype).alias("__l"), *vals))
-    rows = reduce(lambda a, b: a.unionByName(b), parts)
-    w = (Window.partitionBy(*by).orderBy("__o", "__s")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for i in range(len(dims)):
-        rows = rows.withColumn(f"__m{i}", F.last(f"__v{i}", ignorenulls=True).over(w))
-    out = rows.where(F.col("__s") == 1)
-    return out.select(*[F.col("__l")[c].alias(c) for c in left_cols],
-                      *[F.col(f"__m{i}")[v].alias(v) for i, (_, _, vals, _) in enumerate(dims)
-                        for v in vals])
+    in ``order`` (then ``tiebreak``) order. With a value of 1 and a unique order it is a row number."""
+    rows = (df.withColumns({"__o": F.col(order).cast("long"), "__val": _as_col(value)})
+            .withColumn("__b", _bucket()))
+    earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = (rows.groupBy(*by, "__b").agg(F.sum("__val").alias("__val"))
+             .withColumn("__val", F.sum("__val").over(earlier)).where(F.col("__val").isNotNull())
+             .withColumns({"__o": F.expr(_BEFORE_ALL), "__seed": F.lit(True)}))
+    within = (Window.partitionBy(*by, "__b").orderBy("__o", *(tiebreak or []))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.unionByName(seeds, allowMissingColumns=True)
+            .withColumn(out, F.sum("__val").over(within))
+            .where(F.col("__seed").isNull()).select(*df.columns, out))

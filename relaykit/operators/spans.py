@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.functions import trace_id_for
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, asof_join
+from relaykit.operators.ordered import asof_join
 from relaykit.operators.trees import climb
 
 
@@ -43,7 +43,7 @@ def pair_spans(span_marks: DataFrame) -> DataFrame:
         F.col("s.task_id").alias("task_id"),
         F.col("s.name").alias("name"),
         F.col("s.force_new").alias("force_new"),
-        F.coalesce(F.col("s.trace_mode"), F.lit("auto")).alias("trace_mode"),
+        F.col("s.trace_mode").alias("trace_mode"),
         F.coalesce(F.col("f.op"), F.col("s.op")).alias("op"),
         F.coalesce(F.col("f.description"), F.col("s.description")).alias("description"),
         F.coalesce(F.col("f.tags"), F.col("s.tags")).alias("tags"),
@@ -57,33 +57,33 @@ def pair_spans(span_marks: DataFrame) -> DataFrame:
         F.col("f.task_id").alias("finish_task_id"))
 
 
-def effective_marks(span_marks: DataFrame, spans: DataFrame,
-                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def effective_marks(span_marks: DataFrame, spans: DataFrame) -> DataFrame:
     """The marks that change a task's current span, each with the previous one of its task.
 
+    A finish or adopt that comes before the span's start names no span yet and changes nothing.
     Columns: source_id, task_id, seq, mark ('S' start, 'F' first finish, 'A' adopt), span_id, and
     prev_mark / prev_span of the previous effective mark of the same task (null when none).
     """
     starts = spans.select("source_id", "task_id", F.col("start_seq").alias("seq"), "span_id",
                           F.lit("S").alias("mark"))
-    finishes = (spans.where(F.col("finish_seq").isNotNull())
+    finishes = (spans.where(F.col("finish_seq") > F.col("start_seq"))
                 .select("source_id", F.col("finish_task_id").alias("task_id"),
                         F.col("finish_seq").alias("seq"), "span_id", F.lit("F").alias("mark")))
     adopts = (span_marks.where(F.col("kind") == "adopt")
-              .join(spans.select("source_id", "span_id"), ["source_id", "span_id"], "left_semi")
+              .join(spans.select("source_id", "span_id", "start_seq"), ["source_id", "span_id"])
+              .where(F.col("seq") > F.col("start_seq"))
               .select("source_id", "task_id", "seq", "span_id", F.lit("A").alias("mark")))
     marks = starts.unionByName(finishes).unionByName(adopts)
     prev = marks.select("source_id", "task_id", F.col("seq").alias("prev_seq"),
                         F.col("mark").alias("prev_mark"), F.col("span_id").alias("prev_span"))
     return asof_join(marks, prev, ["source_id", "task_id"], F.col("seq"), F.col("prev_seq"),
-                     ["prev_mark", "prev_span"], how="left", strict=True, bucket_rows=bucket_rows)
+                     ["prev_mark", "prev_span"], how="left", strict=True)
 
 
-def infer_parents(span_marks: DataFrame, spans: DataFrame,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def infer_parents(span_marks: DataFrame, spans: DataFrame) -> DataFrame:
     """Spans with ``enclosing_span_id`` (the current span of their task when they started, null
     when none) and ``adopted`` (that span started on another task)."""
-    marks = effective_marks(span_marks, spans, bucket_rows=bucket_rows)
+    marks = effective_marks(span_marks, spans)
     starts = marks.where(F.col("mark") == "S")
     via_finish = F.col("prev_mark") == "F"
     links = starts.select(
@@ -148,7 +148,8 @@ def assign_transactions(parents: DataFrame) -> DataFrame:
     nodes = with_root.select(
         "source_id", "span_id", "enclosing_span_id", "is_root",
         F.struct(own_trace.alias("trace_id"),
-                 (F.col("trace_mode") == "suppress").alias("suppressed")).alias("root_info"))
+                 F.coalesce(F.col("trace_mode") == "suppress", F.lit(False)).alias("suppressed"))
+        .alias("root_info"))
     up = climb(nodes, ["source_id"], "span_id", "enclosing_span_id", "is_root", value="root_info")
     return (with_root
             .join(up.select("source_id", "span_id", F.col("top").alias("root_span_id"),
@@ -172,10 +173,9 @@ def span_paths(roots: DataFrame) -> DataFrame:
                      F.transform("path", lambda s: s["op"]).alias("ops"))
 
 
-def current_before_finishes(span_marks: DataFrame, parents: DataFrame,
-                            bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def current_before_finishes(span_marks: DataFrame, parents: DataFrame) -> DataFrame:
     """Each first finish with the span that was current on its task just before it."""
-    marks = effective_marks(span_marks, parents.select(*_SPAN_COLS), bucket_rows=bucket_rows)
+    marks = effective_marks(span_marks, parents.select(*_SPAN_COLS))
     enc = parents.select("source_id", F.col("span_id").alias("prev_span"),
                          F.col("enclosing_span_id").alias("__prev_enc"))
     return (marks.where(F.col("mark") == "F")

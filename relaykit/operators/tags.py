@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, asof_join, asof_join_many
+from relaykit.operators.ordered import asof_join, asof_join_many
 
 
 def latest_tags(tag_updates: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def latest_tags(tag_updates: DataFrame) -> DataFrame:
                  F.count_distinct("seq").alias("updates")))
 
 
-def tag_snapshots(tag_updates: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def tag_snapshots(tag_updates: DataFrame) -> DataFrame:
     """The full global map of a source after each of its tag updates.
 
     For every update seq ``u`` and every key first set at or before ``u``, the key's value as of
@@ -33,8 +33,7 @@ def tag_snapshots(tag_updates: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS
              .where(F.col("first_seq") <= F.col("at"))
              .select("source_id", "key", "at"))
     valued = asof_join(pairs, updates.withColumnRenamed("seq", "useq"), ["source_id", "key"],
-                       F.col("at"), F.col("useq"), ["value"], how="left", strict=False,
-                       bucket_rows=bucket_rows)
+                       F.col("at"), F.col("useq"), ["value"], how="left", strict=False)
     return (valued.groupBy("source_id", F.col("at").alias("seq"))
             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value"))))
                  .alias("tags")))
@@ -53,25 +52,24 @@ def merge_tags(global_tags: Column, own_tags: Column) -> Column:
 
 
 def global_tags_at(records: DataFrame, snapshots: DataFrame, at: str = "seq",
-                   out: str = "global_tags", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                   out: str = "global_tags") -> DataFrame:
     """As-of left join: adds ``out``, the snapshot of the record's source with the greatest seq
     below column ``at`` (null when the source had set no tag yet)."""
     right = snapshots.select("source_id", F.col("seq").alias("__tseq"), F.col("tags").alias(out))
     return asof_join(records, right, ["source_id"], F.col(at), F.col("__tseq"), [out],
-                     how="left", strict=True, bucket_rows=bucket_rows)
+                     how="left", strict=True)
 
 
 def apply_tags(records: DataFrame, snapshots: DataFrame, own: str | None = "tags", at: str = "seq",
-               out: str = "tags", bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+               out: str = "tags") -> DataFrame:
     """Replaces (or adds) ``out`` with the global tags in force merged with the ``own`` column."""
-    tagged = global_tags_at(records, snapshots, at=at, out="__global", bucket_rows=bucket_rows)
+    tagged = global_tags_at(records, snapshots, at=at, out="__global")
     own_col = F.col(own) if own else F.lit(None).cast("map<string,string>")
     return tagged.withColumn(out, merge_tags(F.col("__global"), own_col)).drop("__global")
 
 
 def route_and_tag(records: DataFrame, configs: DataFrame, snapshots: DataFrame,
-                  own: str | None = "tags", at: str = "seq", out: str = "tags",
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  own: str | None = "tags", at: str = "seq", out: str = "tags") -> DataFrame:
     """``configs.route_records`` (inner) and ``apply_tags`` in one as-of pass over the records."""
     from relaykit.operators.configs import ROUTE_COLUMNS, ok_configs
 
@@ -82,7 +80,7 @@ def route_and_tag(records: DataFrame, configs: DataFrame, snapshots: DataFrame,
                              F.col("tags").alias("__global"))
     joined = asof_join_many(records, [(cfg, F.col("config_seq"), list(ROUTE_COLUMNS), True),
                                       (snaps, F.col("__tseq"), ["__global"], True)],
-                            ["source_id"], F.col(at), bucket_rows=bucket_rows)
+                            ["source_id"], F.col(at))
     own_col = F.col(own) if own else F.lit(None).cast("map<string,string>")
     return (joined.where(F.col("config_seq").isNotNull())
             .withColumn(out, merge_tags(F.col("__global"), own_col)).drop("__global"))

@@ -9,20 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.functions import sampling_draw, transaction_event_id
 from relaykit.operators.configs import route_records
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS, running_sum
+from relaykit.operators.ordered import running_sum
 
 CHILD_TYPE = ("struct<span_id:string,parent_span_id:string,op:string,description:string,"
               "start_timestamp:timestamp,timestamp:timestamp>")
 
 
 def sample_transactions(roots: DataFrame, configs: DataFrame, nesting: DataFrame, seed: int = 42,
-                        samplers: Mapping[str, Column] | None = None,
-                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                        samplers: Mapping[str, Column] | None = None) -> DataFrame:
     """One keep-or-drop decision per root, with the reason.
 
     Reasons, first that applies: ``no_config`` (no valid configuration when the root, or the
@@ -36,7 +35,7 @@ def sample_transactions(roots: DataFrame, configs: DataFrame, nesting: DataFrame
                                       "top_span_id"), ["source_id", "span_id"], "left"))
     routed = route_records(
         root_rows.select("source_id", "span_id", "start_seq", "top_span_id"),
-        configs, at="start_seq", how="left", bucket_rows=bucket_rows)
+        configs, at="start_seq", how="left")
     own = routed.select("source_id", F.col("span_id").alias("top_span_id"),
                         F.col("config_seq").isNotNull().alias("__top_configured"))
     decided = (root_rows.join(routed.select("source_id", "span_id", "config_seq",
@@ -62,7 +61,7 @@ def sample_transactions(roots: DataFrame, configs: DataFrame, nesting: DataFrame
                           F.col("traces_sample_rate").alias("rate"))
 
 
-def find_completions(roots: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def find_completions(roots: DataFrame) -> DataFrame:
     """Each mark after which a transaction's open-span count (starts minus first finishes of its
     spans, root included) is zero, numbered by ``revision`` in seq order."""
     spans = roots.where(F.col("root_span_id").isNotNull())
@@ -71,12 +70,16 @@ def find_completions(roots: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -
              .unionByName(spans.where(F.col("finish_seq").isNotNull())
                           .select("source_id", "root_span_id", F.col("finish_seq").alias("seq"),
                                   F.lit(-1).alias("step"))))
-    counted = running_sum(steps, ["source_id", "root_span_id"], "seq", F.col("step"), "open",
-                          bucket_rows=bucket_rows)
-    w = Window.partitionBy("source_id", "root_span_id").orderBy("seq")
-    return (counted.where(F.col("open") == 0)
-            .select("source_id", "root_span_id", F.row_number().over(w).cast("int")
-                    .alias("revision"), "seq"))
+    counted = running_sum(steps, ["source_id", "root_span_id"], "seq", F.col("step"), "open")
+    done = counted.where(F.col("open") == 0).select("source_id", "root_span_id", "seq")
+    return running_sum(done, ["source_id", "root_span_id"], "seq", F.lit(1), "revision").select(
+        "source_id", "root_span_id", F.col("revision").cast("int").alias("revision"), "seq")
+
+
+def last_completions(completions: DataFrame) -> DataFrame:
+    """Only the last completion of each transaction."""
+    return (completions.groupBy("source_id", "root_span_id")
+            .agg(F.max("revision").alias("revision"), F.max("seq").alias("seq")))
 
 
 def assemble_transactions(roots: DataFrame, completions: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -127,10 +130,3 @@ def transaction_rows(transactions: DataFrame) -> DataFrame:
             s["op"].alias("op"), s["description"].alias("description"),
             s["start_timestamp"].alias("start_timestamp"), s["timestamp"].alias("timestamp")))
         .cast(f"array<{CHILD_TYPE}>").alias("spans"))
-
-
-def latest_revisions(transactions: DataFrame) -> DataFrame:
-    """Only the last revision of each transaction."""
-    last = (transactions.groupBy("source_id", "root_span_id")
-            .agg(F.max("revision").alias("revision")))
-    return transactions.join(last, ["source_id", "root_span_id", "revision"], "inner")

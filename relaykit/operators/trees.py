@@ -12,26 +12,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.session import fresh_dir, remove_own_folder
+from relaykit.session import folder_exists, remove_own_folder, work_dir
 
 #: More rounds than this means a pointer cycle (2^64 levels cannot occur).
 MAX_ROUNDS = 64
 
 
-def _write_state(df: DataFrame) -> tuple[DataFrame, bool, str]:
-    """Writes the climbing state to a new table under the shared folder, partitioned by
-    ``__done``, and returns it read back with whether any node is still climbing. The answer
-    comes from the folder listing, so it needs no extra job."""
-    spark = df.sparkSession
-    path = fresh_dir(spark, "climb")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The union of finished and climbing nodes adds partitions every round; keep the count flat.
-    df.coalesce(parts).write.mode("overwrite").partitionBy("__done").parquet(path)
-    jvm = spark.sparkContext._jvm
-    pending = jvm.org.apache.hadoop.fs.Path(f"{path}/__done=false")
-    fs = pending.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    back = spark.read.schema(df.schema).parquet(path)
-    return back, fs.exists(pending), path
+class _State:
+    """The nodes of a climb as tables in the shared folder. Each round adds a table of its own,
+    partitioned by ``__done``, so a finished node is written once; only the latest table's
+    unfinished part is still climbing."""
+
+    def __init__(self, nodes: DataFrame) -> None:
+        self.spark = nodes.sparkSession
+        self.schema = nodes.drop("__done").schema
+        self.finished: list[str] = []
+        self.add(nodes)
+
+    def _read(self, folders: list[str], done: bool) -> DataFrame:
+        rows = (self.spark.read.schema(self.schema).parquet(*folders) if folders
+                else self.spark.createDataFrame([], self.schema))
+        return rows.withColumn("__done", F.lit(done))
+
+    def add(self, nodes: DataFrame) -> None:
+        """Writes the nodes that moved in a round. Whether any still climbs is read from the folder
+        listing, so it needs no extra job."""
+        path = work_dir(self.spark, "climb")
+        nodes.write.mode("overwrite").partitionBy("__done").parquet(path)
+        self.pending = f"{path}/__done=false" if folder_exists(self.spark, f"{path}/__done=false") else None
+        if folder_exists(self.spark, f"{path}/__done=true"):
+            self.finished.append(f"{path}/__done=true")
+
+    def climbing(self) -> DataFrame:
+        return self._read([self.pending], False)
+
+    def done(self) -> DataFrame:
+        return self._read(self.finished, True)
 
 
 def _jump(pending: DataFrame, look: DataFrame, key: list[str], value: str | None,
@@ -73,11 +89,8 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
 
     Each round is two equi-joins whose result is written as a table to the shared folder (one
     job per round, a lineage of one round, nothing to recompute after a lost executor). The
-    table is partitioned by whether a node is done, so convergence is read from the folder
-    listing. A round's input table is removed once the next one is written; the final state
-    stays in the shared folder.
+    unfinished part of a round is removed once the next one is written.
     """
-    spark = nodes.sparkSession
     is_stop = F.col(stop) | F.col(parent).isNull()
     step_len = F.col(weight).cast("long") if weight is not None else F.lit(1).cast("long")
     cols = [*[F.col(k) for k in key], F.col(node).alias("__id"),
@@ -89,30 +102,29 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
         cols.append(F.when(is_stop, F.col(value)).alias("__tval"))
     if carry is not None:
         cols.append(F.array(F.col(carry)).alias("__path"))
-    state, climbing, path = _write_state(nodes.select(*cols))
+    state = _State(nodes.select(*cols))
 
     rounds = 0
-    while climbing:
+    while state.pending:
         rounds += 1
         if rounds > max_rounds:
             raise PointerCycleError(f"parent links did not converge in {max_rounds} rounds")
-        look = state.select(*key, F.col("__id").alias("__pid"), F.col("__ptr").alias("__pptr"),
-                            F.col("__done").alias("__pdone"), F.col("__top").alias("__ptop"),
-                            F.col("__dist").alias("__pdist"),
-                            *([F.col("__tval").alias("__ptval")] if value is not None else []),
-                            *([F.col("__path").alias("__ppath")] if carry is not None else []))
+        pending, left = state.climbing(), state.pending
+        look = state.done().unionByName(pending).select(
+            *key, F.col("__id").alias("__pid"), F.col("__ptr").alias("__pptr"),
+            F.col("__done").alias("__pdone"), F.col("__top").alias("__ptop"),
+            F.col("__dist").alias("__pdist"),
+            *([F.col("__tval").alias("__ptval")] if value is not None else []),
+            *([F.col("__path").alias("__ppath")] if carry is not None else []))
         # Two jumps against the same table per round: a pointer of length d becomes 3d.
-        first = _jump(state.where(~F.col("__done")), look, key, value, carry)
+        first = _jump(pending, look, key, value, carry)
         second = _jump(first.where(~F.col("__done")), look, key, value, carry)
-        nxt_rows = (state.where(F.col("__done")).unionByName(first.where(F.col("__done")))
-                    .unionByName(second))
-        nxt, climbing, nxt_path = _write_state(nxt_rows)
-        remove_own_folder(spark, path)
-        state, path = nxt, nxt_path
+        state.add(first.where(F.col("__done")).unionByName(second))
+        remove_own_folder(state.spark, left)
 
     out = [*key, F.col("__id").alias(node), F.col("__top").alias("top"), F.col("__dist").alias("dist")]
     if value is not None:
         out.append(F.col("__tval").alias("top_value"))
     if carry is not None:
         out.append(F.col("__path").alias("path"))
-    return state.select(*out)
+    return state.done().select(*out)

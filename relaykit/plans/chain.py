@@ -24,34 +24,19 @@ from relaykit.operators import spans as sp
 from relaykit.operators import tags as tg
 from relaykit.operators import transactions as tx
 from relaykit.operators import envelopes as en
-from relaykit.operators.ordered import DEFAULT_BUCKET_ROWS
 from relaykit.session import ensure_utc, materialise
 from relaykit.sources.tables import Tables
 
 
 class Chain:
-    def __init__(self, spark: SparkSession, base: str, seed: int = 42, samplers=None,
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS, tables: Tables | None = None):
+    def __init__(self, spark: SparkSession, base: str, seed: int = 42, samplers=None, tables: Tables | None = None):
         ensure_utc(spark)
         self.spark = spark
         self.base = base
         self.seed = seed
         self.samplers = samplers or {}
-        self.max_bucket_rows = bucket_rows
         self.t = tables or Tables(spark, base)
 
-    @cached_property
-    def bucket_rows(self) -> int | None:
-        """Bucket size for the ordered operators, or None when no source is big enough to need
-        buckets. Every ordered step works inside one source, so the raw rows of the largest
-        source bound them all; one scan of the source columns decides for the whole chain."""
-        keyed = ("config_log", "tag_updates", "logs", "exceptions", "span_marks")
-        sources = self.t.raw(keyed[0]).select("source_id")
-        for name in keyed[1:]:
-            sources = sources.unionByName(self.t.raw(name).select("source_id"))
-        largest = sources.groupBy("source_id").count().agg(F.max("count")).first()[0] or 0
-        return self.max_bucket_rows if 2 * largest > self.max_bucket_rows else None
-
     # settings and tags
     @cached_property
     def configs(self) -> DataFrame:
@@ -63,7 +48,7 @@ class Chain:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self.materialise(tg.tag_snapshots(self.t.tag_updates, bucket_rows=self.bucket_rows),
+        return self.materialise(tg.tag_snapshots(self.t.tag_updates),
                                 "tag-snapshots")
 
     # messages
@@ -73,12 +58,11 @@ class Chain:
 
     @cached_property
     def routed_messages(self) -> DataFrame:
-        return cfg.route_records(self.messages, self.configs, bucket_rows=self.bucket_rows)
+        return cfg.route_records(self.messages, self.configs)
 
     @cached_property
     def tagged_messages(self) -> DataFrame:
-        return tg.route_and_tag(self.messages, self.configs, self.snapshots, own="tags",
-                                bucket_rows=self.bucket_rows)
+        return tg.route_and_tag(self.messages, self.configs, self.snapshots, own="tags")
 
     # errors
     @cached_property
@@ -87,8 +71,7 @@ class Chain:
 
     @cached_property
     def routed_errors(self) -> DataFrame:
-        return tg.route_and_tag(self.errors, self.configs, self.snapshots, own=None,
-                                bucket_rows=self.bucket_rows)
+        return tg.route_and_tag(self.errors, self.configs, self.snapshots, own=None)
 
     # spans and transactions
     @cached_property
@@ -98,7 +81,7 @@ class Chain:
     @cached_property
     def parents(self) -> DataFrame:
         # Built from two materialised tables (spans, resolved links) by joins; not stored itself.
-        return sp.infer_parents(self.adopt_marks, self.spans, bucket_rows=self.bucket_rows)
+        return sp.infer_parents(self.adopt_marks, self.spans)
 
     @cached_property
     def adopt_marks(self) -> DataFrame:
@@ -121,16 +104,21 @@ class Chain:
     @cached_property
     def decisions(self) -> DataFrame:
         return tx.sample_transactions(self.roots, self.configs, self.nesting, seed=self.seed,
-                                      samplers=self.samplers, bucket_rows=self.bucket_rows)
+                                      samplers=self.samplers)
 
     @cached_property
     def completions(self) -> DataFrame:
-        return tx.find_completions(self.roots, bucket_rows=self.bucket_rows)
+        return tx.find_completions(self.roots)
 
     @cached_property
     def transactions(self) -> DataFrame:
         return tx.assemble_transactions(self.roots, self.completions, self.decisions)
 
+    @cached_property
+    def latest_transactions(self) -> DataFrame:
+        """Only the last revision of each transaction; earlier ones are never assembled."""
+        return tx.assemble_transactions(self.roots, tx.last_completions(self.completions), self.decisions)
+
     # envelopes
     @cached_property
     def event_envelopes(self) -> DataFrame:
@@ -139,11 +127,18 @@ class Chain:
 
     @cached_property
     def transaction_envelopes(self) -> DataFrame:
-        return en.encode_transactions(self.transactions, self.configs, self.snapshots,
-                                      bucket_rows=self.bucket_rows)
+        return en.encode_transactions(self.transactions, self.configs, self.snapshots)
+
+    @cached_property
+    def envelopes(self) -> DataFrame:
+        return en.merge_envelopes(self.event_envelopes, self.transaction_envelopes)
+
+    @cached_property
+    def framed(self) -> DataFrame:
+        """The envelopes with their bodies, materialised, for jobs that write them more than once."""
+        return self.materialise(self.envelopes, "framed")
 
     @cached_property
     def feed(self) -> DataFrame:
-        """The merged envelope feed, materialised: archive, outbox and delivery reports read it."""
-        return self.materialise(en.merge_envelopes(self.event_envelopes, self.transaction_envelopes,
-                                                   bucket_rows=self.bucket_rows), "feed")
+        """The envelopes without their bodies, materialised: all that delivery reports read."""
+        return self.materialise(self.envelopes.drop("body"), "feed")

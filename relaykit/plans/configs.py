@@ -75,7 +75,7 @@ def reinitialisations(spark: SparkSession, base: str) -> DataFrame:
                                     F.col("release").alias("prev_release"))
     joined = asof_join(c.select("source_id", "seq", "status", "release"), prev, ["source_id"],
                        F.col("seq"), F.col("prev_seq"), ["prev_seq", "prev_release"], how="inner",
-                       strict=True, bucket_rows=p.bucket_rows)
+                       strict=True)
     changed = ~F.col("release").eqNullSafe(F.col("prev_release"))
     return joined.select("source_id", "seq", "status", "prev_seq",
                          F.when(F.col("status") == "ok", changed).alias("release_changed"))

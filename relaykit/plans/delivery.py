@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.functions import utf8_bytes
-from relaykit.operators.delivery import DEFAULT_CLIENT, build_outbox, reconcile_deliveries
+from relaykit.operators.delivery import has_request, reconcile_deliveries, request_url
 from relaykit.plans.chain import Chain
 
 
-def _ledger(p: Chain, client: str = DEFAULT_CLIENT) -> DataFrame:
-    return reconcile_deliveries(build_outbox(p.feed, client), p.t.responses)
+def _requests(p: Chain) -> DataFrame:
+    """The envelopes that are sent, without their bodies."""
+    return p.feed.where(has_request())
+
+
+def _ledger(p: Chain) -> DataFrame:
+    return reconcile_deliveries(_requests(p), p.t.responses)
 
 
 def delivery_status(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +45,7 @@ def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
 def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
     """Responses that match no request the fleet produced."""
     p = Chain(spark, base)
-    requests = build_outbox(p.feed).select("event_id", "revision")
+    requests = _requests(p).select("event_id", "revision")
     return (p.t.responses.join(requests, ["event_id", "revision"], "left_anti")
             .select("event_id", "revision", "status", "error"))
 
@@ -49,15 +53,14 @@ def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
 def undelivered_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The resend list: failed and pending requests with their target, reason and size."""
     p = Chain(spark, base)
-    outbox = build_outbox(p.feed)
-    ledger = reconcile_deliveries(outbox, p.t.responses).where(F.col("status") != "delivered")
+    sent = _requests(p).select("event_id", "revision", request_url().alias("url"),
+                               (F.col("body_bytes") + 1).alias("payload_bytes"))
+    ledger = reconcile_deliveries(sent, p.t.responses).where(F.col("status") != "delivered")
     reason = (F.when(F.col("status") == "pending", F.lit("no_response"))
               .when(F.col("http_status").isNull(), F.lit("transport"))
               .otherwise(F.concat(F.lit("http_"), F.col("http_status").cast("string"))))
-    return (ledger.join(outbox.select("event_id", "revision", "url", "payload"),
-                        ["event_id", "revision"], "inner")
-            .select("event_id", "revision", "url", reason.alias("reason"),
-                    utf8_bytes(F.col("payload")).alias("payload_bytes")))
+    return (ledger.join(sent, ["event_id", "revision"], "inner")
+            .select("event_id", "revision", "url", reason.alias("reason"), "payload_bytes"))
 
 
 def throttled_sources(spark: SparkSession, base: str) -> DataFrame:

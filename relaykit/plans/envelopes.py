@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators.delivery import DEFAULT_CLIENT, build_outbox
+from relaykit.operators.envelopes import number_envelopes
 from relaykit.plans.chain import Chain
 
 ENVELOPE_OUT = ("source_id", "seq", "event_id", "revision", "kind", "sent_at", "upstream",
@@ -24,13 +25,13 @@ def transaction_envelopes(spark: SparkSession, base: str, seed: int = 42) -> Dat
 
 def merged_feed(spark: SparkSession, base: str) -> DataFrame:
     """Event and transaction envelopes in one feed, numbered in capture order per source."""
-    return Chain(spark, base).feed.select("source_id", "position", "seq", "kind", "event_id",
+    return number_envelopes(Chain(spark, base).feed).select("source_id", "position", "seq", "kind", "event_id",
                                              "revision", "project_id", "body_bytes")
 
 
 def outbox_requests(spark: SparkSession, base: str, client: str = DEFAULT_CLIENT) -> DataFrame:
     """The delivery requests: address, header parts and payload of every envelope to send."""
-    return build_outbox(Chain(spark, base).feed, client)
+    return build_outbox(Chain(spark, base).envelopes, client)
 
 
 def payload_size_percentiles(spark: SparkSession, base: str) -> DataFrame:

@@ -67,17 +67,22 @@ def top_crash_frames(spark: SparkSession, base: str, top: int = 100) -> DataFram
                        "lineno", "events", "sources")
 
 
-def issue_groups(spark: SparkSession, base: str) -> DataFrame:
-    """Error events grouped into issues by the chain of types and the innermost kept frame of the
+def _issue_captures(p: Chain, events: DataFrame) -> DataFrame:
+    """Error events with what tells issues apart: the chain of types and the innermost kept frame of the
     first exception."""
-    p = Chain(spark, base)
     first_exc = p.t.where("exceptions", F.col("exc_idx") == 0).select("source_id", "seq", "exc_idx")
     first_frame = (innermost_kept_frames(p.t.frames).where(F.col("exc_idx") == 0)
                    .join(first_exc, ["source_id", "seq", "exc_idx"], "left_semi")
                    .select("source_id", "seq", "function", "filename"))
-    ev = p.errors.select("source_id", "seq", "timestamp",
-                         F.transform("exceptions", lambda x: x["type"]).alias("types"))
-    return (ev.join(first_frame, ["source_id", "seq"], "left")
+    return (events.withColumn("types", F.transform("exceptions", lambda x: x["type"])).drop("exceptions")
+            .join(first_frame, ["source_id", "seq"], "left"))
+
+
+def issue_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Error events grouped into issues by the chain of types and the innermost kept frame of the
+    first exception."""
+    p = Chain(spark, base)
+    return (_issue_captures(p, p.errors.select("source_id", "seq", "timestamp", "exceptions"))
             .groupBy("types", "function", "filename")
             .agg(F.count("*").alias("events"), F.count_distinct("source_id").alias("sources"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
@@ -93,3 +98,34 @@ def error_rate_by_release(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("per_thousand",
                         F.when(F.col("messages") > 0,
                                F.lit(1000.0) * F.col("errors") / F.col("messages"))))
+
+
+def error_surges(spark: SparkSession, base: str, factor: float = 3) -> DataFrame:
+    """Hours in which an exception type occurs over ``factor`` times as often as in an average hour of the
+    day before. The window runs over counted hours, so it is small however many events there are."""
+    first = Chain(spark, base).t.exceptions.groupBy("source_id", "seq").agg(
+        F.min_by(F.struct("type", "ts"), "exc_idx").alias("e"))
+    hourly = (first.groupBy(F.col("e.type").alias("type"), F.date_trunc("hour", "e.ts").alias("hour"))
+              .agg(F.count("*").alias("events"), F.count_distinct("source_id").alias("sources")))
+    day_before = (Window.partitionBy("type").orderBy((F.unix_timestamp("hour") / 3600).cast("long"))
+                  .rangeBetween(-24, -1))
+    return (hourly.withColumn("previous_day", F.coalesce(F.sum("events").over(day_before), F.lit(0)).cast("long"))
+            .withColumn("surge", F.col("events") * 24 > F.lit(factor) * F.col("previous_day")))
+
+
+def issue_first_releases(spark: SparkSession, base: str) -> DataFrame:
+    """Which release brought in each issue and in which it was last seen, over routed error events."""
+    p = Chain(spark, base)
+    place = F.struct("timestamp", "source_id", "seq")
+    release = F.struct("release")  # not null itself, so that a null release counts as one
+    e = (_issue_captures(p, p.routed_errors.select("source_id", "seq", "timestamp", "release", "exceptions"))
+         .groupBy("types", "function", "filename", "release")
+         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")))
+    return (e.groupBy("types", "function", "filename")
+            .agg(F.min_by(F.struct("release", "first", "n"), "first").alias("f"),
+                 F.max_by(F.struct("release", "last"), "last").alias("l"),
+                 F.count(release).alias("releases"), F.sum("n").alias("events"))
+            .select("types", "function", "filename", F.col("f.release").alias("first_release"),
+                    F.col("f.first.timestamp").alias("first_seen"), F.col("l.release").alias("last_release"),
+                    F.col("l.last.timestamp").alias("last_seen"), "releases", "events",
+                    F.col("f.n").alias("first_release_events")))

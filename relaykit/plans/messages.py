@@ -63,3 +63,12 @@ def log_volume_per_minute(spark: SparkSession, base: str) -> DataFrame:
     ev = Chain(spark, base).messages
     return (ev.groupBy("source_id", F.date_trunc("minute", "timestamp").alias("minute"), "level")
             .agg(F.count("*").alias("messages")))
+
+
+def message_patterns(spark: SparkSession, base: str) -> DataFrame:
+    """Log messages that differ only in their numbers, grouped into patterns with one ``#`` per number."""
+    return (Chain(spark, base).messages.where(F.col("message").isNotNull())
+            .groupBy(F.regexp_replace("message", "[0-9]+", "#").alias("pattern"))
+            .agg(F.count("*").alias("messages"), F.count_distinct("source_id").alias("sources"),
+                 F.array_sort(F.collect_set("level")).alias("levels"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))

@@ -25,14 +25,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def audit_findings(spark: SparkSession, base: str) -> DataFrame:
-    """Findings per source and rule over settings, tag updates and spans, with the first seq."""
-    p = Chain(spark, base)
+def audit_findings(spark: SparkSession, base: str, chain: Chain | None = None) -> DataFrame:
+    """Findings per source and rule over settings, tag updates and spans, with the first seq. A job that
+    has built the spans already passes its ``chain``."""
+    p = chain or Chain(spark, base)
     c = p.configs
     prev_ok = cfg.ok_configs(c).select("source_id", F.col("seq").alias("__ok_seq"))
     reinit = asof_join(c.select("source_id", "seq"), prev_ok, ["source_id"], F.col("seq"),
-                       F.col("__ok_seq"), ["__ok_seq"], how="inner", strict=True,
-                       bucket_rows=p.bucket_rows)
+                       F.col("__ok_seq"), ["__ok_seq"], how="inner", strict=True)
     r = p.roots
     non_root_conflict = (~F.col("is_root") & (F.col("trace_mode").isin("given", "suppress")
                                              | F.col("start_trace_id").isNotNull()))
@@ -114,7 +114,7 @@ def clock_skew_report(spark: SparkSession, base: str) -> DataFrame:
     rec = _timed_records(p)
     prev = rec.select("source_id", F.col("seq").alias("__pseq"), F.col("ts").alias("__pts"))
     paired = asof_join(rec, prev, ["source_id"], F.col("seq"), F.col("__pseq"), ["__pts"],
-                       how="left", strict=True, bucket_rows=p.bucket_rows)
+                       how="left", strict=True)
     back = (F.unix_micros("__pts") - F.unix_micros("ts")).cast("double") / F.lit(1e6)
     return (paired.groupBy("source_id")
             .agg(F.count("*").alias("records"),
@@ -126,10 +126,9 @@ def clock_skew_report(spark: SparkSession, base: str) -> DataFrame:
 def dropped_before_init(spark: SparkSession, base: str) -> DataFrame:
     """Records lost because no valid configuration was in force at capture, per source and kind."""
     p = Chain(spark, base)
-    msgs = cfg.route_records(p.t.logs.select("source_id", "seq"), p.configs, how="left",
-                             bucket_rows=p.bucket_rows)
+    msgs = cfg.route_records(p.t.logs.select("source_id", "seq"), p.configs, how="left")
     errs = cfg.route_records(p.t.exceptions.select("source_id", "seq").distinct(), p.configs,
-                             how="left", bucket_rows=p.bucket_rows)
+                             how="left")
     lost = _union([
         msgs.where(F.col("config_seq").isNull()).select("source_id", "seq",
                                                         F.lit("message").alias("kind")),
@@ -215,8 +214,8 @@ def attachment_quarantine(spark: SparkSession, base: str, path: str | None = Non
     return spark.read.parquet(path).select("source_id", "seq", "idx", "problem")
 
 
-_HEX16 = "^[0-9a-f]{16}$"
-_HEX32 = "^[0-9a-f]{32}$"
+_HEX16 = r"\A[0-9a-f]{16}\z"
+_HEX32 = r"\A[0-9a-f]{32}\z"
 
 
 def _ref(*cols: str) -> Column:

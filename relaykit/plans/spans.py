@@ -6,7 +6,7 @@ so trees of any depth take a logarithmic number of rounds and no task holds a wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.operators import spans as sp
@@ -89,26 +89,21 @@ def nested_roots(spark: SparkSession, base: str) -> DataFrame:
 def out_of_order_finishes(spark: SparkSession, base: str) -> DataFrame:
     """First finishes of a span that was not the current span of its task at that moment."""
     p = Chain(spark, base)
-    cur = sp.current_before_finishes(p.adopt_marks, p.parents, bucket_rows=p.bucket_rows)
+    cur = sp.current_before_finishes(p.adopt_marks, p.parents)
     return (cur.where(~F.col("current_span_id").eqNullSafe(F.col("span_id")))
             .select("source_id", "task_id", "seq", "span_id", "current_span_id"))
 
 
 def trace_summaries(spark: SparkSession, base: str) -> DataFrame:
     """One row per trace: transactions, sources and spans taking part, first start and last end."""
-    r = Chain(spark, base).roots
-    roots = (r.where(F.col("is_root"))
-             .groupBy("trace_id")
-             .agg(F.count("*").alias("transactions"),
-                  F.count_distinct("source_id").alias("sources"),
-                  F.min("start_timestamp").alias("first_start"),
-                  F.max("timestamp").alias("last_end"),
-                  F.count_if(F.col("finish_seq").isNull()).alias("open_roots")))
-    span_counts = r.groupBy("trace_id").agg(F.count("*").alias("spans"))
-    return (roots.join(span_counts, "trace_id", "left")
-            .select("trace_id", "transactions", "sources",
-                    F.coalesce("spans", F.lit(0)).cast("long").alias("spans"),
-                    "first_start", "last_end", "open_roots"))
+    root = F.col("is_root")
+    return (Chain(spark, base).roots.groupBy("trace_id")
+            .agg(F.count_if(root).alias("transactions"),
+                 F.count_distinct(F.when(root, F.col("source_id"))).alias("sources"),
+                 F.count("*").alias("spans"),
+                 F.min(F.when(root, F.col("start_timestamp"))).alias("first_start"),
+                 F.max(F.when(root, F.col("timestamp"))).alias("last_end"),
+                 F.count_if(root & F.col("finish_seq").isNull()).alias("open_roots")))
 
 
 def cross_service_traces(spark: SparkSession, base: str) -> DataFrame:
@@ -161,3 +156,57 @@ def withheld_transactions(spark: SparkSession, base: str) -> DataFrame:
             .join(root_fin, ["source_id", "root_span_id"], "left")
             .select("source_id", "root_span_id", "span_id", "task_id", "start_seq",
                     F.coalesce("root_finished", F.lit(False)).alias("root_finished")))
+
+
+def span_duration_by_task(spark: SparkSession, base: str) -> DataFrame:
+    """Time spent per task and span operation, to find the tasks that hold spans open the longest. A span
+    belongs to the task it started on; nested spans each count in full."""
+    d = _seconds(F.col("timestamp"), F.col("start_timestamp"))
+    return (Chain(spark, base).spans.groupBy("source_id", "task_id", "op")
+            .agg(F.count("*").alias("spans"), F.count_if(F.col("finish_seq").isNull()).alias("open_spans"),
+                 F.sum(d).alias("total_s"), F.max(d).alias("max_s")))
+
+
+def span_self_times(spark: SparkSession, base: str) -> DataFrame:
+    """Each finished span's own time: its duration without the parts that its children cover. Overlapping
+    children count once, and only inside the span."""
+    done = Chain(spark, base).roots.where(F.col("finish_seq").isNotNull()).select(
+        "source_id", "span_id", "root_span_id", "op", "is_root", "parent_span_id",
+        F.unix_micros("start_timestamp").alias("begin"), F.unix_micros("timestamp").alias("end"))
+    outer = done.select("source_id", F.col("span_id").alias("parent_span_id"),
+                        F.col("begin").alias("outer_begin"), F.col("end").alias("outer_end"))
+    inside = (done.where(~F.col("is_root")).join(outer, ["source_id", "parent_span_id"])
+              .select("source_id", "parent_span_id", F.greatest("begin", "outer_begin").alias("begin"),
+                      F.least("end", "outer_end").alias("end")))
+    before = (Window.partitionBy("source_id", "parent_span_id").orderBy("begin", "end")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.greatest("begin", F.coalesce(F.max("end").over(before), F.col("begin")))
+    covered = (inside.withColumn("new", F.greatest(F.lit(0), F.col("end") - reached))
+               .groupBy("source_id", F.col("parent_span_id").alias("span_id"))
+               .agg(F.count("*").alias("children"), F.sum("new").alias("covered")))
+    duration = F.col("end") - F.col("begin")
+    return (done.join(covered, ["source_id", "span_id"], "left")
+            .select("source_id", "span_id", "root_span_id", "op",
+                    F.coalesce("children", F.lit(0)).cast("long").alias("children"),
+                    duration.alias("duration_us"),
+                    (F.greatest(duration, F.lit(0)) - F.coalesce("covered", F.lit(0))).cast("long")
+                    .alias("self_us")))
+
+
+def service_call_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Which service calls which, from roots that continue a remote trace, with call counts and times. A
+    service is a source without the number at its end; the caller is null when its span is unknown."""
+    service = lambda c: F.regexp_replace(c, r"-[0-9]+\z", "")
+    r = Chain(spark, base).roots
+    calls = r.where(F.col("is_root") & F.col("parent_span_id").isNotNull())
+    spans_of = r.join(calls.select("trace_id").distinct(), "trace_id", "left_semi").select(
+        "trace_id", F.col("span_id").alias("parent_span_id"), F.col("source_id").alias("caller_id"))
+    callers = (calls.select("source_id", "span_id", "trace_id", "parent_span_id")
+               .join(spans_of, ["trace_id", "parent_span_id"])
+               .where((F.col("caller_id") != F.col("source_id")) | (F.col("parent_span_id") != F.col("span_id")))
+               .groupBy("source_id", "span_id").agg(F.min("caller_id").alias("caller_id")))
+    d = _seconds(F.col("timestamp"), F.col("start_timestamp"))
+    return (calls.join(callers, ["source_id", "span_id"], "left")
+            .groupBy(service(F.col("caller_id")).alias("caller"), service(F.col("source_id")).alias("callee"))
+            .agg(F.count("*").alias("calls"), F.count_if(F.col("finish_seq").isNull()).alias("open_calls"),
+                 F.sum(d).alias("total_s"), F.max(d).alias("max_s")))

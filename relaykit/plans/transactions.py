@@ -25,8 +25,7 @@ def transactions(spark: SparkSession, base: str, seed: int = 42, samplers=None)
 
 
 def _latest(p: Chain) -> DataFrame:
-    rows = tx.transaction_rows(p.transactions)
-    return (tx.latest_revisions(rows)
+    return (tx.transaction_rows(p.latest_transactions)
             .select("source_id", "root_span_id", "event_id",
                     F.col("revision").alias("revisions"), "name", "trace_id", "start_timestamp",
                     "timestamp", F.size("spans").cast("int").alias("child_count")))
@@ -95,9 +94,29 @@ def transaction_op_breakdown(spark: SparkSession, base: str) -> DataFrame:
     the child spans in the last revision of each transaction and their total and longest
     duration in seconds. The spans of one transaction are exploded from its row, so the work
     spreads with the transactions."""
-    rows = tx.latest_revisions(tx.transaction_rows(Chain(spark, base).transactions))
+    rows = tx.transaction_rows(Chain(spark, base).latest_transactions)
     child = F.explode("spans").alias("c")
     d = _seconds(F.col("c.timestamp"), F.col("c.start_timestamp"))
     return (rows.select("name", child)
             .groupBy("name", F.col("c.op").alias("op"))
             .agg(F.count("*").alias("spans"), F.sum(d).alias("total_s"), F.max(d).alias("max_s")))
+
+
+def late_finish_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source, spans whose first finish came after their transaction was first emitted."""
+    p = Chain(spark, base)
+    kept = p.decisions.where("kept").select("source_id", "root_span_id")
+    first = (p.completions.where("revision = 1").join(kept, ["source_id", "root_span_id"], "left_semi")
+             .select("source_id", "root_span_id", F.col("seq").alias("first_seq")))
+    spans = p.roots.select("source_id", "root_span_id", "finish_seq", "timestamp")
+    # The mark that completes a transaction is the first finish of one of its spans.
+    marks = (spans.join(first, ["source_id", "root_span_id"]).groupBy("source_id", "root_span_id")
+             .agg(F.max(F.when(F.col("finish_seq") == F.col("first_seq"), F.col("timestamp"))).alias("emitted_at"),
+                  F.count_if(F.col("finish_seq") > F.col("first_seq")).alias("late")))
+    late = (spans.join(first, ["source_id", "root_span_id"]).where(F.col("finish_seq") > F.col("first_seq"))
+            .groupBy("source_id", "root_span_id").agg(F.max("timestamp").alias("last_finish")))
+    return (marks.join(late, ["source_id", "root_span_id"], "left").groupBy("source_id")
+            .agg(F.sum("late").alias("late_spans"), F.count_if(F.col("late") > 0).alias("transactions"),
+                 F.count("*").alias("emitted"),
+                 F.max(_seconds(F.col("last_finish"), F.col("emitted_at"))).alias("max_delay_s"))
+            .where("late_spans > 0"))

@@ -7,7 +7,10 @@ tables) live under the cluster's shared checkpoint folder, ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +49,51 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/relaykit/{name}-{uuid.uuid4().hex}"
 
 
+#: Folders of intermediate tables that this process has written and not removed.
+_intermediate: list[str] = []
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for an intermediate table, which ``intermediates`` removes."""
+    _intermediate.append(fresh_dir(spark, name))
+    return _intermediate[-1]
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of the block, the intermediate tables that jobs wrote inside it. Write or
+    collect all results within the block: DataFrames made there can't be read any more after it."""
+    before = len(_intermediate)
+    try:
+        yield
+    finally:
+        for folder in _intermediate[before:]:
+            remove_own_folder(spark, folder)
+        del _intermediate[before:]
+
+
+def job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The output folder of a job under the shared root: the same for every run on the same inputs, so
+    that a rerun replaces what the last one wrote."""
+    digest = hashlib.md5(repr(inputs).encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/relaykit/{name}-{digest}"
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as a Parquet table in a new folder under the shared root and returns a plan
     that reads it back: one job, a short lineage, and file statistics for adaptive planning."""
     spark = df.sparkSession
-    path = fresh_dir(spark, name)
+    path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists, in any file system that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Deletes a folder that a job of this run created under the shared root (and nothing else)."""
     if not folder.startswith(shared_root(spark) + "/relaykit/"):

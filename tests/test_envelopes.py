@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
+from relaykit.operators import ordered
 from relaykit.operators.ordered import asof_join, running_sum
 from relaykit.plans.chain import Chain
 from relaykit.sources.archive import (FAKE_PROJECT_DIR, decode_envelopes, read_archive_files,
@@ -39,7 +41,7 @@ def test_transaction_length_counts_one_more_byte(spark, small):
 
 
 def test_archive_round_trip(spark, small, tmp_path):
-    feed = Chain(spark, small).feed
+    feed = Chain(spark, small).framed
     write_envelopes(feed, str(tmp_path / "archive"), max_per_file=50)
     items = decode_envelopes(read_archive_files(spark, str(tmp_path / "archive")))
     assert items.where(F.col("error").isNotNull()).count() == 0
@@ -67,22 +69,30 @@ def test_decoder_flags_defects(spark):
                    (0, 2, None), (0, 3, "bad_json"), (0, 4, "missing_body")]
 
 
-def test_asof_join_bucketed_equals_plain(spark):
-    # One hot key with many rows, so the bucketed path splits it.
-    left = spark.range(0, 2000).select(F.lit("hot").alias("k"), (F.col("id") * 3).alias("o"))
-    right = spark.range(0, 300).select(F.lit("hot").alias("k"), (F.col("id") * 17 + 1).alias("r"),
-                                       (F.col("id") * 10).alias("v"))
-    plain = asof_join(left, right, ["k"], "o", "r", ["v"], bucket_rows=1 << 20)
-    bucketed = asof_join(left, right, ["k"], "o", "r", ["v"], bucket_rows=64)
-    assert sorted(plain.collect()) == sorted(bucketed.collect())
-    row = {r.o: r.v for r in bucketed.collect()}
-    assert row[0] is None and row[3] == 0 and row[18] == 0 and row[21] == 10
+def _hot_key(spark, step, count):
+    """One key with many orders, and one order far beyond the others."""
+    orders = [i * step for i in range(count)] + [1 << 50]
+    return spark.createDataFrame([("hot", o) for o in orders], "k string, o long")
 
 
-def test_running_sum_bucketed(spark):
-    df = spark.range(0, 1000).select(F.lit("a").alias("k"), (F.col("id") * 7).alias("o"))
-    out = running_sum(df, ["k"], "o", F.lit(1), "n", bucket_rows=50)
-    assert {r.o: r.n for r in out.collect()} == {i * 7: i + 1 for i in range(1000)}
+@pytest.mark.parametrize("bits", [20, 6])
+def test_asof_join_crosses_buckets(spark, monkeypatch, bits):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", bits)
+    left = _hot_key(spark, 3, 2000)
+    right = _hot_key(spark, 17, 300).select("k", (F.col("o") + 1).alias("r"), (F.col("o") * 2).alias("v"))
+    for strict in (True, False):
+        rows = asof_join(left, right, ["k"], "o", "r", ["v"], strict=strict).collect()
+        orders = [i * 17 for i in range(300)] + [1 << 50]
+        want = {r.o: max((2 * o for o in orders if o + 1 < r.o + (not strict)), default=None) for r in rows}
+        assert len(rows) == 2001 and {r.o: r.v for r in rows} == want
+    assert asof_join(left, right, ["k"], "o", "r", ["v"], how="inner").count() == 2000
+
+
+@pytest.mark.parametrize("bits", [20, 5])
+def test_running_sum_crosses_buckets(spark, monkeypatch, bits):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", bits)
+    out = running_sum(_hot_key(spark, 7, 1000), ["k"], "o", F.lit(1), "n")
+    assert {r.o: r.n for r in out.collect()} == {**{i * 7: i + 1 for i in range(1000)}, 1 << 50: 1001}
 
 
 def test_fake_destination_gets_its_own_folder(spark, tmp_path):

@@ -4,12 +4,13 @@ independence from partitioning."""
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from relaykit.operators.envelopes import encode_events
 from relaykit.operators.tags import merge_tags, tag_snapshots
-from relaykit.plans import messages, quality, transactions
+from relaykit.plans import configs, messages, quality, transactions
 
 
 def test_release_tag_is_stored_like_any_other(spark):
@@ -47,16 +48,19 @@ def test_named_sampler_rules(spark, odd):
     plain = {(r.source_id, r.root_span_id): (r.reason, r.kept)
              for r in transactions.sampling_decisions(spark, odd).collect()}
     rules = {"always": F.lit(True), "by_route": F.col("name").isNotNull()}
-    ruled = transactions.sampling_decisions(spark, odd, samplers=rules)
-    for r in ruled.collect():
-        reason, kept = plain[(r.source_id, r.root_span_id)]
+    samplers, kept = defaultdict(set), set()
+    for r in configs.config_history(spark, odd).collect():
+        samplers[r.source_id].add(r.sampler)
+    for r in transactions.sampling_decisions(spark, odd, samplers=rules).collect():
+        reason, without = plain[(r.source_id, r.root_span_id)]
         assert r.reason == reason
-        if reason != "sampler":
-            assert r.kept == kept
+        if reason == "sampler":
+            assert not without
+            kept.add(r.kept)
+            assert not r.kept or samplers[r.source_id] & {"always", "by_route"}
         else:
-            assert kept is False
-    sampled = [r for r in ruled.collect() if r.reason == "sampler"]
-    assert sampled
+            assert r.kept == without
+    assert True in kept
 
 
 def test_results_ignore_partitioning(spark, small):

@@ -1,13 +1,14 @@
-"""The bucketed (skew-safe) path of the ordered operators gives the same results end to end.
+"""Results do not depend on how the order of a source is cut into buckets.
 
-At sample scale no source is big enough to need buckets, so the job chain normally takes the
-one-window path. Here a tiny bucket size forces every source with more than a few dozen rows,
-the hot source above all, through the bucketed as-of joins and running sums.
+At sample scale every source fits one bucket. Here tiny buckets cut every source, the hot one above
+all, so that state must be carried from bucket to bucket.
 """
 
 from __future__ import annotations
 
+from relaykit.operators import ordered
 from relaykit.operators import transactions as tx
+from relaykit.operators.envelopes import number_envelopes
 from relaykit.plans.chain import Chain
 
 
@@ -19,20 +20,19 @@ def _map_items(rows):
     return [(s, q, sorted(t.items()) if t else None) for s, q, t in rows]
 
 
-def test_bucketed_chain_matches_plain(spark, small):
-    plain = Chain(spark, small)
-    bucketed = Chain(spark, small, bucket_rows=40)
-    assert plain.bucket_rows is None
-    assert bucketed.bucket_rows == 40
-    cols = ["source_id", "seq", "event_id", "config_seq", "release"]
-    assert _rows(bucketed.routed_messages, cols) == _rows(plain.routed_messages, cols)
-    tag_cols = ["source_id", "seq", "tags"]
-    assert _map_items(_rows(bucketed.tagged_messages, tag_cols)) == _map_items(
-        _rows(plain.tagged_messages, tag_cols))
+def _results(chain):
     span_cols = ["source_id", "span_id", "enclosing_span_id", "root_span_id", "trace_id"]
-    assert _rows(bucketed.roots, span_cols) == _rows(plain.roots, span_cols)
-    tx_cols = ["source_id", "root_span_id", "revision", "seq", "event_id"]
-    assert _rows(tx.transaction_rows(bucketed.transactions), tx_cols) == _rows(
-        tx.transaction_rows(plain.transactions), tx_cols)
-    feed_cols = ["source_id", "position", "event_id", "revision"]
-    assert _rows(bucketed.feed, feed_cols) == _rows(plain.feed, feed_cols)
+    return {
+        "routed": _rows(chain.routed_messages, ["source_id", "seq", "event_id", "config_seq", "release"]),
+        "tagged": _map_items(_rows(chain.tagged_messages, ["source_id", "seq", "tags"])),
+        "roots": _rows(chain.roots, span_cols),
+        "transactions": _rows(tx.transaction_rows(chain.transactions),
+                              ["source_id", "root_span_id", "revision", "seq", "event_id"]),
+        "feed": _rows(number_envelopes(chain.feed), ["source_id", "position", "event_id", "revision"]),
+    }
+
+
+def test_small_buckets_change_nothing(spark, small, monkeypatch):
+    whole = _results(Chain(spark, small))
+    monkeypatch.setattr(ordered, "BUCKET_BITS", 6)
+    assert _results(Chain(spark, small)) == whole

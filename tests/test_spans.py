@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from relaykit.operators import ordered
 from relaykit.operators import spans as sp
 from relaykit.operators import transactions as tx
 from relaykit.sources.schemas import SPAN_MARKS
@@ -55,17 +56,28 @@ def as_rows(marks, source="svc"):
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_enclosing_spans_match_replay(spark, seed):
+def test_enclosing_spans_match_replay(spark, seed, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", 3)
     rng = random.Random(seed)
     marks = random_marks(rng)
     df = spark.createDataFrame(as_rows(marks), SPAN_MARKS).withColumn(
         "ts", F.timestamp_seconds(F.col("seq")))
     spans = sp.pair_spans(df)
     got = {r.span_id: r.enclosing_span_id
-           for r in sp.infer_parents(df, spans, bucket_rows=4).collect()}
+           for r in sp.infer_parents(df, spans).collect()}
     assert got == replay(marks)
 
 
+def test_marks_before_the_start_change_nothing(spark):
+    marks = [(1, "t", "start", "outer"), (2, "t", "adopt", "late"), (3, "t", "finish", "early"),
+             (4, "t", "start", "late"), (5, "t", "start", "early"), (6, "t", "start", "inner")]
+    df = spark.createDataFrame(as_rows(marks), SPAN_MARKS).withColumn("ts", F.timestamp_seconds(F.col("seq")))
+    spans = sp.pair_spans(df)
+    got = {r.span_id: r.enclosing_span_id for r in sp.infer_parents(df, spans).collect()}
+    assert got == replay(marks) == {"outer": None, "late": "outer", "early": "late", "inner": "early"}
+    assert {r.trace_mode for r in spans.collect()} == {None}
+
+
 def test_pairing_first_finish_wins_and_overrides(spark):
     rows = [
         ("s", 1, "t", "start", "a", "root", None, "op0", None, {"k": "v"}),
