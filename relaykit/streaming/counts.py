@@ -16,6 +16,7 @@ from relaykit.operators import tags as tg
 from relaykit.plans.messages import level_environment_counts
 from relaykit.session import ensure_utc, materialise
 from relaykit.sources.schemas import LOGS
+from relaykit.streaming.envelopes import earlier_batches
 
 
 def start_message_counts_stream(spark: SparkSession, configs: DataFrame, snapshots: DataFrame,
@@ -30,12 +31,9 @@ def start_message_counts_stream(spark: SparkSession, configs: DataFrame, snapsho
         fresh = batch.dropDuplicates(["source_id", "seq"]).select("source_id", "seq", "ts",
                                                                   "message", "log_level",
                                                                   "level_text", "tags")
-        try:
-            earlier = spark.read.parquet(f"{out}/seen").where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier.select("source_id", "seq"), ["source_id", "seq"],
-                               "left_anti")
-        except Exception:
-            pass
+        earlier = earlier_batches(spark, f"{out}/seen", batch_id)
+        if earlier is not None:
+            fresh = fresh.join(earlier.select("source_id", "seq"), ["source_id", "seq"], "left_anti")
         fresh = materialise(fresh, "stream-batch")
         fresh.select("source_id", "seq").write.mode("overwrite").parquet(
             f"{out}/seen/batch_id={batch_id}")

@@ -10,9 +10,10 @@ the start and first finish of every span seen and the last revision emitted.
 
 After each batch the open-span count is replayed in seq order over the spans seen; each return
 to zero is a completion and the latest one is emitted when it differs from what was last
-emitted. A finish that arrives before its start is held until the start arrives. The root's
-sampling decision uses the configuration in force at its start and the same repeatable draw as
-the batch job. When the watermark passes a transaction's last mark by more than ``timeout``, a
+emitted. A late span can lower the number of completions again, so emissions carry a counter of
+their own (``emission``), and the last one counts. A finish that arrives before its start is held
+until the start arrives. The root's sampling decision uses the configuration in force at its start:
+a named sampler's rule, or the same repeatable draw as the batch job. When the watermark passes a transaction's last mark by more than ``timeout``, a
 transaction that never completed is emitted once with ``expired`` true, and its state is dropped.
 """
 
@@ -20,10 +21,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,7 +32,7 @@ OUTPUT_SCHEMA = (
     "source_id string, root_span_id string, event_id string, revision int, child_count int, "
     "expired boolean, seq long, name string, trace_id string, start_timestamp timestamp, "
     "timestamp timestamp, root_op string, root_description string, root_tags string, "
-    "root_parent_span_id string, spans string")
+    "root_parent_span_id string, spans string, sampler string, emission int")
 
 STATE_SCHEMA = "doc string"
 
@@ -47,7 +48,9 @@ def _keep(start: dict, seed: int, source_id: str, root_span_id: str) -> bool:
     if start.get("trace_mode") == "suppress":
         return False
     rate, sampler = start.get("rate"), start.get("sampler")
-    if sampler is not None or rate is None:
+    if sampler is not None:
+        return start["rule"]
+    if rate is None:
         return False
     return _draw(seed, source_id, root_span_id) < rate
 
@@ -104,7 +107,7 @@ def _emission(doc: dict, source_id: str, root_span_id: str, expired: bool) -> di
         "root_tags": json.dumps(root_fin.get("tags") if root_fin.get("tags") is not None
                                 else root["tags"]),
         "root_parent_span_id": root["parent_span_id"],
-        "spans": json.dumps(children),
+        "spans": json.dumps(children), "sampler": root["sampler"], "emission": doc["emissions"],
     }
 
 
@@ -124,7 +127,7 @@ def make_state_function(seed: int = 42, timeout_ms: int = 3_600_000):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         source_id, root_span_id = key
         doc = json.loads(state.get[0]) if state.exists else {"spans": {}, "last": None,
-                                                             "max_ts": 0, "kept": None}
+                                                             "max_ts": 0, "kept": None, "emissions": 0}
         if state.hasTimedOut:
             if doc.get("kept") and doc.get("last") is None:
                 row = _emission(doc, source_id, root_span_id, expired=True)
@@ -145,7 +148,8 @@ def make_state_function(seed: int = 42, timeout_ms: int = 3_600_000):
                         "given": r.trace_mode == "given", "trace_mode": r.trace_mode,
                         "configured": bool(r.configured),
                         "rate": None if pd.isna(r.rate) else float(r.rate),
-                        "sampler": None if r.sampler is None or pd.isna(r.sampler) else r.sampler}
+                        "sampler": None if r.sampler is None or pd.isna(r.sampler) else r.sampler,
+                        "rule": bool(r.rule)}
                 elif r.kind == "finish" and (span.get("finish") is None
                                              or r.seq < span["finish"]["seq"]):
                     span["finish"] = {"seq": int(r.seq), "ts": ts, "op": r.op,
@@ -158,21 +162,24 @@ def make_state_function(seed: int = 42, timeout_ms: int = 3_600_000):
             if row is not None:
                 sig = [row["revision"], row["seq"], row["child_count"]]
                 if sig != doc["last"]:
-                    doc["last"] = sig
+                    doc["last"], doc["emissions"] = sig, doc["emissions"] + 1
                     yield pd.DataFrame([row])
         state.update((json.dumps(doc),))
-        state.setTimeoutTimestamp(doc["max_ts"] // 1000 + timeout_ms)
+        # One clock far ahead moves the watermark past later marks; Spark accepts no timeout before it.
+        state.setTimeoutTimestamp(max(doc["max_ts"] // 1000 + timeout_ms, state.getCurrentWatermarkMs() + 1))
     return update
 
 
 def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "1 hour",
-                        timeout_ms: int = 3_600_000, seed: int = 42) -> DataFrame:
+                        timeout_ms: int = 3_600_000, seed: int = 42,
+                        samplers: Mapping[str, Column] | None = None) -> DataFrame:
     """The stateful stream of transaction emissions.
 
     ``marks`` is a streaming DataFrame of span marks with ``root_span_id`` (and optionally
     ``top_start_seq``, the start seq of the outermost span around the mark's span); ``history``
     the batch routing dimension (``configs.config_history``) to look up the configuration at
-    each mark.
+    each mark. ``samplers`` holds a rule per named sampler, a boolean column over the root's start
+    mark (``name``, ``op``, ``description``, ``tags``); a sampler without a rule keeps nothing.
     """
     cfg = history.select("source_id", "valid_from", "valid_to",
                          F.col("traces_sample_rate").alias("rate"), "sampler")
@@ -195,7 +202,10 @@ def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "
     cols = ["source_id", "root_span_id", "seq", "ts", "kind", "span_id", "name", "trace_mode",
             "trace_id", "parent_span_id", "op", "description", "tags", "configured", "rate",
             "sampler"]
-    return (joined.select(*cols)
+    rule = F.lit(False)
+    for name, expr in (samplers or {}).items():
+        rule = F.when(F.col("sampler") == name, F.coalesce(expr, F.lit(False))).otherwise(rule)
+    return (joined.select(*cols, rule.alias("rule"))
             .groupBy("source_id", "root_span_id")
             .applyInPandasWithState(make_state_function(seed, timeout_ms), OUTPUT_SCHEMA,
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
@@ -224,7 +234,8 @@ def emissions_as_transactions(emitted: DataFrame) -> DataFrame:
 def start_transaction_stream(spark, marks_dir: str, history: DataFrame, out: str, checkpoint: str,
                              watermark: str = "1 hour", timeout_ms: int = 3_600_000,
                              seed: int = 42, drain: bool = True,
-                             max_files_per_trigger: int | None = None):
+                             max_files_per_trigger: int | None = None,
+                             samplers: Mapping[str, Column] | None = None):
     """Runs ``stream_transactions`` over the enriched mark files in ``marks_dir`` and appends its
     emissions to the Parquet table ``out``."""
     from relaykit.session import ensure_utc, materialise
@@ -239,7 +250,8 @@ def start_transaction_stream(spark, marks_dir: str, history: DataFrame, out: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     emitted = stream_transactions(reader.parquet(marks_dir), materialise(history, "stream-history"),
-                                  watermark=watermark, timeout_ms=timeout_ms, seed=seed)
+                                  watermark=watermark, timeout_ms=timeout_ms, seed=seed,
+                                  samplers=samplers)
     writer = (emitted.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="10 seconds")
@@ -249,7 +261,7 @@ def start_transaction_stream(spark, marks_dir: str, history: DataFrame, out: str
 def start_transaction_envelope_stream(spark, emitted_dir: str, configs: DataFrame,
                                       snapshots: DataFrame, out: str, checkpoint: str,
                                       drain: bool = True):
-    """Frames the non-expired emissions landing in ``emitted_dir`` and archives them per batch
+    """Frames the last non-expired emission per transaction and batch and archives them per batch
     (``envelopes/batch_id=<n>`` table and ``archive/batch_id=<n>`` gzip text), replacing a retried
     batch's own output."""
     from relaykit.operators.envelopes import encode_transactions
@@ -262,7 +274,9 @@ def start_transaction_envelope_stream(spark, emitted_dir: str, configs: DataFram
     schema = spark.read.parquet(emitted_dir).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = emissions_as_transactions(batch.where(~F.col("expired")))
+        last = batch.groupBy("source_id", "root_span_id").agg(F.max("emission").alias("emission"))
+        rows = emissions_as_transactions(
+            batch.where(~F.col("expired")).join(last, ["source_id", "root_span_id", "emission"], "left_semi"))
         env = encode_transactions(rows, configs, snapshots)
         table = f"{out}/envelopes/batch_id={batch_id}"
         (env.select("event_id", "revision", "source_id", "seq", "project_id", "body")
@@ -279,10 +293,10 @@ def start_transaction_envelope_stream(spark, emitted_dir: str, configs: DataFram
 
 
 def read_transaction_archive(spark, out: str) -> DataFrame:
-    """Per transaction, the last envelope written: greatest revision, then latest batch."""
-    from pyspark.sql import Window
+    """Per transaction, the last envelope written to the archive."""
+    from relaykit.sources.archive import read_archive_bodies
 
-    env = spark.read.parquet(f"{out}/envelopes")
-    w = Window.partitionBy("event_id").orderBy(F.col("revision").desc(), F.col("batch_id").desc())
-    return (env.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
+    keys = spark.read.parquet(f"{out}/envelopes").select("event_id", "source_id", "project_id").distinct()
+    return (read_archive_bodies(spark, f"{out}/archive").groupBy("event_id")
+            .agg(F.max_by("body", "batch_id").alias("body")).join(keys, "event_id")
             .select("event_id", "source_id", "project_id", "body"))
