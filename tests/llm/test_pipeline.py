@@ -16,7 +16,7 @@ def test_stages_take_effect(spark, tmp_path):
     rows = [(i, t, "en", "s", len(t or "")) for i, t in texts.items()]
     spark.createDataFrame(rows + rows[:2], "doc_id long, text string, lang string, source string, n_chars long"
                           ).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(i, 1, int(200 <= i < 260)) for i in range(100, 250)], "doc_id long, quality int, toxic int"
+    spark.createDataFrame([(i, 1, int(200 <= i < 260)) for i in range(260)], "doc_id long, quality int, toxic int"
                           ).write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([("b1", leaked)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
