@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from relaykit.plans import errors, messages, tags
+from relaykit.plans.chain import Chain
 
 
 def _rows(base, name):
@@ -87,3 +88,20 @@ def test_message_attachments(spark, data_dir, folder):
     got = {(r.source_id, r.seq): list(r.attachments)
            for r in messages.message_attachments(spark, base).collect()}
     assert got == want
+
+
+def test_issue_first_releases(spark, small):
+    chain = Chain(spark, small)
+    issues = defaultdict(list)
+    captures = errors._issue_captures(chain, chain.routed_errors.select(
+        "source_id", "seq", "timestamp", "release", "exceptions"))
+    for r in captures.collect():
+        issues[(tuple(r.types), r.function, r.filename)].append((r.timestamp, r.source_id, r.seq, r.release))
+    want = {}
+    for key, rows in issues.items():
+        rows.sort(key=lambda r: r[:3])
+        releases = [r[3] for r in rows]
+        want[key] = (releases[0], rows[0][0], releases[-1], rows[-1][0], len(set(releases)), len(rows),
+                     releases.count(releases[0]))
+    got = {(tuple(r.types), r.function, r.filename): tuple(r)[3:] for r in errors.issue_first_releases(spark, small).collect()}
+    assert got == want
