@@ -1,11 +1,12 @@
 """Secrets in texts: known forms, and strings too random to be written by hand.
 
-Known forms are found by fixed patterns. For the rest, every long run of letters and digits gets an
-inferred encoding (hexadecimal, base 32 or base 64) and three tests of randomness: chi-squared
-uniformity over the encoding's alphabet, the number of runs above and below its middle, and the
-correlation of neighbouring symbols. How random ordinary writing looks at each length is measured
-on the letters of the same texts. That turns the test results into p-values, and a false-discovery
-procedure over all candidates decides which ones are reported.
+Known forms are found by fixed patterns. For the rest, every long run of letters, digits and the signs
+of base 64 is weighed in bits: how much likelier it is as random symbols of an encoding than as
+ordinary writing. Ordinary writing is a model of names and words, whose letter pairs are those of
+English and of the short words of the same texts. A run is split at its signs, so a key inside a
+path is weighed without the path. Ordinary writing gains ``b`` bits with a probability of two to the
+power of minus ``b`` at most, which gives p-values, and a false-discovery procedure over the candidates
+of each class of length decides which ones are reported.
 """
 
 from __future__ import annotations
@@ -30,80 +31,122 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: One of these is in every text that ASSIGN can match, in lower case.
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
-#: Encodings in the order in which they are tried: name, symbols in order.
+#: Encodings of one string without signs, from the fewest symbols to the most.
 DIGITS, UPPER, SMALL = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", UPPER + SMALL + DIGITS + "+/",
-             UPPER + SMALL + DIGITS + "-_"]
+ENCODINGS = [DIGITS + "abcdef", DIGITS + "ABCDEF", SMALL, UPPER, UPPER + "234567", DIGITS + SMALL, DIGITS + UPPER]
+SIGNS = "+/-_"
 
 #: Classes of length; a string belongs to the last one that it reaches.
 LENGTHS = (20, 32, 48, 64)
-#: Steps of evidence against randomness, each a factor of two in probability.
-STEPS = 24
+#: Bits of evidence that are told apart; more count as the most.
+STEPS = 64
 #: Share of reported random strings that may be ordinary writing.
 FALSE_DISCOVERIES = 0.05
+#: Evidence lost since its peak that ends a candidate.
+DROP = 10
+
+#: Bits that each letter costs in English at the start of a word (first row) and after a to z.
+ENGLISH = """
+35454477397555459543665789 95469879597343969332669869 49682999539399479569399939
+39693994595399399582499999 56951999299699499947499969 58436579799553956334967469
+49994599299599299495399979 59892954399473799445399999 39991999399989399697999999
+66465469998552379633969897 79790999999999799999599999 59991969399896949649596999
+39952599399399399945488949 35991999599959439967599999 49333839599676499942679979
+84548489797542659254465999 39962998599399449373799959 99999999999999999999099999
+38752859399955479545598959 69592995399699559932499969 49893992399789499445598959
+45573869499343849433999999 19991999399989599999999999 39994992199796399559999999
+49293999499999729973999789 98796999499773519933984999 39991699399999699979999959
+""".split()
+#: How often names go from a small letter, capital, digit or sign (rows) to each of them.
+TURNS = [[0.84, 0.08, 0.04, 0.04], [0.40, 0.50, 0.05, 0.05], [0.10, 0.10, 0.70, 0.10], [0.50, 0.25, 0.20, 0.05]]
 
 _HEX = np.isin(np.arange(256), list(b"0123456789abcdef"))
-_TOKEN = np.isin(np.arange(256), list((DIGITS + UPPER + SMALL + "+/-_").encode()))
-_DIGIT = np.isin(np.arange(256), list(DIGITS.encode()))
-_LETTER = np.isin(np.arange(256), list(SMALL.encode()))
-_Z = np.linspace(0, 20, 2001)
-_BITS = np.array([-math.log2(max(math.erfc(z / math.sqrt(2)), 1e-80)) for z in _Z])
-
-
-def evidence(symbols: np.ndarray, size: int) -> np.ndarray:
-    """Evidence against randomness of each row of symbols (0 to ``size`` - 1), from 0 (none) to
-    ``STEPS`` - 1: minus the binary logarithm of the smallest of three p-values times three."""
-    rows, length = symbols.shape
-    counts = np.bincount((np.arange(rows)[:, None] * size + symbols).ravel(), minlength=rows * size)
-    expected, free = length / size, size - 1
-    chi = ((counts.reshape(rows, size) - expected) ** 2).sum(axis=1) / expected
-    uniform = np.maximum((np.cbrt(chi / free) - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free)), 0)
-    high = symbols >= size // 2
-    runs = 1 + (high[:, 1:] != high[:, :-1]).sum(axis=1)
-    above = high.sum(axis=1)
-    twice = 2.0 * above * (length - above)
-    spread = np.sqrt(np.maximum(twice * (twice - length), 1) / (length ** 2 * (length - 1)))
-    runs_z = np.where(twice > 0, np.abs(runs - 1 - twice / length) / spread, 20)
-    centred = symbols - symbols.mean(axis=1, keepdims=True)
-    variance = np.maximum((centred ** 2).sum(axis=1), 1e-9)
-    serial = np.abs((centred[:, 1:] * centred[:, :-1]).sum(axis=1) / variance) * math.sqrt(length)
-    worst = np.maximum(np.maximum(uniform, runs_z), serial)
-    return np.clip(np.interp(worst, _Z, _BITS) - math.log2(3), 0, STEPS - 1).astype(np.int64)
-
-
-def candidate(text: str) -> int | None:
-    """Class and evidence of a run of letters and digits, as one number; None for what is not in
-    any of the encodings."""
-    for symbols in ENCODINGS:
-        if all(c in symbols for c in set(text)):
-            values = np.array([[symbols.index(c) for c in text]])
-            reached = sum(len(text) >= n for n in LENGTHS) - 1
-            return reached * STEPS + int(evidence(values, len(symbols))[0])
-    return None
-
-
-def ordinary(texts: Texts) -> np.ndarray:
-    """Per text, how many pieces of its own letters have each class and evidence. The letters are
-    cut, one after the other, into pieces of each of ``LENGTHS`` in turn."""
-    n, cycle = len(texts.bounds) - 1, sum(LENGTHS)
-    lower = LOWER[texts.data]
-    at = np.flatnonzero(_LETTER[lower])
-    letters = lower[at].astype(np.int64) - ord("a")
-    first = np.searchsorted(at, texts.bounds)
-    found, offset = np.zeros(n * len(LENGTHS) * STEPS, dtype=np.int64), 0
-    for place, length in enumerate(LENGTHS):
-        pieces = np.maximum(np.diff(first) - offset - length + cycle, 0) // cycle
-        rows = np.repeat(np.arange(n), pieces)
-        number = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = first[rows] + number * cycle + offset
-        offset += length
-        if len(begin):
-            seen = evidence(letters[begin[:, None] + np.arange(length)], 26)
-            found += np.bincount((rows * len(LENGTHS) + place) * STEPS + seen, minlength=len(found))
-    return found.reshape(n, -1)
-
-
-def find_spans(texts: Texts) -> tuple[list[list[tuple[int, int, int]]], list[list[tuple[int, int, int]]]]:
+_TOKEN = np.isin(np.arange(256), list((DIGITS + UPPER + SMALL + SIGNS).encode()))
+_SIGN = np.isin(np.arange(256), list(SIGNS.encode()))
+_LETTER = np.isin(np.arange(256), list((UPPER + SMALL).encode()))
+_CAPITAL = np.isin(np.arange(256), list(UPPER.encode()))
+#: Bit ``i`` tells whether a byte is in encoding ``i``.
+_ENCODED = sum(np.isin(np.arange(256), list(e.encode())).astype(np.int64) << i for i, e in enumerate(ENCODINGS))
+
+
+def letter_pairs(texts: Texts) -> np.ndarray:
+    """How often each letter stands at the start of a word and after each other letter, as in
+    ``ENGLISH``, in words that are too short to be candidates."""
+    data = texts.data
+    runs = texts.words(_TOKEN)
+    edges = np.zeros(len(data) + 1, dtype=np.int64)
+    short = runs.ends - runs.starts < LENGTHS[0]
+    edges[runs.starts[short]] += 1
+    edges[runs.ends[short]] -= 1
+    counted = (np.cumsum(edges[:-1]) > 0) & _LETTER[data]
+    before = np.zeros(len(data), dtype=np.int64)
+    inside = counted[1:] & counted[:-1] & ~(_CAPITAL[data[1:]] & ~_CAPITAL[data[:-1]])
+    before[1:] = np.where(inside, LOWER[data[:-1]].astype(np.int64) - ord("a") + 1, 0)
+    at = np.flatnonzero(counted)
+    return np.bincount(before[at] * 26 + LOWER[data[at]] - ord("a"), minlength=27 * 26)
+
+
+def writing_costs(pairs: np.ndarray) -> np.ndarray:
+    """Bits that each byte costs after each other one in ordinary writing, given ``letter_pairs``. A
+    space before stands for the start of a run."""
+    english = np.exp2(-np.array([list(map(int, row)) for row in ENGLISH], dtype=float))
+    own = pairs.reshape(27, 26) + 1.0
+    letters = -np.log2(english / english.sum(axis=1, keepdims=True) / 2 + own / own.sum(axis=1, keepdims=True) / 2)
+    costs = np.zeros((256, 256))
+    for turns, group in zip([TURNS[3], *TURNS], (" ", SMALL, UPPER, DIGITS, SIGNS)):
+        for a in group.encode():
+            for turn, to in zip(turns, (SMALL, UPPER, DIGITS, SIGNS)):
+                codes = np.frombuffer(to.encode(), dtype=np.uint8)
+                starts = not _LETTER[a] or (to is UPPER and group is SMALL)
+                each = letters[0 if starts else LOWER[a] - ord("a") + 1] if to in (SMALL, UPPER) else math.log2(len(to))
+                costs[a, codes] = each - math.log2(turn)
+            if _TOKEN[a + 1]:  # alphabets and other series
+                costs[a, a + 1] = min(costs[a, a + 1], 3)
+    return costs
+
+
+def candidates(run: np.ndarray, costs: np.ndarray) -> list[tuple[int, int, int]]:
+    """Parts of a run of letters, digits and signs that may be random, as ``(start, end, class and
+    evidence)``; without any, the whole run and no evidence."""
+    cost = costs[np.append(ord(" "), run[:-1]), run]
+    for lag in range(1, 9):  # what repeats the symbols just before is cheap to write
+        same = run[lag:] == run[:-lag]
+        cost[lag + 1:][same[1:] & same[:-1]] = 1
+    gain = np.concatenate([[0.0], np.cumsum(cost - 6)])
+    signs = np.flatnonzero(_SIGN[run])
+    starts, ends = np.append(0, signs + 1), np.append(signs, len(run))
+    filled = ends > starts
+    # One of several parts and encodings is chosen, so that many times the chance has to be allowed for.
+    allowed = math.log2(len(ENCODINGS) + 1) + 2 * math.log2(max(filled.sum(), 1))
+    found, total, peak, begin, best = [], 0.0, 0.0, 0, 0
+    before = 0
+
+    def close() -> None:
+        if best - begin >= LENGTHS[0] and peak > allowed:
+            reached = sum(best - begin >= n for n in LENGTHS) - 1
+            found.append((begin, best, reached * STEPS + min(int(peak - allowed), STEPS - 1)))
+
+    for start, end in zip(starts[filled].tolist(), ends[filled].tolist()):
+        own = gain[end] - gain[start]
+        if end - start >= LENGTHS[0]:
+            fitting = int(np.bitwise_and.reduce(_ENCODED[run[start:end]]))
+            sizes = [len(e) for i, e in enumerate(ENCODINGS) if fitting >> i & 1]
+            own += (end - start) * (6 - math.log2(min(sizes, default=64)))
+        if total <= 0:
+            total, peak, begin, best = 0.0, 0.0, start, start
+        else:
+            total += gain[start] - gain[before]
+        total, before = total + own, end
+        if total > peak:
+            peak, best = total, end
+        elif total <= max(0, peak - DROP):
+            close()
+            total, peak, begin, best = 0.0, 0.0, end, end
+    close()
+    return found or [(0, len(run), (sum(len(run) >= n for n in LENGTHS) - 1) * STEPS)]
+
+
+def find_spans(texts: Texts, costs: np.ndarray) -> tuple[list[list[tuple[int, int, int]]], list[list[tuple[int, int, int]]]]:
     """Per text: spans of known forms as ``(start, kind, end)`` in code points, sorted, and candidates
     for the randomness tests outside them as ``(start, end, class and evidence)``."""
     raw, bounds = texts.data.tobytes(), texts.bounds.tolist()
@@ -126,68 +169,74 @@ def find_spans(texts: Texts) -> tuple[list[list[tuple[int, int, int]]], list[lis
 
     random = [[] for _ in known]
     runs = texts.words(_TOKEN)
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])])
-    mixed = digits[runs.ends] - digits[runs.starts]
-    sizes = runs.ends - runs.starts
-    for i in np.flatnonzero((sizes >= LENGTHS[0]) & (mixed > 0) & (mixed < sizes)):
+    for i in np.flatnonzero(runs.ends - runs.starts >= LENGTHS[0]):
         row = runs.rows[i]
-        start, end = (int(points[x[i]] - points[bounds[row]]) for x in (runs.starts, runs.ends))
-        if all(end <= a or b <= start for a, _, b in known[row]):
-            found = candidate(raw[runs.starts[i]:runs.ends[i]].decode())
-            if found is not None:
-                random[row].append((start, end, found))
+        start = int(points[runs.starts[i]] - points[bounds[row]])
+        for a, b, found in candidates(texts.data[runs.starts[i]:runs.ends[i]], costs):
+            if all(start + b <= begin or end <= start + a for begin, _, end in known[row]):
+                random[row].append((start + a, start + b, found))
     return known, random
 
 
-def _discoveries(candidates: dict[int, int], null: dict[int, int], share: float) -> list[int]:
-    """Classes and evidence to report, by the Benjamini-Hochberg procedure."""
-    chances = {}
-    for key in candidates:
-        reached = key // STEPS * STEPS
-        total = sum(null.get(k, 0) for k in range(reached, reached + STEPS))
-        chances[key] = (1 + sum(null.get(k, 0) for k in range(reached, key + 1))) / (1 + total)
-    limit, rank, total = -1.0, 0, sum(candidates.values())
-    for key in sorted(chances, key=chances.get):
-        rank += candidates[key]
-        if chances[key] <= share * rank / total:
-            limit = chances[key]
-    return [key for key, chance in chances.items() if chance <= limit]
+def _discoveries(counts: dict[int, int], share: float) -> list[int]:
+    """Classes and evidence to report, by the Benjamini-Hochberg procedure in each class of length."""
+    out = []
+    for reached in range(len(LENGTHS)):
+        own = sorted((k for k in counts if k // STEPS == reached), reverse=True)
+        rank, total, last = 0, sum(counts[k] for k in own), 0
+        for place, key in enumerate(own, 1):
+            rank += counts[key]
+            if 2.0 ** -(key % STEPS) <= share * rank / total:
+                last = place
+        out += own[:last]
+    return out
+
+
+def learn_costs(docs: DataFrame) -> np.ndarray:
+    """``writing_costs`` of the texts of ``docs``, in one pass over them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(27 * 26, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                total += letter_pairs(Texts(block.column("text")))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    pairs = np.zeros(27 * 26)
+    for row in (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "pair long, n long")
+                .groupBy("pair").agg(F.sum("n").alias("n")).collect()):
+        pairs[row["pair"]] = row["n"]
+    return writing_costs(pairs)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """One pass over the texts: ``doc_id``, ``known`` spans, ``candidates`` and ``ordinary`` counts."""
+def measure(docs: DataFrame, costs: np.ndarray) -> DataFrame:
+    """One pass over the texts: ``doc_id``, ``known`` spans and ``candidates``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                texts = Texts(block.column("text"))
-                known, random = find_spans(texts)
-                spans, counts = pa.list_(pa.list_(pa.int32())), ordinary(texts).astype(np.int32)
+                known, random = find_spans(Texts(block.column("text")), costs)
+                spans = pa.list_(pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(known, spans), pa.array(random, spans),
-                     pa.ListArray.from_arrays(
-                         pa.array(np.arange(len(counts) + 1, dtype=np.int32) * counts.shape[1]),
-                         pa.array(counts.ravel()))],
-                    names=["doc_id", "known", "candidates", "ordinary"])
+                    [block.column("doc_id"), pa.array(known, spans), pa.array(random, spans)],
+                    names=["doc_id", "known", "candidates"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {kind}, known array<array<int>>, candidates array<array<int>>, ordinary array<int>")
+        run, f"doc_id {kind}, known array<array<int>>, candidates array<array<int>>")
 
 
 def reported_keys(measured: DataFrame, share: float = FALSE_DISCOVERIES) -> list[int]:
-    """Which classes and evidence count as random over all texts (at most a few dozen numbers)."""
-    candidates = (measured.select(F.explode("candidates").alias("c")).groupBy(F.col("c")[2].alias("key"))
-                  .count().collect())
-    null = (measured.select(F.posexplode("ordinary").alias("key", "n")).where("n > 0").groupBy("key")
-            .agg(F.sum("n").alias("n")).collect())
-    return _discoveries({r["key"]: r["count"] for r in candidates}, {r["key"]: r["n"] for r in null}, share)
+    """Which classes and evidence count as random over all texts (at most a few hundred numbers)."""
+    counts = (measured.select(F.explode("candidates").alias("c")).groupBy(F.col("c")[2].alias("key"))
+              .count().collect())
+    return _discoveries({r["key"]: r["count"] for r in counts}, share)
 
 
 def scan(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
     """One row per document: ``doc_id`` and ``spans``, an array of ``(start, kind, end)`` in code
     points, where ``kind`` counts in ``KINDS``, in order. Null and empty texts have none."""
-    measured = materialise(measure(docs), "secrets")
+    measured = materialise(measure(docs, learn_costs(docs)), "secrets")
     keys = F.array(*[F.lit(k) for k in reported_keys(measured, share)]).cast("array<int>")
     random = F.transform(F.filter("candidates", lambda c: F.array_contains(keys, c[2])),
                          lambda c: F.array(c[0], F.lit(3), c[1]))
@@ -198,8 +247,9 @@ def scan(docs: DataFrame, share: float = FALSE_DISCOVERIES) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]", share: float = FALSE_DISCOVERIES) -> DataFrame:
     """The same rows and columns, with ``mark`` in the place of every secret in ``text``. Overlapping
-    secrets get one mark. The texts are read twice, and never shuffled."""
-    keys = set(reported_keys(materialise(measure(docs).select("candidates", "ordinary"), "secrets"), share))
+    secrets get one mark. The texts are read three times, and never shuffled."""
+    costs = learn_costs(docs)
+    keys = set(reported_keys(measure(docs, costs).select("candidates"), share))
 
     def clean(text: str, known: list, random: list) -> str:
         out, done = [], 0
@@ -214,7 +264,7 @@ def redact(docs: DataFrame, mark: str = "[secret]", share: float = FALSE_DISCOVE
             for block in blocks(batch, "text"):
                 column = block.column("text")
                 values = column.to_pylist()
-                for row, found in enumerate(zip(*find_spans(Texts(column)))):
+                for row, found in enumerate(zip(*find_spans(Texts(column), costs))):
                     if found[0] or found[1]:
                         values[row] = clean(values[row], *found)
                 place = block.schema.get_field_index("text")
