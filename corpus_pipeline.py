@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.llm import decontamination, packing, secret_scan, simhash, toxicity
+from relaykit.llm.keys import keyed, unkeyed
 from relaykit.session import fresh_dir, intermediates, remove_own_folder
 
 
@@ -23,10 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = docs.join(groups.select("doc_id"), "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates. Texts that differ are
+    told apart also where their ids are null or equal."""
+    rows = keyed(docs)
+    first = simhash.near_duplicates(rows).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return unkeyed(rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

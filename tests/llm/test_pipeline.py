@@ -34,3 +34,18 @@ def test_stages_take_effect(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(kept[3]) and len(packed) == len(kept[3])
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def test_different_texts_with_null_or_equal_ids_are_kept(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(120)) for _ in range(6)]
+    ids = [None, None, 7, 7, 8, None]
+    rows = [(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)]
+    copies = [(9, texts[0], "en", "s", 1), (None, texts[1] + " ", "en", "s", 1), (7, texts[4], "en", "s", 1), rows[5], rows[3]]
+    docs = spark.createDataFrame(rows + copies, SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text.strip() for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text in (texts[0], texts[4])} == {9, 7}
