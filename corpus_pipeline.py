@@ -16,6 +16,9 @@ from relaykit.llm import decontamination, packing, secret_scan, simhash, toxicit
 from relaykit.llm.keys import keyed, unkeyed
 from relaykit.session import fresh_dir, intermediates, remove_own_folder
 
+#: Pieces packed by one task, which holds their token ids in memory.
+PIECES_PER_TASK = 20_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that the toxicity model rejects."""
@@ -44,9 +47,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Places the tokens of every document in training sequences."""
-    return packing.pack(packing.token_pieces(docs)).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """Places the tokens of every document in training sequences. A sequence is made of the ``ids`` of
+    its rows, in the order of ``offset``."""
+    return packing.pack(packing.token_pieces(docs, with_ids=True), per_task=PIECES_PER_TASK).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [

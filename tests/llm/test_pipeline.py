@@ -2,7 +2,10 @@
 
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from relaykit.llm import tokens
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -49,3 +52,16 @@ def test_different_texts_with_null_or_equal_ids_are_kept(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(r.text.strip() for r in kept) == sorted(texts)
     assert {r.doc_id for r in kept if r.text in (texts[0], texts[4])} == {9, 7}
+
+
+def test_sequences_hold_the_tokens(spark):
+    texts = {1: "of the sea and the land", 2: "word " * 3000, 3: None}
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts.items()], SCHEMA)
+    rows, sequences = corpus_pipeline.pack_sequences(spark, docs, "").collect(), {}
+    for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        sequence = sequences.setdefault(row.sequence_id, [])
+        assert len(sequence) == row.offset and len(row.ids) == row.length
+        sequence += row.ids
+    plain = Tokenizer.from_file(tokens.default_tokenizer())
+    encoded = [plain.encode(t or "", add_special_tokens=False).ids + [0] for t in texts.values()]
+    assert sorted(sum(sequences.values(), [])) == sorted(sum(encoded, []))
