@@ -36,8 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that share a passage with the benchmark."""
-    found = decontamination.contaminated_spans(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = decontamination.contaminated_spans(rows, spark.read.parquet(f"{base}/benchmark.parquet"))
+    return unkeyed(rows.join(found.select("doc_id"), "doc_id", "left_anti")).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relaykit.llm.keys import keyed, unkeyed
 from relaykit.llm.text_arrays import ALPHANUMERIC, Texts, Words, blocks, run_hashes
 from relaykit.session import materialise
 
@@ -91,7 +92,8 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     null id is the empty string) and ``places``, the distinct ``(first, length)`` of the passages.
 
     The benchmark's fingerprints are written once, so that Spark knows their size when it picks
-    the join. Benchmark texts without words match nothing.
+    the join. Benchmark texts without words match nothing. Rows of one ``doc_id`` count as one document;
+    pass ``keyed`` documents where ids are missing or repeated.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     known = materialise(fingerprints(items, "item_id", tuple(range(1, WINDOW + 1)), whole=True)
@@ -113,7 +115,8 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: ``n_words``, ``n_hit`` (words inside a shared passage), ``items`` and
     ``contaminated``. A passage is ten words in a row of a benchmark text, or a whole benchmark
-    text with fewer words."""
+    text with fewer words. Texts are told apart also where their ids are null or equal."""
+    docs = keyed(docs)
     covered = F.aggregate(
         "places", F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("words")),
         lambda done, at: F.struct(
@@ -122,7 +125,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                         - F.greatest(done["end"], at["first"]))).alias("words")),
         lambda done: done["words"])
     hits = contaminated_spans(docs, benchmark).select("doc_id", "items", covered.alias("n_hit"))
-    return (word_counts(docs).join(hits, "doc_id", "left")
+    return (unkeyed(word_counts(docs).join(hits, "doc_id", "left"))
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))
             .withColumn("contaminated", F.col("n_hit") > 0))

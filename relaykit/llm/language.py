@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from relaykit.llm.text_arrays import Texts, blocks
 
-#: Bytes of labelled text per language, taken from documents picked by a hash of their id, at most
+#: Bytes of labelled text per language, taken from documents picked by a hash of their id and text, at most
 #: so many bytes from each.
 SAMPLE, EXCERPT = 20_000, 500
 #: A text is parsed in stretches of so many bytes at once, each starting a new phrase.
@@ -117,16 +117,17 @@ def _stretches(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def sample_languages(labelled: DataFrame, size: int = SAMPLE) -> tuple[tuple[str, bytes], ...]:
     """Labelled text of each ``lang``, about ``size`` bytes or all there is; rows without a language
-    or a text teach nothing. The driver holds no more than a few times the samples."""
-    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = labelled.groupBy("lang").count().collect()
+    or a text teach nothing, and copies of a row count once. The driver holds no more than a few times the samples."""
+    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("h"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
     wanted, out = 4 * size // EXCERPT, []
     chosen = F.lit(False)
     for row in counts:
-        share = min(1.0, wanted / row["count"])
-        chosen |= (F.col("lang") == row.lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = labelled.where(chosen).select("lang", F.xxhash64("doc_id").alias("h"),
-                                          F.lower(F.substring("text", 1, EXCERPT)).alias("text")).collect()
+        share = min(1.0, wanted / max(row.n, 1))
+        chosen |= (F.col("lang") == row.lang) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)))
+    texts = labelled.where(chosen).select(
+        "lang", "h", F.lower(F.substring("text", 1, EXCERPT)).alias("text")).distinct().collect()
     for lang in sorted({r.lang for r in texts}):
         joined = " ".join(r.text for r in sorted(texts, key=lambda r: (r.h, r.text)) if r.lang == lang)
         out.append((lang, joined.encode()[:size]))

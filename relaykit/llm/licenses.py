@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relaykit.llm.keys import keyed, unkeyed
 from relaykit.llm.text_arrays import ALPHANUMERIC, Texts, blocks
 
 #: Phrases that alone give a label.
@@ -153,10 +154,12 @@ def template_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = No
 
 def scan(docs: DataFrame) -> DataFrame:
     """Phrases and template spans together: one row per document, with ``labels`` of both kinds and
-    ``score`` (1 for a phrase, else the best share of a template, else 0)."""
+    ``score`` (1 for a phrase, else the best share of a template, else 0). Texts are told apart also
+    where their ids are null or equal."""
+    docs = keyed(docs)
     best = template_spans(docs).groupBy("doc_id").agg(
         F.collect_set("label").alias("template_labels"), F.max("score").alias("share"))
-    return (phrase_places(docs).join(best, "doc_id", "left")
+    return (unkeyed(phrase_places(docs).join(best, "doc_id", "left"))
             .withColumn("labels", F.array_sort(F.array_union(
                 "base_labels", F.coalesce("template_labels", F.array().cast("array<string>")))))
             .withColumn("score", F.when(F.col("n_base") > 0, 1.0)

@@ -54,3 +54,11 @@ def test_long_items_alone_and_empty_tables(spark):
     assert {r.doc_id: r.n_hit for r in decontaminate(docs, bench).collect()} == {1: 11, 2: 0}
     assert decontaminate(docs, bench.limit(0)).where("contaminated").count() == 0
     assert decontaminate(docs.limit(0), bench).count() == 0
+
+
+def test_texts_with_null_or_equal_ids_have_their_own_hits(spark):
+    leaked = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, leaked, "x"), (None, "clean text", "x"), (5, f"say {leaked}", "x"), (5, "also clean", "x"), (None, None, "x")]
+    bench = spark.createDataFrame([("a", leaked, 1)], ITEMS)
+    got = [(r.doc_id, r.n_words, r.n_hit) for r in decontaminate(spark.createDataFrame(rows, DOCS), bench).collect()]
+    assert sorted(got, key=str) == sorted([(None, 12, 12), (None, 2, 0), (5, 13, 12), (5, 2, 0), (None, 0, 0)], key=str)

@@ -53,3 +53,9 @@ def test_texts_without_language(spark):
     assert got[7].score == pytest.approx(1) and got[3].score == 0 and got[8].score == pytest.approx(0.5, abs=0.1)
     assert {r.lang_pred for r in language.identify(docs, ()).collect()} == {"und"}
     assert language.identify(docs.limit(0), samples).count() == 0
+
+
+def test_samples_of_rows_without_ids_are_bounded(spark):
+    docs = spark.range(20_000).selectExpr("cast(null as long) doc_id", "concat('text ', id % 10000) text", "'aa' lang")
+    whole = language.sample_languages(docs, size=50_000)[0][1]
+    assert 2000 < len(whole) < 8000  # about 400 of 10,000 texts

@@ -38,5 +38,12 @@ def test_notices_with_changed_words_are_found(spark):
     assert got[3].score == 1 and 0.7 <= got[1].score < 1 and got[4].score == 0
 
 
+def test_texts_with_null_or_equal_ids_have_their_own_labels(spark):
+    mit = "Released under the MIT License"
+    docs = spark.createDataFrame([(None, mit, "x"), (None, "plain", "x"), (4, mit + " now", "x"), (4, "", "x")], SCHEMA)
+    got = [(r.doc_id, r.n_words, r.labels) for r in licenses.scan(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, 5, ["mit"]), (None, 1, []), (4, 6, ["mit"]), (4, 0, [])], key=str)
+
+
 def test_no_documents(spark):
     assert licenses.scan(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -65,3 +65,11 @@ def test_sequences_hold_the_tokens(spark):
     plain = Tokenizer.from_file(tokens.default_tokenizer())
     encoded = [plain.encode(t or "", add_special_tokens=False).ids + [0] for t in texts.values()]
     assert sorted(sum(sequences.values(), [])) == sorted(sum(encoded, []))
+
+
+def test_contaminated_texts_go_by_themselves(spark, tmp_path):
+    leaked = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([("b", leaked)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, t, "en", "s", 1) for i in (None, 5) for t in (leaked, f"clean {i}")]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == ["clean 5", "clean None"]
