@@ -1,9 +1,9 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 ``measure`` takes the counts of every document in one pass over its text. ``choose_cutoffs`` turns
-labelled documents into cutoffs per stratum: for each measure it tests cutoffs from lenient to
-strict and stops at the first one for which an exact binomial test can no longer exclude a false
-rejection rate above the limit. ``apply_rules`` gives every document its verdict.
+labelled documents into cutoffs per stratum: it tests sets of cutoffs for all measures together, from
+lenient to strict, and stops at the first one for which an exact binomial test can no longer exclude
+a false rejection rate above the limit. ``apply_rules`` gives every document its verdict.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relaykit.llm.text_arrays import NOT_SPACE, Texts, blocks, mix, prefix_hashes, range_hashes
+from relaykit.session import materialise
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper")
 
@@ -122,44 +123,80 @@ def exceeds_limit_excluded(rejected: np.ndarray, total: int, limit: float, risk:
     return chance[rejected] <= risk
 
 
+def cutoff_path(bad: np.ndarray, other: np.ndarray) -> list[list[int]]:
+    """Sets of cutoffs (one for each measure, in hundredths) from the most lenient to stricter ones.
+
+    ``bad`` and ``other`` count the bad and the unlabelled documents with each value (columns) of each
+    measure (rows). Each step lowers the cutoff that rejects the most further bad documents for each
+    further unlabelled one.
+    """
+    above_bad, above_other = (x.sum(axis=1, keepdims=True) - np.cumsum(x, axis=1) for x in (bad, other))
+    above_bad, above_other = above_bad / max(bad[0].sum(), 1), above_other / max(other[0].sum(), 1)
+    at, rows = np.full(len(bad), STEPS), np.arange(len(bad))
+    path = [at.tolist()]
+    while True:
+        more = above_bad - above_bad[rows, at][:, None]
+        cost = above_other - above_other[rows, at][:, None] + 1 / (other[0].sum() + 1)
+        rate = np.where(np.arange(STEPS + 1) < at[:, None], more / np.maximum(cost, 1e-12), 0)
+        if rate.max() <= 0:
+            return path
+        # Of equal steps, the one to the highest cutoff.
+        step, row = max((int(c), -int(m)) for m, c in np.argwhere(rate >= rate.max() * (1 - 1e-9)))
+        at[-row] = step
+        path.append(at.tolist())
+
+
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = 0.05, risk: float = 0.05,
                    label_column: str = "quality") -> DataFrame:
     """Cutoffs ``(stratum, measure, cutoff)`` learnt from labelled documents (1: good, 0: bad).
 
     With probability 1 - ``risk``, no stratum loses more than the share ``limit`` of its good
-    documents: the limit is split over the measures, the risk over measures and strata, and the
-    cutoffs of one measure are tested in a fixed order, which needs no further correction. Of the
-    cutoffs that pass, the one with the largest gap between rejected bad and good documents is
-    taken; a measure without one, or a stratum with too few labels, gets no cutoff.
+    documents by all measures together. The risk is split over the strata. In each, sets of cutoffs
+    are tested in an order that does not depend on the good documents, which needs no further
+    correction; a tenth of the good documents counts as unlabelled and helps to find that order. Of the sets that pass, the one with the largest gap between rejected bad and good
+    documents is taken; a stratum with too few labels gets no cutoffs.
     """
+    names = list(MEASURES)
     graded = measured.join(
         labels.where(F.col(label_column).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.min(label_column).alias("good")), "doc_id")
-    shares = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("measure"), F.ceil(F.expr(rule) * STEPS).cast("int").alias("step"))
-        for name, rule in MEASURES.items()]))
-    counts = (graded.select("stratum", "good", shares.alias("m"))
-              .groupBy("stratum", "m.measure", "m.step")
-              .agg(F.sum("good").cast("long").alias("good"),
-                   F.sum(1 - F.col("good")).cast("long").alias("bad")))
-    strata = max(1, counts.select("stratum").distinct().count())
-    each_limit, each_risk = limit / len(MEASURES), risk / (len(MEASURES) * strata)
-
-    def choose(counted: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (np.bincount(counted["step"], weights=counted[c], minlength=STEPS + 1)
-                     for c in ("good", "bad"))
-        # Entry c: documents whose share lies above c hundredths.
-        above_good, above_bad = (x.sum() - np.cumsum(x) for x in (good, bad))
-        passed = exceeds_limit_excluded(above_good.astype(int), int(good.sum()), each_limit, each_risk)
-        strictest = STEPS - int(np.argmin(np.append(passed[::-1], False))) + 1
-        gain = above_bad / max(bad.sum(), 1) - above_good / max(good.sum(), 1)
-        gain[:strictest] = 0
-        best = STEPS - int(np.argmax(gain[::-1]))
-        found = [(str(counted["stratum"].iloc[0]), str(counted["measure"].iloc[0]), best / STEPS)]
-        return pd.DataFrame(found[:int(gain[best] > 0)], columns=["stratum", "measure", "cutoff"],
-                            dtype=object)
-
-    return counts.groupBy("stratum", "measure").applyInPandas(
+        .groupBy("doc_id").agg(F.min(label_column).alias("good")), "doc_id", "left").select(
+        "stratum", F.when((F.col("good") == 0) | (F.pmod(F.xxhash64("doc_id"), F.lit(10)) > 0), F.col("good")).alias("good"), F.array(*[F.ceil(F.expr(rule) * STEPS).cast("int") for rule in MEASURES.values()]).alias("steps"))
+    counts = (graded.where("good is null or good = 0").select("stratum", "good", F.posexplode("steps").alias("measure", "step"))
+              .groupBy("stratum", "measure", "step")
+              .agg(F.count("good").alias("bad"), F.count_if(F.col("good").isNull()).alias("other")))
+
+    def order(counted: pd.DataFrame) -> pd.DataFrame:
+        bad, other = np.zeros((2, len(names), STEPS + 1))
+        bad[counted["measure"], counted["step"]] = counted["bad"]
+        other[counted["measure"], counted["step"]] = counted["other"]
+        path = np.array(cutoff_path(bad, other))
+        # For each measure and value, the first set of the path that rejects it.
+        first = [(path[:, m, None] >= np.arange(STEPS + 1)).sum(axis=0).tolist() for m in range(len(names))]
+        return pd.DataFrame({"stratum": [counted["stratum"].iloc[0]], "path": [path.tolist()], "first": [first]})
+
+    paths = materialise(counts.groupBy("stratum").applyInPandas(
+        order, "stratum string, path array<array<int>>, first array<array<int>>"), "cutoff-paths")
+    rejected = F.array_min(F.zip_with("first", "steps", lambda first, step: first[step]))
+    levels = (graded.where("good is not null").join(F.broadcast(paths), "stratum")
+              .groupBy("stratum", rejected.alias("level"))
+              .agg(F.sum("good").cast("long").alias("good"), F.sum(1 - F.col("good")).cast("long").alias("bad")))
+    levels = materialise(levels, "cutoff-levels")
+    each_risk = risk / max(1, levels.select("stratum").distinct().count())
+
+    def choose(found: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(found) and len(known):
+            path = known["path"].iloc[0]
+            good, bad = (np.cumsum(np.bincount(found["level"], weights=found[c], minlength=len(path) + 1))
+                         for c in ("good", "bad"))
+            passed = exceeds_limit_excluded(good[:-1].astype(int), int(good[-1]), limit, each_risk)
+            gain = (bad[:-1] / max(bad[-1], 1) - good[:-1] / max(good[-1], 1))[:int(np.argmin(np.append(passed, False)))]
+            if len(gain) and gain.max() > 0:
+                out = [(found["stratum"].iloc[0], name, cutoff / STEPS)
+                       for name, cutoff in zip(names, path[int(np.argmax(gain))]) if cutoff < STEPS]
+        return pd.DataFrame(out, columns=["stratum", "measure", "cutoff"], dtype=object)
+
+    return levels.groupBy("stratum").cogroup(paths.groupBy("stratum")).applyInPandas(
         choose, "stratum string, measure string, cutoff double")
 
 

@@ -61,6 +61,17 @@ def test_cutoffs_reject_bad_documents_where_labels_suffice(graded):
     assert all(kept[i] for i in range(1000, 1020))  # no good documents: no guarantee, no cutoff
 
 
+def test_a_hundred_good_labels_are_enough(spark):
+    plain = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, plain, "cc", "s", 1) for i in range(100)]
+    rows += [(100 + i, plain.replace(" ", " # # ") if i % 2 else plain.upper(), "cc", "s", 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    measured = quality.measure(docs)
+    cutoffs = quality.choose_cutoffs(measured, docs.selectExpr("doc_id", "good quality"))
+    kept = {r.doc_id for r in quality.apply_rules(measured, cutoffs).where("kept").collect()}
+    assert kept == set(range(100))
+
+
 def test_no_labels_and_no_documents(spark, graded):
     measured = quality.measure(graded)
     none = spark.createDataFrame([], "doc_id long, quality int")
