@@ -29,8 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates. Texts that differ are
     told apart also where their ids are null or equal."""
-    rows = keyed(docs)
-    first = simhash.near_duplicates(rows).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    rows, text = keyed(docs), F.col("doc_id.text_hash")
+    groups = simhash.near_duplicates(rows.withColumn("doc_id", text)).select(
+        F.col("doc_id").alias("text_hash"), "component_id").distinct()
+    first = (rows.groupBy(text.alias("text_hash")).agg(F.min("doc_id").alias("doc_id")).join(groups, "text_hash")
+             .groupBy("component_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     return unkeyed(rows.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
