@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaykit.llm import decontamination, language, licenses, packing, quality, secret_scan, simhash, substrings, token_files, toxicity
+from relaykit.llm import (decontamination, language, licenses, minhash, packing, quality, secret_scan, simhash,
+                          substrings, token_files, toxicity)
 from relaykit.session import fresh_dir, materialise
 
 
@@ -70,6 +71,12 @@ def simhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def minhash_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """The group of every document by the similarity of word sets, and whether it is the one to keep."""
+    return minhash.near_duplicates(_table(spark, base, "documents")).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def _fold(parts: int) -> Column:
     """Splits documents by their id into folds, so that some can be held out from learning."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
