@@ -24,7 +24,7 @@ from xxhash import xxh128_digest
 
 from relaykit.llm.grouped import whole_groups
 from relaykit.llm.keys import keyed
-from relaykit.llm.simhash import components
+from relaykit.llm.links import connected
 from relaykit.llm.text_arrays import NOT_SPACE, Texts, blocks, mix, powers, prefix_hashes, range_hashes
 from relaykit.session import materialise
 
@@ -33,7 +33,7 @@ SHINGLE, PERCENT = 3, 85
 #: Bands and the coordinates of each. A pair at the least similarity is missed about once in 300,000.
 BANDS, ROWS = 40, 8
 #: Different sets, and shingles of them all, that one task compares with each other.
-MEMBERS, ELEMENTS = 1000, 1_000_000
+MEMBERS, ELEMENTS = 5000, 1_000_000
 
 _STEP, _UNFILLED = 0x9E3779B97F4A7C15, np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -112,10 +112,11 @@ def sketched(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) ->
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``id`` and ``group`` of the sets (``id``, ``bands``) that share a band with a different one, directly or through others."""
+    """``id`` and ``group`` of the sets (``id``, ``bands``) that share a band with a different one, directly or through others.
+    Both sides of the join grow with the documents, so neither is broadcast."""
     marks = sets.select("id", F.explode("bands").alias("band"))
     shared = marks.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    roots = components(marks.join(shared, "band").where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    roots = connected(marks.join(shared.hint("merge"), "band").select(F.col("id").alias("a"), F.col("low").alias("b")))
     return roots.select("id", F.col("root").alias("group")).union(roots.select("root", "root").distinct())
 
 
@@ -154,7 +155,7 @@ def classes(sets: Sets, percent: int) -> np.ndarray:
 def _by_task(rows: DataFrame, find: Callable[[pa.Table, Sets], pa.RecordBatch], kind: str, shingle: int) -> DataFrame:
     """Runs ``find`` on the rows of every ``task`` and the sets of their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "task", rows=MEMBERS):
+        for table in whole_groups(batches, "task", rows=1000):
             elements, bounds = shingle_sets(table["text"].combine_chunks(), shingle)
             task = table["task"].to_numpy()
             edges = np.flatnonzero(np.append(True, task[1:] != task[:-1])).tolist()
@@ -199,7 +200,7 @@ def link_parts(members: DataFrame, chosen: DataFrame, shingle: int, percent: int
 
 def _in_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members with their ``class`` by all ``links``."""
-    roots = components(links).withColumnRenamed("id", "digest")
+    roots = connected(links).withColumnRenamed("id", "digest")
     return members.drop("class").join(roots, "digest", "left").withColumn("class", F.coalesce("root", "digest")).drop("root")
 
 
@@ -218,22 +219,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size")), "candidate-sets")
     parts = sets.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / MEMBERS), F.ceil(F.sum("size") / ELEMENTS)).alias("parts"))
     dealt = sets.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
-    members = materialise(texts.join(dealt, "doc_id").select("group", "parts", "part", "digest", "text"), "candidate-texts")
+    members = materialise(texts.join(dealt.hint("merge"), "doc_id").select("group", "parts", "part", "digest", "text"), "candidate-texts")
 
     linked = materialise(link_members(members, shingle, percent), "linked-sets")
-    links = linked.select(F.col("digest").alias("a"), F.col("class").alias("b")).where("a <> b")
     several = members.where("parts > 1")
     if not several.isEmpty():
         # First one set of every class looks for its like in the other parts, then all outside the largest class.
+        links = linked.select(F.col("digest").alias("a"), F.col("class").alias("b"))
         known = materialise(_in_classes(several, links), "classes")
         links = links.union(materialise(link_parts(known, known.where("class = digest"), shingle, percent), "links-of-classes"))
         known = materialise(_in_classes(several, links), "classes")
         largest = known.groupBy("group", "class").count().groupBy("group").agg(F.max_by("class", "count").alias("largest"))
         others = known.join(largest, "group").where("class <> largest").drop("largest")
         links = links.union(materialise(link_parts(known, others, shingle, percent), "links-of-others"))
+        linked = _in_classes(linked, links)
 
     first = rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id.doc_id").alias("first"))
-    grouped = _in_classes(first, links)
+    grouped = first.join(linked, "digest", "left").withColumn("class", F.coalesce("class", "digest"))
     found = grouped.join(grouped.groupBy("class").agg(F.min("first").alias("component_id")), "class").select("digest", "component_id")
     own = F.col("doc_id.doc_id")
     return rows.join(found, "digest", "left").select(

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from relaykit.llm import minhash
+from relaykit.llm import links, minhash
 
 SCHEMA = "doc_id long, text string, bands string"
 
@@ -66,3 +66,13 @@ def test_repeated_and_missing_ids_and_no_documents(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in minhash.near_duplicates(docs).collect())
     assert got == [(0, 1, 0), (0, 2, 1), (1, 2, 1), (1, 2, 1), (1, 2, 1)]
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [1_000_000, 10])
+def test_links_lead_to_their_smallest_id(spark, monkeypatch, most):
+    monkeypatch.setattr(links, "MOST", most)
+    ends = [f"{i:03}".encode() for i in range(100)]
+    random.Random(1).shuffle(ends)
+    pairs = spark.createDataFrame([*zip(ends, ends[1:]), (b"x", b"y"), (b"z", b"z")], "a binary, b binary")
+    got = {bytes(r.id): bytes(r.root) for r in links.connected(pairs).collect()}
+    assert got == {**{i: b"000" for i in ends if i != b"000"}, b"y": b"x"}
