@@ -63,6 +63,22 @@ def config_history(configs: DataFrame) -> DataFrame:
                     "traces_sample_rate", "sampler", "dsn_used"))
 
 
+def release_stretches(configs: DataFrame) -> DataFrame:
+    """Each ok configuration with the unbroken run of configurations of equal release that it belongs to.
+
+    Columns: ``source_id``, ``config_seq``, ``release``, ``stretch`` (numbered from 1 per source), ``previous_release`` and
+    ``has_previous``, since a null release counts as one. Only the few ok rows of each source are ordered.
+    """
+    order = Window.partitionBy("source_id").orderBy("seq")
+    before = F.lag(F.struct("release")).over(order)
+    new = before.isNull() | ~F.col("release").eqNullSafe(before["release"])
+    rows = ok_configs(configs).select("source_id", "seq", "release", F.when(new, F.struct(before.alias("r"))).alias("change"))
+    rows = rows.withColumns({"stretch": F.count("change").over(order),
+                             "previous": F.last("change", ignorenulls=True).over(order)["r"]})
+    return rows.select("source_id", F.col("seq").alias("config_seq"), "release", "stretch",
+                       F.col("previous.release").alias("previous_release"), (F.col("stretch") > 1).alias("has_previous"))
+
+
 def route_records(records: DataFrame, configs: DataFrame, at: str = "seq", how: str = "inner") -> DataFrame:
     """As-of join of records to the ok configuration of their source in force at column ``at``.
 

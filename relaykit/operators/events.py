@@ -81,6 +81,14 @@ def capture_exceptions(exceptions: DataFrame, frames: DataFrame, platform: str =
                     .alias("exceptions")))
 
 
+def capture_types(exceptions: DataFrame) -> DataFrame:
+    """One row per capture without its frames: stable id, capture time and the ``types`` of its exceptions."""
+    return (exceptions.groupBy("source_id", "seq")
+            .agg(F.min("ts").alias("timestamp"), F.sort_array(F.collect_list(F.struct("exc_idx", "type"))).alias("__chain"))
+            .select("source_id", "seq", event_id(F.col("source_id"), F.col("seq")).alias("event_id"), "timestamp",
+                    F.transform("__chain", lambda e: e["type"]).alias("types")))
+
+
 def innermost_kept_frames(frames: DataFrame) -> DataFrame:
     """Per exception, its innermost kept frame (least frame_idx after scrubbing)."""
     return (scrubbed_frames(frames).groupBy("source_id", "seq", "exc_idx")

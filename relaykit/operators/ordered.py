@@ -96,3 +96,53 @@ def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, o
     return (rows.unionByName(seeds, allowMissingColumns=True)
             .withColumn(out, F.sum("__val").over(within))
             .where(F.col("__seed").isNull()).select(*df.columns, out))
+
+
+def last_rows(left: DataFrame, right: DataFrame, by: list[str], left_on: str, right_on: str,
+              values: list[str], n: int, out: str) -> DataFrame:
+    """Adds ``out``: the ``values`` of the last ``n`` right rows of the same key whose order is below the
+    left row's, in ascending order. Right orders must be unique per key.
+
+    The right rows of a key are numbered and kept in blocks of ``n``. The rows wanted lie in two
+    neighbouring blocks, found by their numbers, so no task has to hold the rows of a key.
+    """
+    numbered = running_sum(right.select(*by, right_on, *[v for v in values if v != right_on]),
+                           by, right_on, F.lit(1).cast("long"), "__n")
+    blocks = (numbered.groupBy(*by, F.floor((F.col("__n") - 1) / n).alias("__block"))
+              .agg(F.sort_array(F.collect_list(F.struct("__n", F.struct(*values).alias("__v")))).alias("__rows")))
+    placed = asof_join(left, numbered, by, left_on, right_on, ["__n"]).withColumnRenamed("__n", "__last")
+    for i in (0, 1):
+        placed = placed.withColumn("__block", F.floor((F.col("__last") - 1) / n) - i).join(
+            blocks.withColumnRenamed("__rows", f"__rows{i}"), [*by, "__block"], "left").drop("__block")
+    rows = F.flatten(F.array_compact(F.array("__rows1", "__rows0")))
+    wanted = F.filter(rows, lambda r: (r["__n"] <= F.col("__last")) & (r["__n"] > F.col("__last") - n))
+    return placed.withColumn(out, F.transform(wanted, lambda r: r["__v"])).select(*left.columns, out)
+
+
+#: Points of an interval that are listed at once.
+_STRETCH = 4096
+
+
+def open_intervals(points: DataFrame, intervals: DataFrame, by: list[str], at: str, start: str, end: str,
+                   value: str, out: str) -> DataFrame:
+    """Adds ``out`` to the points: the ``value`` of each interval of the same key that starts before the point and
+    ends after it or, with a null ``end``, never. They are listed in the order of their starts.
+
+    The points of a key are numbered, and the numbers at both ends of an interval tell which points
+    it holds. So only pairs that appear in the result are ever built.
+    """
+    numbered = running_sum(points, by, at, F.lit(1).cast("long"), "__n")
+    ends = intervals.select(*by, F.col(start).alias("__start"), F.col(value).alias("__value"),
+                            F.coalesce(end, F.lit((1 << 62) - 1)).alias("__end"))
+    numbers = numbered.select(*by, F.col(at).alias("__at"), F.col("__n").alias("__first"), F.col("__n").alias("__last"))
+    held = asof_join(asof_join(ends, numbers, by, "__start", "__at", ["__first"], strict=False),
+                     numbers, by, "__end", "__at", ["__last"])
+    first = F.coalesce("__first", F.lit(0).cast("long")) + 1
+    pairs = (held.withColumn("__first", first).where(F.col("__first") <= F.col("__last"))
+             .withColumn("__from", F.explode(F.sequence("__first", "__last", F.lit(_STRETCH).cast("long"))))
+             .withColumn("__n", F.explode(F.sequence("__from", F.least(F.col("__from") + _STRETCH - 1, "__last")))))
+    listed = pairs.groupBy(*by, "__n").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("__start", "__value"))), lambda s: s["__value"]).alias(out))
+    none = F.array().cast(listed.schema[out].dataType)
+    return (numbered.join(listed, [*by, "__n"], "left").withColumn(out, F.coalesce(out, none))
+            .select(*points.columns, out))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from relaykit.functions import trace_id_for
 from relaykit.operators.ordered import asof_join
-from relaykit.operators.trees import climb
+from relaykit.operators.trees import climb, reach
+from relaykit.session import materialise
 
 
 def pair_spans(span_marks: DataFrame) -> DataFrame:
@@ -163,6 +164,38 @@ def assign_transactions(parents: DataFrame) -> DataFrame:
                         .otherwise(F.col("enclosing_span_id"))))
 
 
+def critical_paths(roots: DataFrame) -> DataFrame:
+    """The spans that determine how long each transaction took, with the time that each contributes itself.
+
+    ``roots`` are the spans of ``assign_transactions``; only finished ones take part. Below a span on the path, the
+    child that finishes last is on it, then the one that finishes last before that child starts, and so
+    on. Each child names the sibling that would follow it, by an as-of join of starts to finishes; the
+    chains that begin at the last child of a span are then followed, and a span is on the path if
+    all spans above it lie on such chains.
+    """
+    done = roots.where(F.col("finish_seq") > F.col("start_seq"))
+    children = done.where(~F.col("is_root"))
+    asking = (children.select("source_id", F.col("parent_span_id").alias("parent"), "span_id", F.col("start_seq").alias("at"))
+              .union(done.select("source_id", F.col("span_id"), F.lit(None).cast("string"), "finish_seq")))
+    taken = children.select("source_id", F.col("parent_span_id").alias("parent"), "finish_seq", F.col("span_id").alias("next"))
+    steps = materialise(asof_join(asking, taken, ["source_id", "parent"], "at", "finish_seq", ["next"], how="inner")
+                        .select("source_id", "span_id", "next"), "path-steps")
+    chained = reach(steps.where("span_id is null").select("source_id", F.col("next").alias("span_id")),
+                    steps.where("span_id is not null"), ["source_id"], "span_id", "next")
+    nodes = (done.select("source_id", "span_id", "is_root", "parent_span_id")
+             .join(chained.withColumn("chained", F.lit(True)), ["source_id", "span_id"], "left")
+             .withColumn("stop", F.col("is_root") | F.col("chained").isNull()))
+    up = climb(nodes, ["source_id"], "span_id", "parent_span_id", "stop", value="is_root").where("top_value")
+    took = F.unix_micros("timestamp") - F.unix_micros("start_timestamp")
+    path = materialise(done.select("source_id", "span_id", "op", "is_root", "parent_span_id", took.alias("took"))
+                       .join(up, ["source_id", "span_id"]), "critical-paths")
+    below = (path.where(~F.col("is_root")).groupBy("source_id", F.col("parent_span_id").alias("span_id"))
+             .agg(F.sum("took").alias("below")))
+    return path.join(below, ["source_id", "span_id"], "left").select(
+        "source_id", "span_id", F.col("top").alias("root_span_id"), "op", F.col("dist").cast("int").alias("level"),
+        (F.col("took") - F.coalesce("below", F.lit(0))).alias("own_us"))
+
+
 def span_paths(roots: DataFrame) -> DataFrame:
     """For each span, the span ids and ops from its root down to itself, inside its transaction."""
     nodes = roots.select("source_id", "span_id", "enclosing_span_id", "is_root",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relaykit.session import folder_exists, remove_own_folder, work_dir
+from relaykit.session import folder_exists, materialise, remove_own_folder, work_dir
 
 #: More rounds than this means a pointer cycle (2^64 levels cannot occur).
 MAX_ROUNDS = 64
@@ -128,3 +128,20 @@ def climb(nodes: DataFrame, key: list[str], node: str, parent: str, stop: str,
     if carry is not None:
         out.append(F.col("__path").alias("path"))
     return state.done().select(*out)
+
+
+def reach(starts: DataFrame, links: DataFrame, key: list[str], node: str, following: str) -> DataFrame:
+    """All nodes (``key``, ``node``) that can be reached from the ``starts`` by ``links``, which lead from each ``node`` to
+    one ``following`` at most. The nodes of a round jump twice as far as those of the round before, so a chain of
+    any length needs few rounds."""
+    jump = materialise(links.where(F.col(following).isNotNull()).select(
+        *key, F.col(node).alias("__from"), F.col(following).alias("__to")), "links")
+    known = materialise(starts.select(*key, node).distinct(), "reached")
+    while True:
+        ahead = known.join(jump.withColumnRenamed("__from", node), [*key, node]).select(*key, F.col("__to").alias(node))
+        new = materialise(ahead.distinct().join(known, [*key, node], "left_anti"), "reached")
+        if new.isEmpty():
+            return known
+        known = known.union(new)
+        jump = materialise(jump.withColumnRenamed("__to", "__via").join(
+            jump.withColumnRenamed("__from", "__via"), [*key, "__via"]).select(*key, "__from", "__to"), "links")

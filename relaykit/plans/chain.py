@@ -73,6 +73,11 @@ class Chain:
     def routed_errors(self) -> DataFrame:
         return tg.route_and_tag(self.errors, self.configs, self.snapshots, own=None)
 
+    @cached_property
+    def routed_captures(self) -> DataFrame:
+        """Routed error events without frames and tags, for reports that need neither."""
+        return cfg.route_records(ev.capture_types(self.t.exceptions), self.configs)
+
     # spans and transactions
     @cached_property
     def spans(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relaykit.operators.configs import release_stretches
 from relaykit.operators.events import innermost_kept_frames
 from relaykit.plans.chain import Chain
 
@@ -100,12 +101,39 @@ def error_rate_by_release(spark: SparkSession, base: str) -> DataFrame:
                                F.lit(1000.0) * F.col("errors") / F.col("messages"))))
 
 
+def release_error_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Per release and day, error events per thousand messages against the release that the same sources ran before.
+
+    Records are counted per configuration and day first, so what is joined to the history of releases is small.
+    The previous stretch of a source counts once per row, with its records of all days.
+    """
+    p = Chain(spark, base)
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    records = (p.routed_messages.select("source_id", "config_seq", "timestamp", one.alias("m"), zero.alias("e"))
+               .union(p.routed_captures.select("source_id", "config_seq", "timestamp", zero, one)))
+    daily = records.groupBy("source_id", "config_seq", F.to_date("timestamp").alias("day")).agg(
+        F.sum("m").alias("m"), F.sum("e").alias("e"))
+    stretches = (daily.join(release_stretches(p.configs), ["source_id", "config_seq"])
+                 .groupBy("source_id", "stretch", "release", "previous_release", "has_previous", "day")
+                 .agg(F.sum("m").alias("messages"), F.sum("e").alias("errors")))
+    before = stretches.groupBy("source_id", (F.col("stretch") + 1).alias("stretch")).agg(
+        F.sum("messages").alias("previous_messages"), F.sum("errors").alias("previous_errors"))
+    rate = lambda errors, messages: F.when(F.col(messages) > 0, F.lit(1000.0) * F.col(errors) / F.col(messages))
+    return (stretches.where("has_previous").join(before, ["source_id", "stretch"], "left")
+            .groupBy("release", "previous_release", "day")
+            .agg(*[F.coalesce(F.sum(c), zero).alias(c)
+                   for c in ("messages", "errors", "previous_messages", "previous_errors")])
+            .withColumn("per_thousand", rate("errors", "messages"))
+            .withColumn("previous_per_thousand", rate("previous_errors", "previous_messages"))
+            .withColumn("regressed", F.col("per_thousand") > F.col("previous_per_thousand")))
+
+
 def error_surges(spark: SparkSession, base: str, factor: float = 3) -> DataFrame:
     """Hours in which an exception type occurs over ``factor`` times as often as in an average hour of the
     day before. The window runs over counted hours, so it is small however many events there are."""
     first = Chain(spark, base).t.exceptions.groupBy("source_id", "seq").agg(
-        F.min_by(F.struct("type", "ts"), "exc_idx").alias("e"))
-    hourly = (first.groupBy(F.col("e.type").alias("type"), F.date_trunc("hour", "e.ts").alias("hour"))
+        F.min_by("type", "exc_idx").alias("type"), F.min("ts").alias("ts"))
+    hourly = (first.groupBy("type", F.date_trunc("hour", "ts").alias("hour"))
               .agg(F.count("*").alias("events"), F.count_distinct("source_id").alias("sources")))
     day_before = (Window.partitionBy("type").orderBy((F.unix_timestamp("hour") / 3600).cast("long"))
                   .rangeBetween(-24, -1))

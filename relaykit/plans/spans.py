@@ -193,6 +193,11 @@ def span_self_times(spark: SparkSession, base: str) -> DataFrame:
                     .alias("self_us")))
 
 
+def critical_paths(spark: SparkSession, base: str) -> DataFrame:
+    """The spans that determine how long each transaction took, and what each contributes."""
+    return sp.critical_paths(Chain(spark, base).roots)
+
+
 def service_call_graph(spark: SparkSession, base: str) -> DataFrame:
     """Which service calls which, from roots that continue a remote trace, with call counts and times. A
     service is a source without the number at its end; the caller is null when its span is unknown."""
