@@ -4,11 +4,13 @@
 without repeating it exactly: rolling word n-grams of documents and templates are joined by hash,
 every match votes for a diagonal (its place in the document minus its place in the template),
 neighbouring diagonals are merged, so that a few added or dropped words do no harm, and a span
-counts only if it holds enough of the template's words in little more than the template's length.
+counts only if it holds enough of the template's words in little more than the template's length,
+and all those that tell the licence from its relatives.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,24 +24,32 @@ from relaykit.llm.text_arrays import ALPHANUMERIC, Texts, blocks
 #: Phrases that alone give a label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening words of well-known licences and of the usual short notices, by label.
+#: Opening words of well-known licences and of the usual short notices, by label. What stands in brackets tells a
+#: licence from its relatives: a notice must hold these words without a change or an insertion.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the [Apache License, Version 2.0]"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain "
                    "a copy of the License at"),
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the [MIT License]"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation, either version 3 of the License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
+    *[(label, text.format(name=name, version=version))
+      for label, name, version in (
+          ("gpl-2.0", "GNU General", "2"), ("gpl-3.0", "GNU General", "3"), ("lgpl-2.1", "GNU Lesser General", "2.1"),
+          ("lgpl-3.0", "GNU Lesser General", "3"), ("agpl-3.0", "GNU Affero General", "3"))
+      for text in ("licensed under the [{name} Public License, version {version}]",
+                   "you can redistribute it and/or modify it under the terms of the [{name} Public License] as "
+                   "published by the Free Software Foundation, [either version {version} of] the License")],
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    *[(f"cc-{code}-4.0".lower(), text) for code, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in (f"licensed under a [Creative Commons {name} 4.0] International License", f"Licensed under [CC {code} 4.0]")],
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
@@ -117,14 +127,21 @@ def word_grams(docs: DataFrame, length: int = GRAM) -> DataFrame:
 
 
 def template_grams(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """The n-grams of the templates; as many rows as the templates have words, so small."""
+    """The n-grams of the templates; as many rows as the templates have words, so small. ``needed`` lists the
+    places of those in brackets."""
     rows = []
     for number, (label, text) in enumerate(templates):
         words, hashes = _words(pa.array([text]))
         at, grams = words.windows(hashes, GRAM)
-        rows += [(number, label, len(hashes), int(i), int(g)) for i, g in zip(at, grams.view(np.int64))]
+        needed, place = [], 0
+        for i, part in enumerate(re.split(r"[\[\]]", text)):
+            end = place + len(_words(pa.array([part]))[1])
+            # Fewer words than an n-gram are part of the one that ends with them.
+            needed += range(max(min(place, end - GRAM), 0), end - GRAM + 1) if i % 2 else []
+            place = end
+        rows += [(number, label, len(hashes), int(i), int(g), needed) for i, g in zip(at, grams.view(np.int64))]
     return spark.createDataFrame(rows, "template int, label string, template_words int, "
-                                       "template_place long, gram long")
+                                       "template_place long, gram long, needed array<long>")
 
 
 def template_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -132,7 +149,7 @@ def template_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = No
     ``last_word`` and ``score``, the share of the template's words that the span holds."""
     known = template_grams(docs.sparkSession, templates or TEMPLATES)
     votes = (word_grams(docs).join(F.broadcast(known), "gram")
-             .groupBy("doc_id", "template", "label", "template_words",
+             .groupBy("doc_id", "template", "label", "template_words", "needed",
                       (F.col("place") - F.col("template_place")).alias("diagonal"))
              .agg(F.collect_set("template_place").alias("held"),
                   F.min("place").alias("first_word"), F.max("place").alias("last_gram")))
@@ -140,14 +157,14 @@ def template_spans(docs: DataFrame, templates: list[tuple[str, str]] | None = No
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(False))
     spans = (votes.withColumn("apart", apart.cast("int"))
              .withColumn("span", F.sum("apart").over(order))
-             .groupBy("doc_id", "template", "label", "template_words", "span")
+             .groupBy("doc_id", "template", "label", "template_words", "needed", "span")
              .agg(F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"),
                   F.min("first_word").alias("first_word"),
                   (F.max("last_gram") + GRAM - 1).alias("last_word")))
     covered = F.size(F.array_distinct(F.flatten(F.transform(
         "held", lambda at: F.sequence(at, at + GRAM - 1)))))
     return (spans.withColumn("score", covered / F.col("template_words"))
-            .where((F.col("score") >= LEAST_SHARE)
+            .where((F.col("score") >= LEAST_SHARE) & (F.size(F.array_except("needed", "held")) == 0)
                    & (F.col("last_word") - F.col("first_word") < 1.5 * F.col("template_words") + SLACK))
             .select("doc_id", "label", "first_word", "last_word", "score"))
 

@@ -89,16 +89,19 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     of a document count once). The class prior is the toxic share of all labelled documents."""
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    marked = docs.select("doc_id").join(known, "doc_id", "left")
+    # Texts are told apart under one id too. Each enters once, however often it is repeated.
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn(
+        "row", F.xxhash64(F.coalesce("text", F.lit(""))))
+    marked = rows.select("doc_id", "row").join(known, "doc_id", "left")
     total, labelled, positive = marked.agg(F.count("*"), F.count("toxic"), F.sum("toxic")).first()
     positive = positive or 0
-    pick = lambda salt, size, of: F.pmod(F.xxhash64(F.lit(salt), "doc_id"), F.lit(1 << 30)) < int(
+    pick = lambda salt, size, of: F.pmod(F.xxhash64(F.lit(salt), "doc_id", "row"), F.lit(1 << 30)) < int(
         min(1.0, size / max(of, 1)) * (1 << 30))
-    examples = known.where((F.col("toxic") == 1) & pick(1, POSITIVE, positive)).select("doc_id", F.lit(True).alias("toxic"))
-    others = docs.select("doc_id").where(pick(2, UNLABELLED, total)).select("doc_id", F.lit(False).alias("toxic"))
-    # The chosen ids are a few thousand by construction.
-    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(
-        F.broadcast(examples.union(others)), "doc_id").select("toxic", "text")
+    # The chosen examples are a few thousand by construction.
+    examples = marked.where((F.col("toxic") == 1) & pick(1, POSITIVE, positive)).select("doc_id", "row").distinct()
+    sample = (rows.join(F.broadcast(examples), ["doc_id", "row"]).withColumn("toxic", F.lit(True))
+              .unionByName(rows.where(pick(2, UNLABELLED, total)).withColumn("toxic", F.lit(False)))
+              .dropDuplicates(["doc_id", "row", "toxic"]).select("toxic", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

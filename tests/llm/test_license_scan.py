@@ -38,6 +38,22 @@ def test_notices_with_changed_words_are_found(spark):
     assert got[3].score == 1 and 0.7 <= got[1].score < 1 and got[4].score == 0
 
 
+def test_related_licences_have_their_own_labels(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cases = {
+        gnu.format("General", "2"): "gpl-2.0", gnu.format("General", "3"): "gpl-3.0",
+        gnu.format("Lesser General", "2.1"): "lgpl-2.1", gnu.format("Lesser General", "3"): "lgpl-3.0",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0", "licensed under the GNU General Public License, version 4": None,
+    }
+    docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(cases)], SCHEMA)
+    got = {r.doc_id: sorted(set(r.labels) - set(licenses.PHRASES.values())) for r in licenses.scan(docs).collect()}
+    assert got == {i: [label] if label else [] for i, label in enumerate(cases.values())}
+
+
 def test_texts_with_null_or_equal_ids_have_their_own_labels(spark):
     mit = "Released under the MIT License"
     docs = spark.createDataFrame([(None, mit, "x"), (None, "plain", "x"), (4, mit + " now", "x"), (4, "", "x")], SCHEMA)

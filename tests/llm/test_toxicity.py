@@ -44,3 +44,11 @@ def test_nothing_to_learn_from(spark):
     model = toxicity.train(docs, spark.createDataFrame([], LABELS))
     assert all(r.score < 0.5 for r in toxicity.score(docs, model).collect())
     assert toxicity.score(docs.limit(0), toxicity.train(docs.limit(0), spark.createDataFrame([(1, 1, "")], LABELS))).count() == 0
+
+
+def test_repeated_rows_are_learnt_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, *rest: seen.append((int(toxic.sum()), int((~toxic).sum()))))
+    rows = [(1, "nasty", None)] * 300 + [(1, "vile", None), (None, "a", None), (None, "b", None)] + [(None, "a", None)] * 50
+    toxicity.train(spark.createDataFrame(rows, DOCS).repartition(3), spark.createDataFrame([(1, 1, "")] * 3, LABELS))
+    assert seen == [(2, 4)]
