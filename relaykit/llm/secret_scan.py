@@ -4,7 +4,9 @@ Known forms are found by fixed patterns. For the rest, every long run of letters
 of base 64 is weighed in bits: how much likelier it is as random symbols of an encoding than as
 ordinary writing. Ordinary writing is a model of names and words, whose letter pairs are those of
 English and of the short words of the same texts. A run is split at its signs, so a key inside a
-path is weighed without the path. Ordinary writing gains ``b`` bits with a probability of two to the
+path is weighed without the path. What weighs enough must also pass a battery of tests for random
+symbols of its encoding: an even use of the alphabet, as many runs as chance gives, and neighbours that
+don't depend on each other. Ordinary writing gains ``b`` bits with a probability of two to the
 power of minus ``b`` at most, which gives p-values, and a false-discovery procedure over the candidates
 of each class of length decides which ones are reported.
 """
@@ -42,6 +44,8 @@ LENGTHS = (20, 32, 48, 64)
 STEPS = 64
 #: Share of reported random strings that may be ordinary writing.
 FALSE_DISCOVERIES = 0.05
+#: Chance of each test of the battery below which a string isn't random: one key in 200 or so is lost by all three.
+LEAST_CHANCE = 0.002
 #: Evidence lost since its peak that ends a candidate.
 DROP = 10
 
@@ -105,6 +109,33 @@ def writing_costs(pairs: np.ndarray) -> np.ndarray:
     return costs
 
 
+#: Encodings that the tests of randomness tell apart: those above, then letters of both cases, with digits, and with signs.
+_TESTED = [*ENCODINGS, UPPER + SMALL, DIGITS + UPPER + SMALL, DIGITS + UPPER + SMALL + SIGNS]
+
+
+def randomness(text: bytes) -> tuple[float, float, float]:
+    """How likely random symbols of the smallest encoding that fits are at least as uneven in their use of the alphabet
+    (chi-squared), as far from the expected number of runs in its upper and lower half, and as correlated from
+    one symbol to the next."""
+    alphabet = min((e for e in _TESTED if set(text) <= set(e.encode())), key=len)
+    codes = np.array([alphabet.index(chr(c)) for c in text], dtype=float)
+    n, k = len(codes), len(alphabet)
+    tail = lambda z: math.erfc(abs(z) / math.sqrt(2))
+    # The exact mean and variance of the statistic, also for few symbols, and a cube-root approximation.
+    statistic = k / n * (np.bincount(codes.astype(int), minlength=k) ** 2).sum() - n
+    spread = 2 / 9 * (n - 1) / n / (k - 1)
+    uneven = (np.cbrt(statistic / (k - 1)) - 1 + spread) / math.sqrt(spread)
+    upper = codes >= k / 2
+    above, below = upper.sum(), n - upper.sum()
+    mean = 2 * above * below / n + 1
+    variance = (mean - 1) * (mean - 2) / (n - 1)
+    runs = 1 + (upper[1:] != upper[:-1]).sum()
+    apart = codes - codes.mean()
+    varied = (apart ** 2).sum()
+    serial = (apart[1:] * apart[:-1]).sum() / varied * math.sqrt(n) + 1 / math.sqrt(n) if varied else math.inf
+    return math.erfc(uneven / math.sqrt(2)) / 2, tail((runs - mean) / math.sqrt(variance)) if variance > 0 else 0.0, tail(serial)
+
+
 def candidates(run: np.ndarray, costs: np.ndarray) -> list[tuple[int, int, int]]:
     """Parts of a run of letters, digits and signs that may be random, as ``(start, end, class and
     evidence)``; without any, the whole run and no evidence."""
@@ -122,7 +153,7 @@ def candidates(run: np.ndarray, costs: np.ndarray) -> list[tuple[int, int, int]]
     before = 0
 
     def close() -> None:
-        if best - begin >= LENGTHS[0] and peak > allowed:
+        if best - begin >= LENGTHS[0] and peak > allowed and min(randomness(run[begin:best].tobytes())) >= LEAST_CHANCE:
             reached = sum(best - begin >= n for n in LENGTHS) - 1
             found.append((begin, best, reached * STEPS + min(int(peak - allowed), STEPS - 1)))
 
