@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from relaykit.operators.delivery import ledger_status
 from relaykit.operators.events import capture_exceptions, capture_messages
+from relaykit.operators.transactions import transaction_rows
+from relaykit.session import folder_exists, materialise
+from relaykit.sources.schemas import TABLES
+from relaykit.sources.tables import dedupe
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,6 +96,51 @@ def upsert_ledger(spark: SparkSession, path: str, requests: DataFrame,
     return commit_version(merge_ledger(read_current(spark, path), requests, responses), path)
 
 
+# Transactions -----------------------------------------------------------------------------------
+
+def _store(spark: SparkSession, path: str, name: str, arrived: DataFrame) -> DataFrame:
+    """Adds newly arrived raw rows to those kept at ``path`` and returns all of them, without copies. Records that are
+    there already are not written again."""
+    folder = f"{path}/{name}"
+    arrived = dedupe(arrived, name)
+    if folder_exists(spark, folder):
+        arrived = arrived.join(spark.read.schema(TABLES[name][0]).parquet(folder), list(TABLES[name][1]), "left_anti")
+    arrived.write.mode("append").parquet(folder)
+    return dedupe(spark.read.schema(TABLES[name][0]).parquet(folder), name)
+
+
+class _Arrived:
+    """The raw rows that some sources have sent so far, in the place of the tables of a folder."""
+
+    def __init__(self, span_marks: DataFrame, config_log: DataFrame) -> None:
+        self.span_marks, self.config_log = span_marks, config_log
+
+    def where(self, name: str, condition) -> DataFrame:
+        return getattr(self, name).where(condition)
+
+
+def upsert_transactions(spark: SparkSession, path: str, span_marks: DataFrame, config_log: DataFrame,
+                        seed: int = 42) -> DataFrame:
+    """Keeps the table of kept transactions in their final state at ``path`` current as files of span marks and
+    settings arrive, in any order, with overlaps and repeats. Returns the new version.
+
+    A late row can change which span encloses another, which configuration was in force and where a
+    transaction ends, but only within its source. So the transactions of the sources named by the new
+    rows are built again from all rows that have arrived, and replace, extend or remove the stored ones.
+    """
+    from relaykit.plans.chain import Chain
+
+    touched = materialise(span_marks.select("source_id").union(config_log.select("source_id")).distinct(), "touched")
+    marks, settings = (_store(spark, f"{path}/raw", name, rows).join(touched, "source_id", "left_semi")
+                       for name, rows in (("span_marks", span_marks), ("config_log", config_log)))
+    chain = Chain(spark, path, seed=seed, tables=_Arrived(marks, settings))
+    rebuilt = transaction_rows(chain.latest_transactions).drop("seq")
+    stored = read_current(spark, f"{path}/table")
+    if stored is not None:
+        rebuilt = stored.join(touched, "source_id", "left_anti").unionByName(rebuilt)
+    return commit_version(rebuilt, f"{path}/table")
+
+
 # Captured events --------------------------------------------------------------------------------
 
 CAPTURED_COLUMNS = ("source_id", "seq", "kind", "event_id", "timestamp", "level")
