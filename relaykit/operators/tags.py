@@ -68,6 +68,28 @@ def apply_tags(records: DataFrame, snapshots: DataFrame, own: str | None = "tags
     return tagged.withColumn(out, merge_tags(F.col("__global"), own_col)).drop("__global")
 
 
+def route_and_look_up(records: DataFrame, configs: DataFrame, tag_updates: DataFrame, key: str,
+                      own: str = "tags", at: str = "seq") -> DataFrame:
+    """Routed records (those without a configuration are dropped) with the value of one tag as column ``key``, in
+    place of column ``own``.
+
+    The value is what ``route_and_tag`` would put in the map under ``key``. Only the updates of that key
+    are read and no map is built, so the work doesn't grow with the tags that a source sets.
+    """
+    from relaykit.operators.configs import ok_configs
+
+    cfg = ok_configs(configs).select("source_id", F.col("seq").alias("config_seq"))
+    updates = tag_updates.where(F.col("key") == key).select(
+        "source_id", F.col("seq").alias("__tseq"), F.col("value").alias("__global"))
+    own_value = F.when(F.map_contains_key(own, F.lit(key)), F.struct(F.col(own)[key].alias("value")))
+    joined = asof_join_many(records.withColumn("__own", own_value).drop(own),
+                            [(cfg, F.col("config_seq"), ["config_seq"], True),
+                             (updates, F.col("__tseq"), ["__global"], True)], ["source_id"], F.col(at))
+    value = F.when(F.col("__own").isNotNull(), F.col("__own.value")).otherwise(F.col("__global"))
+    return (joined.where(F.col("config_seq").isNotNull()).withColumn(key, value)
+            .drop("__own", "__global", "config_seq"))
+
+
 def route_and_tag(records: DataFrame, configs: DataFrame, snapshots: DataFrame,
                   own: str | None = "tags", at: str = "seq", out: str = "tags") -> DataFrame:
     """``configs.route_records`` (inner) and ``apply_tags`` in one as-of pass over the records."""

@@ -18,12 +18,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaykit.functions import event_id, transaction_event_id
 from relaykit.operators import configs as cfg
 from relaykit.operators import events as ev
 from relaykit.operators import spans as sp
 from relaykit.operators import tags as tg
 from relaykit.operators import transactions as tx
 from relaykit.operators import envelopes as en
+from relaykit.operators.delivery import has_request
 from relaykit.session import ensure_utc, materialise
 from relaykit.sources.tables import Tables
 
@@ -138,6 +140,19 @@ class Chain:
     def envelopes(self) -> DataFrame:
         return en.merge_envelopes(self.event_envelopes, self.transaction_envelopes)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Event id and revision of every envelope that is sent. No event or transaction is built for it."""
+        captures = self.t.logs.select("source_id", "seq").unionByName(
+            self.t.raw("exceptions").select("source_id", "seq").distinct())
+        events = captures.select("source_id", "seq", event_id(F.col("source_id"), F.col("seq")).alias("event_id"),
+                                 F.lit(1).alias("revision"))
+        kept = self.decisions.where("kept").select(
+            "source_id", "root_span_id", transaction_event_id(F.col("source_id"), F.col("start_seq")).alias("event_id"))
+        done = self.completions.join(kept, ["source_id", "root_span_id"]).select(*events.columns)
+        return (cfg.route_records(events.unionByName(done), self.configs).where(has_request())
+                .select("event_id", "revision"))
+
     @cached_property
     def framed(self) -> DataFrame:
         """The envelopes with their bodies, materialised, for jobs that write them more than once."""

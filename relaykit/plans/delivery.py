@@ -9,23 +9,20 @@ from relaykit.operators.delivery import has_request, reconcile_deliveries, reque
 from relaykit.plans.chain import Chain
 
 
-def _requests(p: Chain) -> DataFrame:
-    """The envelopes that are sent, without their bodies."""
-    return p.feed.where(has_request())
-
-
-def _ledger(p: Chain) -> DataFrame:
-    return reconcile_deliveries(_requests(p), p.t.responses)
-
-
 def delivery_status(spark: SparkSession, base: str) -> DataFrame:
     """The ledger of delivered, failed and pending requests."""
-    return _ledger(Chain(spark, base))
+    p = Chain(spark, base)
+    return reconcile_deliveries(p.requests, p.t.responses)
+
+
+def _sent(p: Chain) -> DataFrame:
+    """The envelopes that are sent, without their bodies."""
+    return p.feed.where(has_request())
 
 
 def _with_feed(p: Chain) -> DataFrame:
-    feed = p.feed.select("event_id", "revision", "source_id", "project_id", "sent_at", "body_bytes")
-    return _ledger(p).join(feed, ["event_id", "revision"], "inner")
+    sent = _sent(p).select("event_id", "revision", "source_id", "project_id", "sent_at", "body_bytes")
+    return reconcile_deliveries(sent, p.t.responses).join(sent, ["event_id", "revision"])
 
 
 def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -45,15 +42,14 @@ def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
 def orphan_responses(spark: SparkSession, base: str) -> DataFrame:
     """Responses that match no request the fleet produced."""
     p = Chain(spark, base)
-    requests = _requests(p).select("event_id", "revision")
-    return (p.t.responses.join(requests, ["event_id", "revision"], "left_anti")
+    return (p.t.responses.join(p.requests, ["event_id", "revision"], "left_anti")
             .select("event_id", "revision", "status", "error"))
 
 
 def undelivered_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The resend list: failed and pending requests with their target, reason and size."""
     p = Chain(spark, base)
-    sent = _requests(p).select("event_id", "revision", request_url().alias("url"),
+    sent = _sent(p).select("event_id", "revision", request_url().alias("url"),
                                (F.col("body_bytes") + 1).alias("payload_bytes"))
     ledger = reconcile_deliveries(sent, p.t.responses).where(F.col("status") != "delivered")
     reason = (F.when(F.col("status") == "pending", F.lit("no_response"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.functions import STANDARD_LEVELS, normalised_level
+from relaykit.operators.tags import route_and_look_up
 from relaykit.plans.chain import Chain
 
 
@@ -38,15 +39,17 @@ def message_attachments(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("count", F.size("attachments").cast("int")))
 
 
-def level_environment_counts(tagged: DataFrame) -> DataFrame:
-    env = F.coalesce(F.col("tags")["environment"], F.lit("(none)"))
-    return (tagged.groupBy("level", env.alias("environment"))
+def level_environment_counts(messages: DataFrame, configs: DataFrame, tag_updates: DataFrame) -> DataFrame:
+    """Message events counted per level and environment tag; those without a configuration are left out."""
+    found = route_and_look_up(messages.select("source_id", "seq", "level", "tags"), configs, tag_updates, "environment")
+    return (found.groupBy("level", F.coalesce("environment", F.lit("(none)")).alias("environment"))
             .agg(F.count("*").alias("messages")))
 
 
 def message_level_environment_counts(spark: SparkSession, base: str) -> DataFrame:
     """Messages per level and environment tag, with the tags in force when each was logged."""
-    return level_environment_counts(Chain(spark, base).tagged_messages)
+    p = Chain(spark, base)
+    return level_environment_counts(p.messages, p.configs, p.t.where("tag_updates", F.col("key") == "environment"))
 
 
 def level_text_variants(spark: SparkSession, base: str) -> DataFrame:
