@@ -1,9 +1,9 @@
 """Streaming message counts per level and environment, updated as log calls arrive.
 
-Each micro-batch keeps the log records no earlier batch counted (a small per-batch table of keys
-under ``seen/``), routes and tags them against the settings and tag tables, and writes its counts
-to ``counts/batch_id=<n>`` in overwrite mode; a retried batch replaces its own rows. The running
-result is the sum over the batch tables, so repeated rows are counted once across batches.
+The state store keeps the keys of the records counted so far, so repeated rows count once. Each
+micro-batch routes its new records, looks up their environment, and writes its counts to
+``counts/batch_id=<n>`` in overwrite mode; a retried batch replaces its own rows. The running result is
+the sum over the batch tables.
 """
 
 from __future__ import annotations
@@ -12,42 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaykit.operators import events as ev
-from relaykit.operators import tags as tg
 from relaykit.plans.messages import level_environment_counts
 from relaykit.session import ensure_utc, materialise
 from relaykit.sources.schemas import LOGS
-from relaykit.streaming.envelopes import earlier_batches
+from relaykit.streaming.batches import start_batches
 
 
-def start_message_counts_stream(spark: SparkSession, configs: DataFrame, snapshots: DataFrame,
+def start_message_counts_stream(spark: SparkSession, configs: DataFrame, tag_updates: DataFrame,
                                 logs_dir: str, out: str, checkpoint: str, drain: bool = True,
                                 max_files_per_trigger: int | None = None):
-    """Starts the counting query over the log files landing in ``logs_dir`` and returns it."""
+    """Starts the counting query over the log files landing in ``logs_dir`` and returns it.
+
+    ``configs`` are validated settings; ``tag_updates`` holds one row per update.
+    """
     ensure_utc(spark)
     configs = materialise(configs, "stream-configs")
-    snapshots = materialise(snapshots, "stream-snapshots")
+    tag_updates = materialise(tag_updates.where(F.col("key") == "environment"), "stream-tags")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["source_id", "seq"]).select("source_id", "seq", "ts",
-                                                                  "message", "log_level",
-                                                                  "level_text", "tags")
-        earlier = earlier_batches(spark, f"{out}/seen", batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("source_id", "seq"), ["source_id", "seq"], "left_anti")
-        fresh = materialise(fresh, "stream-batch")
-        fresh.select("source_id", "seq").write.mode("overwrite").parquet(
-            f"{out}/seen/batch_id={batch_id}")
-        tagged = tg.route_and_tag(ev.capture_messages(fresh), configs, snapshots, own="tags")
-        level_environment_counts(tagged).write.mode("overwrite").parquet(
-            f"{out}/counts/batch_id={batch_id}")
+        level_environment_counts(ev.capture_messages(batch), configs, tag_updates).write.mode(
+            "overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
     reader = spark.readStream.schema(LOGS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(logs_dir).writeStream.foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_batches(reader.parquet(logs_dir).dropDuplicates(["source_id", "seq"]), handle, checkpoint, drain)
 
 
 def read_message_counts(spark: SparkSession, out: str) -> DataFrame:
