@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from relaykit.llm.text_arrays import Texts, blocks
 
-#: Bytes of labelled text per language, taken from documents picked by a hash of their id and text, at most
-#: so many bytes from each.
+#: Bytes of labelled text per language, taken in excerpts of so many characters. Whole texts are cut into excerpts,
+#: and a hash of the document's id and text and of the excerpt's number picks among all of them.
 SAMPLE, EXCERPT = 20_000, 500
 #: A text is parsed in stretches of so many bytes at once, each starting a new phrase.
 STRETCH = 512
@@ -96,6 +96,10 @@ class Parser:
             row = entry >> 1
         return count
 
+    def unseen(self, stretches: np.ndarray) -> np.ndarray:
+        """Symbols of each stretch that the sample doesn't hold."""
+        return (self.column == self.width - 1)[stretches].sum(axis=0)
+
 
 @lru_cache(maxsize=2)
 def _parsers(samples: tuple[tuple[str, bytes], ...]) -> list[Parser]:
@@ -119,15 +123,18 @@ def sample_languages(labelled: DataFrame, size: int = SAMPLE) -> tuple[tuple[str
     """Labelled text of each ``lang``, about ``size`` bytes or all there is; rows without a language
     or a text teach nothing, and copies of a row count once. The driver holds no more than a few times the samples."""
     labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "lang", "text", F.xxhash64("doc_id", "text").alias("h"))
-    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
+        "lang", "text", F.xxhash64("doc_id", "text").alias("h"), F.ceil(F.length("text") / EXCERPT).alias("excerpts"))
+    counts = labelled.groupBy("lang").agg(
+        (F.approx_count_distinct("h") * F.avg("excerpts")).alias("n")).collect()  # one row per language
     wanted, out = 4 * size // EXCERPT, []
-    chosen = F.lit(False)
+    limit = F.lit(0)
     for row in counts:
-        share = min(1.0, wanted / max(row.n, 1))
-        chosen |= (F.col("lang") == row.lang) & (F.pmod("h", F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = labelled.where(chosen).select(
-        "lang", "h", F.lower(F.substring("text", 1, EXCERPT)).alias("text")).distinct().collect()
+        limit = F.when(F.col("lang") == row.lang, int(min(1.0, wanted / max(row.n, 1)) * (1 << 30))).otherwise(limit)
+    picked = F.filter(F.sequence(F.lit(0).cast("long"), F.col("excerpts") - 1),
+                      lambda i: F.pmod(F.xxhash64("h", i), F.lit(1 << 30)) < F.col("limit"))
+    texts = (labelled.withColumn("limit", limit).select("lang", "text", "h", F.explode(picked).alias("i"))
+             .select("lang", F.xxhash64("h", "i").alias("h"), F.lower(F.substring(
+                 "text", (F.col("i") * EXCERPT + 1).cast("int"), F.lit(EXCERPT))).alias("text")).distinct().collect())
     for lang in sorted({r.lang for r in texts}):
         joined = " ".join(r.text for r in sorted(texts, key=lambda r: (r.h, r.text)) if r.lang == lang)
         out.append((lang, joined.encode()[:size]))
@@ -145,11 +152,13 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, bytes], ...], *keep: Col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsers = _parsers(samples)
+        most = max((p.bits for p in parsers), default=0)
         for batch in batches:
             for block in blocks(batch, "text"):
                 stretches, rows = _stretches(Texts(pc.utf8_lower(block.column("text"))))
-                bits = np.array([p.bits * np.bincount(rows, p.phrases(stretches), minlength=block.num_rows)
-                                 for p in parsers]) if len(rows) else np.zeros((len(parsers), block.num_rows))
+                # A symbol new to a language costs the same in each, however large their samples are.
+                bits = np.array([np.bincount(rows, p.bits * p.phrases(stretches) + (most - p.bits) * p.unseen(stretches),
+                                             minlength=block.num_rows) for p in parsers]) if len(rows) else np.zeros((len(parsers), block.num_rows))
                 written = block.column("written").to_numpy(zero_copy_only=False) & bool(names)
                 if names:
                     best = bits.argmin(axis=0)

@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: half-empty ones among them are no more than the tasks, so as many hosts are all they can use.
 FAN_IN = 16
 #: Pieces one task packs.
-PER_TASK = 200_000
+PER_TASK = 5_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -59,3 +59,10 @@ def test_samples_of_rows_without_ids_are_bounded(spark):
     docs = spark.range(20_000).selectExpr("cast(null as long) doc_id", "concat('text ', id % 10000) text", "'aa' lang")
     whole = language.sample_languages(docs, size=50_000)[0][1]
     assert 2000 < len(whole) < 8000  # about 400 of 10,000 texts
+
+
+def test_samples_come_from_whole_texts(spark):
+    text = "".join(f"word{i} " for i in range(2000))
+    docs = spark.createDataFrame([(1, text, "aa", 1), (1, text, "aa", 1)], SCHEMA)
+    sample = language.sample_languages(docs, size=len(text) * 2)[0][1].decode()
+    assert len(sample) < len(text) + 100 and all(f"word{i} " in sample for i in (1, 1000, 1990))
