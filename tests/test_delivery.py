@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from relaykit.operators.delivery import build_outbox, reconcile_deliveries
+from relaykit.operators.delivery import build_outbox, has_request, reconcile_deliveries
 from relaykit.plans import delivery, jobs
 from relaykit.plans.chain import Chain
 from relaykit.session import job_dir
@@ -33,7 +33,7 @@ def chain(spark, monkeypatch):
     responses = spark.createDataFrame([(e, 1, *r) for e, *_, r in CASES if r] + [("lost", 1, 200, None)],
                                       "event_id string, revision int, status int, error string")
     made = Chain.__new__(Chain)
-    made.__dict__.update(feed=feed, t=type("T", (), {"responses": responses}))
+    made.__dict__.update(feed=feed, requests=feed.where(has_request()).select("event_id", "revision"), t=type("T", (), {"responses": responses}))
     monkeypatch.setattr(delivery, "Chain", lambda spark, base: made)
     return made
 
