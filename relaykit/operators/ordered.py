@@ -3,14 +3,15 @@
 Program order (``seq``) inside a source, a task or a transaction drives most of the jobs: the
 configuration in force, the tags in force, the previous mark of a task, an open-span count. Spark's
 windows would sort each key in one task, so a hot key (one source with a third of all rows) would
-serialise the job. These operators cut the order of every key into buckets of fixed width, work per
+serialise the job. These operators cut the order of every large key into buckets, work per
 ``(key, bucket)``, and start each bucket with a row that carries the state of the buckets before it:
 
 - ``asof_join``: for each left row, the right row with the greatest order below (or at) its own.
 - ``running_sum``: a prefix sum per key in order, e.g. an open-span count or a row number.
 
-An order value belongs to one record of its key, so the width of a bucket bounds its rows, however
-the values are spread: an outlying value just gets a bucket of its own.
+The width of a key's buckets follows from where its order values lie closest together, so a bucket is
+bounded however the values are spread: outlying values just get buckets of their own. Small keys,
+mostly all, stay whole.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A bucket spans two to this power order values. One task sorts it, so this bounds its memory.
+#: A bucket holds about two to this power rows at most. One task sorts it, so this bounds its memory.
 BUCKET_BITS = 20
 
+#: Rows sampled from a full bucket, as a power of two, to find how close together the order values lie.
+_SAMPLE_BITS = 4
+
 _BEFORE_ALL = "cast(-9223372036854775808 as long)"
 
 
@@ -30,8 +34,23 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _bucket() -> Column:
-    return F.shiftright(F.col("__o"), BUCKET_BITS)
+def _cut(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Adds ``__b``, the bucket of the order value ``__o``. It is null for keys that fit one bucket.
+
+    A sample of the order values, picked by hash so that every run cuts alike, shows the narrowest range that
+    holds a bucket's share of them. Only keys with that many rows get a width, so the table of widths has at
+    most one row per full bucket of the input and can be broadcast.
+    """
+    rate = max(BUCKET_BITS - _SAMPLE_BITS, 0)
+    sample = rows.select(*by, "__o").where(
+        F.col("__o").isNotNull() & (F.xxhash64(*by, "__o").bitwiseAND(F.lit((1 << rate) - 1)) == 0))
+    share = F.lag("__o", 1 << (BUCKET_BITS - rate)).over(Window.partitionBy(*by).orderBy("__o"))
+    widths = (sample.withColumn("__width", F.try_subtract(F.col("__o"), share)).where("__width is not null")
+              .groupBy(*by).agg(F.min("__width").alias("__width"))
+              .select(*by, F.greatest(F.floor(F.log2(F.greatest("__width", F.lit(1)))), F.lit(BUCKET_BITS))
+                      .cast("int").alias("__bits")))
+    return (rows.join(F.broadcast(widths), by, "left")
+            .withColumn("__b", F.expr("shiftright(__o, __bits)")).drop("__bits"))
 
 
 def asof_join_many(left: DataFrame, dims: list[tuple[DataFrame, str | Column, list[str], bool]],
@@ -50,10 +69,10 @@ def asof_join_many(left: DataFrame, dims: list[tuple[DataFrame, str | Column, li
         sides.append(right.select(*by, _as_col(on).cast("long").alias("__o"),
                                   F.lit(2 if strict else 0).alias("__s"),
                                   F.struct(*values).alias(f"__v{i}")))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides).withColumn("__b", _bucket())
+    rows = _cut(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides), by)
 
     earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (rows.groupBy(*by, "__b")
+    seeds = (rows.where("__b is not null").groupBy(*by, "__b")
              .agg(*[F.max_by(f"__v{i}", F.when(F.col(f"__v{i}").isNotNull(), F.col("__o"))).alias(f"__v{i}")
                     for i in numbers])
              .select(*by, "__b", *[F.last(f"__v{i}", ignorenulls=True).over(earlier).alias(f"__v{i}")
@@ -85,10 +104,9 @@ def running_sum(df: DataFrame, by: list[str], order: str, value: str | Column, o
                 tiebreak: list[str] | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over the rows of the same key up to and including this one,
     in ``order`` (then ``tiebreak``) order. With a value of 1 and a unique order it is a row number."""
-    rows = (df.withColumns({"__o": F.col(order).cast("long"), "__val": _as_col(value)})
-            .withColumn("__b", _bucket()))
+    rows = _cut(df.withColumns({"__o": F.col(order).cast("long"), "__val": _as_col(value)}), by)
     earlier = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = (rows.groupBy(*by, "__b").agg(F.sum("__val").alias("__val"))
+    seeds = (rows.where("__b is not null").groupBy(*by, "__b").agg(F.sum("__val").alias("__val"))
              .withColumn("__val", F.sum("__val").over(earlier)).where(F.col("__val").isNotNull())
              .withColumns({"__o": F.expr(_BEFORE_ALL), "__seed": F.lit(True)}))
     within = (Window.partitionBy(*by, "__b").orderBy("__o", *(tiebreak or []))

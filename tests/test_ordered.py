@@ -1,0 +1,25 @@
+"""Large keys are cut into bounded buckets, whatever their order values look like."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from relaykit.operators import ordered
+
+
+def test_buckets_follow_the_density_of_a_key(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", 7)
+    n = spark.range(4000)
+    rows = (n.select(F.lit("dense").alias("k"), F.col("id").alias("__o"))
+            .union(n.select(F.lit("sparse"), F.col("id") * 10**10))
+            .union(n.select(F.lit("outliers"), F.when(F.col("id") < 2, F.col("id") * (2**63 - 1)).otherwise(-F.col("id"))))
+            .union(spark.range(20).select(F.lit("small"), F.col("id") * 7))
+            .union(spark.range(3).select(F.lit("small"), F.lit(None).cast("long"))))
+    sizes = ordered._cut(rows, ["k"]).groupBy("k", "__b").count().groupBy("k").agg(
+        F.max("count").alias("most"), F.count("*").alias("buckets"), F.count("__b").alias("cut")).collect()
+    found = {r["k"]: r for r in sizes}
+    assert set(found) == {"dense", "sparse", "outliers", "small"}
+    assert found["small"]["cut"] == 0 and found["small"]["most"] == 23
+    for key in ("dense", "sparse", "outliers"):
+        assert found[key]["most"] <= 2 * 128
+        assert 4000 / 256 <= found[key]["buckets"] <= 4000 / 8
