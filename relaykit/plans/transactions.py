@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaykit.operators import transactions as tx
+from relaykit.operators.configs import release_stretches
+from relaykit.operators.ordered import asof_join
+from relaykit.operators.samples import compare_samples
 from relaykit.plans.chain import Chain
 
 
@@ -120,3 +123,34 @@ def late_finish_report(spark: SparkSession, base: str) -> DataFrame:
                  F.count("*").alias("emitted"),
                  F.max(_seconds(F.col("last_finish"), F.col("emitted_at"))).alias("max_delay_s"))
             .where("late_spans > 0"))
+
+
+def release_latency_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Durations of the transactions of each name under a release against those under the release that the same
+    sources ran before, whether sampled or not.
+
+    A transaction counts for its own release and, where another one followed in its source, as what that one is
+    compared with.
+    """
+    p = Chain(spark, base)
+    stretches = release_stretches(p.configs)
+    after = stretches.where("has_previous").select(
+        "source_id", (F.col("stretch") - 1).alias("stretch"), F.struct("release").alias("next")).distinct()
+    history = stretches.join(after, ["source_id", "stretch"], "left")
+    configured = p.decisions.where("reason <> 'no_config'").select("source_id", F.col("root_span_id").alias("span_id"))
+    finished = (p.roots.where(F.col("is_root") & F.col("finish_seq").isNotNull())
+                .join(configured, ["source_id", "span_id"], "left_semi")
+                .select("source_id", "start_seq", "name",
+                        (F.unix_micros("timestamp") - F.unix_micros("start_timestamp")).alias("duration")))
+    placed = asof_join(finished, history, ["source_id"], "start_seq", "config_seq",
+                       ["release", "previous_release", "has_previous", "next"], how="inner")
+    side = lambda release, previous, newer: F.struct(
+        release.alias("release"), previous.alias("previous_release"), F.lit(newer).alias("newer"))
+    sides = F.array_compact(F.array(
+        F.when(F.col("has_previous"), side(F.col("release"), F.col("previous_release"), True)),
+        F.when(F.col("next").isNotNull(), side(F.col("next")["release"], F.col("release"), False))))
+    compared = compare_samples(placed.select("name", "duration", F.explode(sides).alias("s")).select("name", "duration", "s.*"),
+                               ["name", "release", "previous_release"], "duration", "newer")
+    return compared.select("name", "release", "previous_release", F.col("newer_count").alias("transactions"),
+                           F.col("older_count").alias("previous_transactions"), (F.col("newer_median") / 1e6).alias("median_s"),
+                           (F.col("older_median") / 1e6).alias("previous_median_s"), F.col("greater_share").alias("slower_share"))
