@@ -118,6 +118,9 @@ class _Arrived:
     def where(self, name: str, condition) -> DataFrame:
         return getattr(self, name).where(condition)
 
+    def orders(self) -> DataFrame:
+        return self.span_marks.select("source_id", "seq")
+
 
 def upsert_transactions(spark: SparkSession, path: str, span_marks: DataFrame, config_log: DataFrame,
                         seed: int = 42) -> DataFrame:

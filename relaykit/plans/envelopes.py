@@ -25,8 +25,10 @@ def transaction_envelopes(spark: SparkSession, base: str, seed: int = 42) -> Dat
 
 def merged_feed(spark: SparkSession, base: str) -> DataFrame:
     """Event and transaction envelopes in one feed, numbered in capture order per source."""
-    return number_envelopes(Chain(spark, base).feed).select("source_id", "position", "seq", "kind", "event_id",
-                                             "revision", "project_id", "body_bytes")
+    p = Chain(spark, base)
+    with p.buckets():
+        return number_envelopes(p.feed).select("source_id", "position", "seq", "kind", "event_id", "revision",
+                                               "project_id", "body_bytes")
 
 
 def outbox_requests(spark: SparkSession, base: str, client: str = DEFAULT_CLIENT) -> DataFrame:
