@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from relaykit.operators import ordered
+from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
 from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits
+from relaykit.sources.tables import Tables
 
 
 def _shuffles(df) -> int:
@@ -38,3 +40,13 @@ def test_buckets_of_large_keys_hold_many_rows(spark, monkeypatch):
         joined = asof_join(rows, rows.select("k", F.col("o").alias("r")), ["k"], "o", "r", ["r"])
         assert {r.o: r.r for r in joined.where("k = 'large'").collect()} == {
             i << 33: (i - 1) << 33 if i else None for i in range(500)}
+
+
+def test_rows_meet_after_one_shuffle_each(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t = Tables(spark, small)
+        assert _shuffles(attach_payloads(capture_messages(t.logs), t.attachments)) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert _shuffles(scrubbed_frames(t.frames)) == 1
