@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from relaykit.operators import ordered
 from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
 from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits
+from relaykit.plans.archive import _line_multiset
 from relaykit.sources.tables import Tables
 
 
@@ -50,3 +51,10 @@ def test_rows_meet_after_one_shuffle_each(spark, small):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert _shuffles(scrubbed_frames(t.frames)) == 1
+
+
+def test_round_trip_compares_lines_by_digest(spark):
+    lines = spark.createDataFrame([("a", '{"x":1,"y":"' + "z" * 5000 + '"}'), ("b", '{"y":"' + "z" * 5000 + '","x":1}')],
+                                  "event_id string, line string")
+    a, b = _line_multiset(lines).collect()
+    assert a.lines == b.lines and len(a.lines[0]) == 16
