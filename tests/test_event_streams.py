@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from relaykit.plans import delivery, envelopes, messages
 from relaykit.plans.chain import Chain
-from relaykit.sources.tables import read_raw
+from relaykit.sources.tables import Tables, read_raw
 from relaykit.streaming import counts
 from relaykit.streaming import envelopes as stream
 
@@ -61,3 +61,10 @@ def test_requests_are_the_sent_envelopes(spark, base):
     cols = ["event_id", "revision"]
     assert rows(p.requests, cols) == rows(envelopes.outbox_requests(spark, base), cols)
     assert delivery.delivery_status(spark, base).count() == p.requests.count()
+
+
+def test_attachments_and_frames_are_prepared_once(spark, small):
+    tables = Tables(spark, small)
+    ctx = stream.EventContext.from_tables(tables.config_log, tables.tag_updates, tables.attachments, tables.frames)
+    for table in (ctx.attachments, ctx.frames):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
