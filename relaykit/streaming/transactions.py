@@ -4,17 +4,20 @@ Input is a stream of span marks that already carry ``root_span_id``, ``trace_id`
 ``parent_span_id`` as the batch span-root job resolves them over the marks' history (a
 transaction's spans keep their root's trace id and report their enclosing span as parent), read
 with a watermark on ``ts``. Each mark is joined (stream to
-static) to the routing dimension to learn the configuration in force at its seq. Marks are then
-grouped by ``(source_id, root_span_id)`` and ``applyInPandasWithState`` keeps, per transaction,
-the start and first finish of every span seen and the last revision emitted.
+static) to the routing dimension to learn the configuration in force at its seq.
+``applyInPandasWithState`` keeps, per transaction, the start and first finish of every span seen and
+the last revision emitted. Calling Python costs milliseconds per group and a transaction has few
+marks, so transactions are dealt over ``GROUPS`` groups by hash, and a group's state holds one line for
+each of its transactions. Only lines of transactions with new marks are parsed again.
 
 After each batch the open-span count is replayed in seq order over the spans seen; each return
 to zero is a completion and the latest one is emitted when it differs from what was last
 emitted. A late span can lower the number of completions again, so emissions carry a counter of
 their own (``emission``), and the last one counts. A finish that arrives before its start is held
 until the start arrives. The root's sampling decision uses the configuration in force at its start:
-a named sampler's rule, or the same repeatable draw as the batch job. When the watermark passes a transaction's last mark by more than ``timeout``, a
-transaction that never completed is emitted once with ``expired`` true, and its state is dropped.
+a named sampler's rule, or the same repeatable draw as the batch job. When the watermark passes a
+transaction's last mark by more than ``timeout``, a transaction that never completed is emitted once
+with ``expired`` true, and its state is dropped.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ OUTPUT_SCHEMA = (
     "timestamp timestamp, root_op string, root_description string, root_tags string, "
     "root_parent_span_id string, spans string, sampler string, emission int")
 
-STATE_SCHEMA = "doc string"
+STATE_SCHEMA = "docs string"
+
+#: Groups that share out the open transactions. A checkpoint is tied to their number.
+GROUPS = 1024
 
 
 def _draw(seed: int, source_id: str, root_span_id: str) -> float:
@@ -123,50 +129,83 @@ def _tags(v):
     return dict(v) if not isinstance(v, dict) else v
 
 
+def _add_mark(doc: dict, r) -> None:
+    ts = _micros(r.ts)
+    doc["max_ts"] = max(doc["max_ts"], ts or 0)
+    if doc["kept"] is False:
+        return
+    span = doc["spans"].setdefault(r.span_id, {})
+    if r.kind == "start" and (span.get("start") is None or r.seq < span["start"]["seq"]):
+        span["start"] = {
+            "seq": int(r.seq), "ts": ts, "name": r.name, "op": r.op,
+            "description": r.description, "tags": _tags(r.tags),
+            "parent_span_id": r.parent_span_id, "trace_id": r.trace_id,
+            "given": r.trace_mode == "given", "trace_mode": r.trace_mode,
+            "configured": bool(r.configured),
+            "rate": None if pd.isna(r.rate) else float(r.rate),
+            "sampler": None if r.sampler is None or pd.isna(r.sampler) else r.sampler,
+            "rule": bool(r.rule)}
+    elif r.kind == "finish" and (span.get("finish") is None or r.seq < span["finish"]["seq"]):
+        span["finish"] = {"seq": int(r.seq), "ts": ts, "op": r.op,
+                          "description": r.description, "tags": _tags(r.tags)}
+
+
+def _new_emission(doc: dict, seed: int, source_id: str, root_span_id: str) -> dict | None:
+    """The transaction's row if it has completed otherwise than when it was last emitted."""
+    root = doc["spans"].get(root_span_id, {}).get("start")
+    if doc["kept"] is None and root is not None:
+        doc["kept"] = _keep(root, seed, source_id, root_span_id)
+    if not doc["kept"]:
+        if doc["kept"] is False:
+            doc["spans"] = {}  # never emitted, so only the decision is held
+        return None
+    row = _emission(doc, source_id, root_span_id, expired=False)
+    if row is None or [row["revision"], row["seq"], row["child_count"]] == doc["last"]:
+        return None
+    doc["last"], doc["emissions"] = [row["revision"], row["seq"], row["child_count"]], doc["emissions"] + 1
+    return row
+
+
+def _held(docs: str) -> dict[str, tuple[int, str]]:
+    """Per transaction of a group, when it times out and its document as JSON text."""
+    lines = (line.split("\t") for line in docs.split("\n"))
+    return {key: (int(until), doc) for key, until, doc in lines}
+
+
 def make_state_function(seed: int = 42, timeout_ms: int = 3_600_000):
+    """The function that brings the transactions of one group up to date. Keys and documents are JSON, which escapes
+    the tabs and line breaks between them."""
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        source_id, root_span_id = key
-        doc = json.loads(state.get[0]) if state.exists else {"spans": {}, "last": None,
-                                                             "max_ts": 0, "kept": None, "emissions": 0}
-        if state.hasTimedOut:
-            if doc.get("kept") and doc.get("last") is None:
-                row = _emission(doc, source_id, root_span_id, expired=True)
-                if row is not None:
-                    yield pd.DataFrame([row])
+        held = _held(state.get[0]) if state.exists else {}
+        watermark = state.getCurrentWatermarkMs()
+        touched: dict[tuple[str, str], dict] = {}
+        for pdf in () if state.hasTimedOut else batches:
+            for r in pdf.itertuples(index=False):
+                ids = (r.source_id, r.root_span_id)
+                doc = touched.get(ids)
+                if doc is None:
+                    _, text = held.pop(json.dumps(ids), (0, None))
+                    doc = touched[ids] = json.loads(text) if text else {
+                        "spans": {}, "last": None, "max_ts": 0, "kept": None, "emissions": 0}
+                _add_mark(doc, r)
+        rows = []
+        for text_key in [k for k, (until, _) in held.items() if until < watermark]:
+            doc = json.loads(held.pop(text_key)[1])
+            if doc["kept"] and doc["last"] is None:
+                rows.append(_emission(doc, *json.loads(text_key), expired=True))
+        for ids, doc in touched.items():
+            rows.append(_new_emission(doc, seed, *ids))
+            # One clock far ahead moves the watermark past later marks; Spark accepts no timeout before it.
+            until = max(doc["max_ts"] // 1000 + timeout_ms, watermark + 1)
+            held[json.dumps(ids)] = (until, json.dumps(doc))
+        rows = [row for row in rows if row is not None]
+        if rows:
+            yield pd.DataFrame(rows)
+        if not held:
             state.remove()
             return
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                span = doc["spans"].setdefault(r.span_id, {})
-                ts = _micros(r.ts)
-                doc["max_ts"] = max(doc["max_ts"], ts or 0)
-                if r.kind == "start" and (span.get("start") is None or r.seq < span["start"]["seq"]):
-                    span["start"] = {
-                        "seq": int(r.seq), "ts": ts, "name": r.name, "op": r.op,
-                        "description": r.description, "tags": _tags(r.tags),
-                        "parent_span_id": r.parent_span_id, "trace_id": r.trace_id,
-                        "given": r.trace_mode == "given", "trace_mode": r.trace_mode,
-                        "configured": bool(r.configured),
-                        "rate": None if pd.isna(r.rate) else float(r.rate),
-                        "sampler": None if r.sampler is None or pd.isna(r.sampler) else r.sampler,
-                        "rule": bool(r.rule)}
-                elif r.kind == "finish" and (span.get("finish") is None
-                                             or r.seq < span["finish"]["seq"]):
-                    span["finish"] = {"seq": int(r.seq), "ts": ts, "op": r.op,
-                                      "description": r.description, "tags": _tags(r.tags)}
-        root = doc["spans"].get(root_span_id, {}).get("start")
-        if doc["kept"] is None and root is not None:
-            doc["kept"] = _keep(root, seed, source_id, root_span_id)
-        if doc["kept"]:
-            row = _emission(doc, source_id, root_span_id, expired=False)
-            if row is not None:
-                sig = [row["revision"], row["seq"], row["child_count"]]
-                if sig != doc["last"]:
-                    doc["last"], doc["emissions"] = sig, doc["emissions"] + 1
-                    yield pd.DataFrame([row])
-        state.update((json.dumps(doc),))
-        # One clock far ahead moves the watermark past later marks; Spark accepts no timeout before it.
-        state.setTimeoutTimestamp(max(doc["max_ts"] // 1000 + timeout_ms, state.getCurrentWatermarkMs() + 1))
+        state.update(("\n".join(f"{k}\t{until}\t{doc}" for k, (until, doc) in held.items()),))
+        state.setTimeoutTimestamp(max(min(until for until, _ in held.values()), watermark + 1))
     return update
 
 
@@ -205,8 +244,9 @@ def stream_transactions(marks: DataFrame, history: DataFrame, watermark: str = "
     rule = F.lit(False)
     for name, expr in (samplers or {}).items():
         rule = F.when(F.col("sampler") == name, F.coalesce(expr, F.lit(False))).otherwise(rule)
-    return (joined.select(*cols, rule.alias("rule"))
-            .groupBy("source_id", "root_span_id")
+    group = F.pmod(F.xxhash64("source_id", "root_span_id"), F.lit(GROUPS))
+    return (joined.select(*cols, rule.alias("rule"), group.alias("group"))
+            .groupBy("group")
             .applyInPandasWithState(make_state_function(seed, timeout_ms), OUTPUT_SCHEMA,
                                     STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
 

@@ -61,3 +61,19 @@ def test_named_samplers_decide():
     for rule in (True, False):
         out = feed(State(), mark(1, "start", "r", None, "mine", rule), mark(2, "finish", "r"))
         assert [r["sampler"] for r in out] == ["mine"] * rule
+
+
+def test_transactions_of_a_group_are_kept_apart():
+    """One call serves all transactions of a group, and only those that are due expire."""
+    def of(root, at, *marks):
+        return [{**m, "root_span_id": root, "ts": m["ts"] + pd.Timedelta(at)} for m in marks]
+
+    state, update = State(), make_state_function(timeout_ms=60_000)
+    first = of("a", "0s", mark(1, "start", "a")) + of("b", "0s", mark(2, "start", "b"), mark(3, "finish", "b")) \
+        + of("c", "1h", mark(4, "start", "c"))
+    assert [(r["root_span_id"], r["expired"]) for r in feed(state, *first, update=update)] == [("b", False)]
+    state.watermark, state.hasTimedOut = state.timeout + 1, True
+    assert [(r["root_span_id"], r["expired"]) for r in feed(state, update=update)] == [("a", True)]
+    state.hasTimedOut = False
+    last = feed(state, *of("c", "1h", mark(5, "finish", "c")), update=update)
+    assert [(r["root_span_id"], r["revision"]) for r in last] == [("c", 1)]
