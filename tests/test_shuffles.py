@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from relaykit.operators import ordered
 from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
-from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits
+from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits, large_keys, previous_row, running_sum
+from relaykit.operators.spans import pair_spans
 from relaykit.plans.archive import _line_multiset
 from relaykit.sources.tables import Tables
 
@@ -43,6 +44,25 @@ def test_buckets_of_large_keys_hold_many_rows(spark, monkeypatch):
             i << 33: (i - 1) << 33 if i else None for i in range(500)}
 
 
+def test_only_large_keys_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", 5)
+    rows = _rows(spark, 500).union(spark.createDataFrame([("small", None), ("large", None)], "k string, o long"))
+
+    def results():
+        return [sorted(map(str, df.collect())) for df in (
+            asof_join(rows, rows.select("k", F.col("o").alias("r")), ["k"], "o", "r", ["r"]),
+            previous_row(rows, ["k"], "o", {"o": "before"}), running_sum(rows.where("o is not null"), ["k"], "o", F.lit(1), "n"))]
+
+    with bucket_width(UNCUT):
+        whole = results()
+    large = large_keys(rows, "k")
+    assert large == ["large"]
+    with bucket_width(fitting_bits(rows, "k", "o", large), "k", large):
+        assert results() == whole
+        buckets = rows.withColumn("__o", F.col("o")).select("k", ordered._bucket(["k"]).alias("b")).where("b is not null").distinct()
+        assert {r.k: r["count"] > 1 for r in buckets.groupBy("k").count().collect()} == {"large": True, "small": False}
+
+
 def test_rows_meet_after_one_shuffle_each(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -53,6 +73,10 @@ def test_rows_meet_after_one_shuffle_each(spark, small):
     assert _shuffles(scrubbed_frames(t.frames)) == 1
 
 
+def test_marks_are_paired_after_one_shuffle(spark, small):
+    assert _shuffles(pair_spans(Tables(spark, small).span_marks)) == 1
+
+
 def test_round_trip_compares_lines_by_digest(spark):
     lines = spark.createDataFrame([("a", '{"x":1,"y":"' + "z" * 5000 + '"}'), ("b", '{"y":"' + "z" * 5000 + '","x":1}')],
                                   "event_id string, line string")
