@@ -115,8 +115,11 @@ class _Arrived:
     def __init__(self, span_marks: DataFrame, config_log: DataFrame) -> None:
         self.span_marks, self.config_log = span_marks, config_log
 
+    def raw(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
     def where(self, name: str, condition) -> DataFrame:
-        return getattr(self, name).where(condition)
+        return self.raw(name).where(condition)
 
     def orders(self) -> DataFrame:
         return self.span_marks.select("source_id", "seq")

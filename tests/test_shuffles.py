@@ -9,6 +9,7 @@ from relaykit.operators.events import attach_payloads, capture_messages, scrubbe
 from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits, large_keys, previous_row, running_sum
 from relaykit.operators.spans import pair_spans
 from relaykit.plans.archive import _line_multiset
+from relaykit.plans.chain import Chain
 from relaykit.sources.tables import Tables
 
 
@@ -82,3 +83,13 @@ def test_round_trip_compares_lines_by_digest(spark):
                                   "event_id string, line string")
     a, b = _line_multiset(lines).collect()
     assert a.lines == b.lines and len(a.lines[0]) == 16
+
+
+def test_small_parts_of_a_large_source_stay_whole(spark, small, monkeypatch):
+    monkeypatch.setattr(ordered, "BUCKET_BITS", 5)
+    chain = Chain(spark, small)
+    marks = chain.t.raw("span_marks")
+    with chain.buckets_within(marks, ["source_id", "seq"]):
+        assert chain.large_sources and ordered._bits() == UNCUT
+    with chain.buckets_within(marks, ["source_id"]):
+        assert ordered._bits() < UNCUT
