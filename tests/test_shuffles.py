@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from relaykit.operators import ordered
 from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
-from relaykit.operators.ordered import UNCUT, asof_join, bucket_width, fitting_bits, large_keys, previous_row, running_sum
+from relaykit.operators.ordered import UNCUT, asof_join, asof_join_many, bucket_width, fitting_bits, large_keys, previous_row, running_sum
 from relaykit.operators.spans import pair_spans
 from relaykit.plans.archive import _line_multiset
 from relaykit.plans.chain import Chain
@@ -85,6 +85,24 @@ def test_round_trip_compares_lines_by_digest(spark):
     assert a.lines == b.lines and len(a.lines[0]) == 16
 
 
+def test_copies_are_collapsed_in_order(spark):
+    rows = spark.createDataFrame([("k", 1), ("k", 5), ("k", 5), ("k", 9), ("k", 5)], "k string, o long")
+    dims = [(rows.where("o = 1").distinct().withColumnRenamed("o", "r"), "r", ["r"], True)]
+    for bits in (UNCUT, 2):
+        with bucket_width(bits):
+            assert sorted(map(tuple, asof_join_many(rows, dims, ["k"], "o", copies=True).collect()), key=str) == [
+                ("k", 1, None), ("k", 5, 1), ("k", 9, 1)]
+
+
+def test_messages_are_shuffled_once(spark, small):
+    """The other shuffles are those of the attachments and the settings."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles(Chain(spark, small).whole_messages) == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_small_parts_of_a_large_source_stay_whole(spark, small, monkeypatch):
     monkeypatch.setattr(ordered, "BUCKET_BITS", 5)
     chain = Chain(spark, small)
