@@ -26,9 +26,12 @@ def transaction_envelopes(spark: SparkSession, base: str, seed: int = 42) -> Dat
 def merged_feed(spark: SparkSession, base: str) -> DataFrame:
     """Event and transaction envelopes in one feed, numbered in capture order per source."""
     p = Chain(spark, base)
+    columns = ("seq", "kind", "event_id", "revision", "project_id", "body_bytes")
+    # The ids are hexadecimal digests, half as long in binary form.
+    short = p.feed.select("source_id", *columns).withColumn("event_id", F.unhex("event_id"))
     with p.buckets():
-        return number_envelopes(p.feed).select("source_id", "position", "seq", "kind", "event_id", "revision",
-                                               "project_id", "body_bytes")
+        return (number_envelopes(short).withColumn("event_id", F.lower(F.hex("event_id")))
+                .select("source_id", "position", *columns))
 
 
 def outbox_requests(spark: SparkSession, base: str, client: str = DEFAULT_CLIENT) -> DataFrame:
