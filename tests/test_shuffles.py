@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from relaykit.operators import ordered
 from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
+from relaykit.operators.delivery import reconcile_deliveries
 from relaykit.operators.ordered import UNCUT, asof_join, asof_join_many, bucket_width, fitting_bits, large_keys, previous_row, running_sum
 from relaykit.operators.spans import pair_spans
 from relaykit.plans.archive import _line_multiset
@@ -99,6 +100,10 @@ def test_messages_are_shuffled_once(spark, small):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert _shuffles(Chain(spark, small).whole_messages) == 3
+        sent = spark.createDataFrame([("a", 1, 7)], "event_id string, revision int, bytes long")
+        answers = spark.createDataFrame([("a", 1, 200, None)], "event_id string, revision int, status int, error string")
+        ledger = reconcile_deliveries(sent, answers)
+        assert _shuffles(ledger) == 2 and ledger.first() == ("a", 1, "delivered", 200, None, 7)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
