@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from relaykit.operators import ordered
+from relaykit.operators import ordered, trees
 from relaykit.operators.events import attach_payloads, capture_messages, scrubbed_frames
 from relaykit.operators.delivery import reconcile_deliveries
 from relaykit.operators.ordered import UNCUT, asof_join, asof_join_many, bucket_width, fitting_bits, large_keys, previous_row, running_sum
 from relaykit.operators.spans import pair_spans
 from relaykit.plans.archive import _line_multiset
 from relaykit.plans.chain import Chain
-from relaykit.sources.tables import Tables
+from relaykit.sources.tables import Tables, dedupe
 
 
 def _shuffles(df) -> int:
@@ -116,3 +117,31 @@ def test_small_parts_of_a_large_source_stay_whole(spark, small, monkeypatch):
         assert chain.large_sources and ordered._bits() == UNCUT
     with chain.buckets_within(marks, ["source_id"]):
         assert ordered._bits() < UNCUT
+
+
+def test_links_of_small_keys_are_followed_in_one_task(spark, monkeypatch):
+    links = spark.range(300).selectExpr("'small' k", "id", "nullif(id, 0) - 1 up", "id = 0 stop").union(
+        spark.range(40).selectExpr("'large'", "id", "nullif(id, 0) - 1", "id = 0"))
+
+    def tops(rows):
+        return sorted(map(tuple, trees.climb(rows, ["k"], "id", "up", "stop", value="k").collect()))
+
+    rounds, jump = [], trees._jump
+    monkeypatch.setattr(trees, "_jump", lambda *args: rounds.append(1) or jump(*args))
+    in_rounds, before = tops(links), len(rounds)
+    assert before and in_rounds == [("large", i, 0, i, "large") for i in range(40)] + [("small", i, 0, i, "small") for i in range(300)]
+    with bucket_width(UNCUT, "k", []):
+        assert tops(links) == in_rounds and len(rounds) == before
+    with bucket_width(5, "k", ["large"]):
+        assert tops(links) == in_rounds and len(rounds) > before
+    cycle = spark.createDataFrame([("small", 1, 2, False), ("small", 2, 1, False)], links.schema)
+    with bucket_width(UNCUT, "k", []), pytest.raises(trees.PointerCycleError):
+        tops(cycle)
+
+
+def test_copies_are_dropped_without_an_aggregate_of_wide_rows(spark):
+    rows = spark.createDataFrame([("a", 1, 0, "x"), ("a", 1, 0, "x"), ("a", 1, 1, "y"), ("b", 1, 0, "z")],
+                                 "source_id string, seq long, idx int, json string")
+    kept = dedupe(rows, "attachments")
+    assert sorted(map(tuple, kept.collect())) == [("a", 1, 0, "x"), ("a", 1, 1, "y"), ("b", 1, 0, "z")]
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
