@@ -195,7 +195,9 @@ def span_self_times(spark: SparkSession, base: str) -> DataFrame:
 
 def critical_paths(spark: SparkSession, base: str) -> DataFrame:
     """The spans that determine how long each transaction took, and what each contributes."""
-    return sp.critical_paths(Chain(spark, base).roots)
+    p = Chain(spark, base)
+    with p.buckets():
+        return sp.critical_paths(p.roots)
 
 
 def service_call_graph(spark: SparkSession, base: str) -> DataFrame:
